@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics import DEFAULT_YEARS
 from roadmetrics.plans import measures as M
+from roadmetrics.plans import report as R
 from roadmetrics.sources.warehouse import load_warehouse
 
 YEARS = DEFAULT_YEARS
@@ -135,3 +136,78 @@ def parish_cmv_crashes(spark: SparkSession, source: str) -> DataFrame:
 def state_cmv_crashes(spark: SparkSession, source: str) -> DataFrame:
     """Commercial-vehicle crashes per class statewide per year, with their share."""
     return M.cmv_crashes(load_warehouse(spark, source), YEARS, M.STATE)
+
+
+def area_roster(spark: SparkSession, source: str) -> DataFrame:
+    """The state and every roster parish with driver rows in the report years."""
+    return R.area_roster(load_warehouse(spark, source), YEARS)
+
+
+def report_page_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """Page number of each area in the combined report."""
+    return R.page_numbers(R.area_roster(load_warehouse(spark, source), YEARS))
+
+
+def report_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """All 46 metrics for every area and report year, with their change."""
+    return R.report_metrics(load_warehouse(spark, source), YEARS)
+
+
+def report_full(spark: SparkSession, source: str) -> DataFrame:
+    """The 58-row page grid of every area with its page number."""
+    return R.report_full(load_warehouse(spark, source), YEARS)
+
+
+def report_backfill_windows(spark: SparkSession, source: str) -> DataFrame:
+    """Report metrics for every five-year window the crash years cover."""
+    return R.backfill_windows(load_warehouse(spark, source))
+
+
+def section_licensed_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted licensed-driver section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "licensed_drivers")
+
+
+def section_crashes(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted crash section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "crashes")
+
+
+def section_casualties(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted deaths-and-injuries section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "casualties")
+
+
+def section_safety_belt(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted safety-belt section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "safety_belt")
+
+
+def section_costs(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted cost section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "costs")
+
+
+def section_alcohol(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted alcohol-related crash section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "alcohol")
+
+
+def section_dwi_arrests(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted DWI-arrest section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "dwi_arrests")
+
+
+def section_road_users(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted pedestrian, motorcycle and bicycle section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "road_users")
+
+
+def section_trains(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted train section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "trains")
+
+
+def section_cmv(spark: SparkSession, source: str) -> DataFrame:
+    """Formatted commercial-vehicle section for every area."""
+    return R.section(load_warehouse(spark, source), YEARS, "cmv")
