@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -33,6 +34,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, bool):
