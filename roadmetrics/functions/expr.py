@@ -47,7 +47,14 @@ def crash_class(code: Column | str, other: str | None = None) -> Column:
 
     Codes are compared as exact strings; any other value or NULL gets
     ``other`` (NULL by default, so it belongs to no class)."""
-    c = F.col(code) if isinstance(code, str) else code
+    if isinstance(code, str):
+        otherwise = "NULL" if other is None else f"'{other}'"
+        return F.expr(
+            f"CASE WHEN `{code}` IN ({_sql_list(FATAL_CODES)}) THEN 'Fatal' "
+            f"WHEN `{code}` IN ({_sql_list(INJURY_CODES)}) THEN 'Injury' "
+            f"WHEN `{code}` IN ({_sql_list(PDO_CODES)}) THEN 'PDO' ELSE {otherwise} END"
+        )
+    c = code
     expr = (
         F.when(c.isin(*FATAL_CODES), F.lit("Fatal"))
         .when(c.isin(*INJURY_CODES), F.lit("Injury"))
@@ -56,6 +63,10 @@ def crash_class(code: Column | str, other: str | None = None) -> Column:
     return expr.otherwise(F.lit(other)) if other is not None else expr
 
 
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
 def flag_sum(flag: Column | str) -> Column:
     """Number of set flags; NULL when every flag in the group is NULL."""
     c = F.col(flag) if isinstance(flag, str) else flag
@@ -71,6 +82,10 @@ def percent(n: Column | str, d: Column | str) -> Column:
     """``100 n / d`` in exact decimal arithmetic, half up to 2 places.
 
     NULL when ``d`` is 0 or NULL."""
+    if isinstance(n, str) and isinstance(d, str):
+        return F.expr(
+            f"CAST(try_divide(CAST(`{n}` AS DECIMAL(20,0)) * 100, CAST(`{d}` AS DECIMAL(20,0))) AS DECIMAL(10,2))"
+        )
     n = F.col(n) if isinstance(n, str) else n
     d = F.col(d) if isinstance(d, str) else d
     return F.try_divide(n.cast("decimal(20,0)") * F.lit(100), d.cast("decimal(20,0)")).cast("decimal(10,2)")
@@ -81,6 +96,8 @@ def float_percent(n: Column | str, d: Column | str) -> Column:
 
     The rounding is that of a floating-point array library: ``rint(x * 100) / 100``.
     NULL when ``d`` is 0 or NULL."""
+    if isinstance(n, str) and isinstance(d, str):
+        return F.expr(f"rint(try_divide(CAST(`{n}` AS DOUBLE), CAST(`{d}` AS DOUBLE)) * 100 * 100) / 100")
     n = F.col(n) if isinstance(n, str) else n
     d = F.col(d) if isinstance(d, str) else d
     return F.rint(F.try_divide(n.cast("double"), d.cast("double")) * 100 * 100) / 100
@@ -90,6 +107,8 @@ def rate(n: Column | str, population: Column | str, per: int = 100_000) -> Colum
     """Count per ``per`` people as a double, rounded half to even at 1 place.
 
     NULL when the population is 0 or NULL."""
+    if isinstance(n, str) and isinstance(population, str):
+        return F.expr(f"rint(try_divide(CAST(`{n}` AS DOUBLE), CAST(`{population}` AS DOUBLE)) * {per} * 10) / 10")
     n = F.col(n) if isinstance(n, str) else n
     p = F.col(population) if isinstance(population, str) else population
     return F.rint(F.try_divide(n.cast("double"), p.cast("double")) * per * 10) / 10

@@ -8,18 +8,23 @@ Parish and state are not the same computation: the parish level drops
 property-damage crashes of unknown parishes, takes names from the roster for
 some measures and counts distinct people and vehicles per parish, while the
 state counts distinct values over the whole state. So the state is never
-derived by summing parish rows.
+derived by summing parish distinct counts.
+
+All measures regroup the compact shared aggregates of ``MeasureInputs``;
+pass one ``inputs`` object to several measures (the report does) so the
+fact tables are scanned and joined once for all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.functions import expr as X
-from roadmetrics.operators.joins import crash_persons, unique_unit_costs, with_roster
+from roadmetrics.operators.joins import unique_unit_costs, with_roster
+from roadmetrics.plans.inputs import MeasureInputs, inputs_for
 from roadmetrics.sources.warehouse import Warehouse
 
 PARISH = "parish"
@@ -31,143 +36,138 @@ def _check_level(level: str) -> None:
         raise ValueError(f"level must be 'parish' or 'state', not {level!r}")
 
 
-def _years(years: Sequence[int]) -> tuple[int, int]:
-    first, last = (int(y) for y in years)
-    if first > last:
-        raise ValueError(f"first year {first} is after last year {last}")
-    return first, last
+def _sum_rows(cond: Column | None = None) -> Column:
+    """Rows of the aggregate (``rows`` column) where ``cond`` holds; 0 if none."""
+    rows = F.col("rows") if cond is None else F.when(F.coalesce(cond, F.lit(False)), F.col("rows")).otherwise(0)
+    return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
 
 
-def licensed_drivers(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def licensed_drivers(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                     inputs: MeasureInputs | None = None) -> DataFrame:
     """Licensed and young licensed drivers per year (and roster parish), with the young share.
 
     Rows of all offices are summed. The parish level keeps only codes on the
     roster and takes the roster name; the state sums every row of the year."""
     _check_level(level)
-    first, last = _years(years)
-    dp = w.driver_population.filter(F.col("year").between(first, last))
-    keys = ["year", "parish_code"] if level == PARISH else ["year"]
-    agg = dp.groupBy(*keys).agg(
-        F.sum("licensed_drivers").cast("long").alias("drivers"),
-        F.sum("youth_licensed_drivers").cast("long").alias("young_drivers"),
-    )
+    d = inputs_for(w, years, inputs).drivers
     if level == PARISH:
-        agg = with_roster(agg, w.parish, "inner")
-    out = agg.withColumn("young_pct", X.percent("young_drivers", "drivers"))
-    cols = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*cols, "drivers", "young_drivers", "young_pct")
+        out = with_roster(d, w.parish, "inner")
+        head = ["year", "parish_code", "parish_name"]
+    else:
+        out = d.groupBy("year").agg(
+            F.sum("drivers").cast("long").alias("drivers"),
+            F.sum("young_drivers").cast("long").alias("young_drivers"),
+        )
+        head = ["year"]
+    return out.select(*head, "drivers", "young_drivers", X.percent("young_drivers", "drivers").alias("young_pct"))
 
 
-def crashes(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
+            inputs: MeasureInputs | None = None) -> DataFrame:
     """Fatal, injury and PDO crashes per year (parish as stored), crashes with a
     young driver and their share.
 
-    ``crash_count`` is ignored: each row is one crash. At parish level PDO
-    crashes of parish -1 or NULL are dropped; the state keeps them."""
+    ``crash_count`` is ignored: each row is one crash. The young count is NULL
+    when every crash of the group has a NULL young-driver flag. At parish
+    level PDO crashes of parish -1 or NULL are dropped; the state keeps them."""
     _check_level(level)
-    first, last = _years(years)
-    c = w.crash.filter(F.col("crash_year").between(first, last)).withColumn(
-        "crash_type", X.crash_class("severity_code")
-    )
-    c = c.filter(F.col("crash_type").isNotNull())
+    cube = inputs_for(w, years, inputs).crash_cube.withColumn("crash_type", X.crash_class("severity_code"))
+    cube = cube.filter(F.col("crash_type").isNotNull())
     if level == PARISH:
         known = F.col("parish_code").isNotNull() & (F.col("parish_code") != -1)
-        c = c.filter((F.col("crash_type") != "PDO") | known)
+        cube = cube.filter((F.col("crash_type") != "PDO") | known)
         keys = ["crash_year", "parish_code", "parish_name", "crash_type"]
     else:
         keys = ["crash_year", "crash_type"]
-    agg = c.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("crashes"),
-        X.flag_sum("young_driver").alias("young_crashes"),
+    young = F.when(F.col("young_driver"), F.col("rows")).when(~F.col("young_driver"), F.lit(0))
+    agg = cube.groupBy(*keys).agg(
+        F.sum("rows").cast("long").alias("crashes"),
+        F.sum(young).cast("long").alias("young_crashes"),
     )
-    out = agg.withColumnRenamed("crash_year", "year").withColumn(
-        "young_pct", X.percent("young_crashes", "crashes")
+    head = ["parish_code", "parish_name"] if level == PARISH else []
+    return agg.select(
+        F.col("crash_year").alias("year"), *head, "crash_type", "crashes", "young_crashes",
+        X.percent("young_crashes", "crashes").alias("young_pct"),
     )
-    head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*head, "crash_type", "crashes", "young_crashes", "young_pct")
 
 
-def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH,
+               inputs: MeasureInputs | None = None) -> DataFrame:
     """Persons killed ('Fatalities') and injured ('Injuries') per person year.
 
     Persons are matched to their crash (orphans drop out), but the person's
     own year selects and groups. Every non-fatal row opens an 'Injuries'
     group, so that group can count 0."""
     _check_level(level)
-    first, last = _years(years)
-    crash_cols = ["parish_code", "parish_name"] if level == PARISH else []
-    j = crash_persons(
-        w.person,
-        w.crash,
-        ["person_year", "injury_code"],
-        crash_cols,
-        person_filter=F.col("person_year").between(first, last),
-    )
+    mi = inputs_for(w, years, inputs)
+    pc = mi.person_counts.filter(F.col("person_year").between(mi.first, mi.last))
     status = F.when(F.col("injury_code") == X.KILLED, F.lit("Fatalities")).otherwise(F.lit("Injuries"))
-    keys = ["person_year", *crash_cols, "injury_status"]
-    agg = j.withColumn("injury_status", status).groupBy(*keys).agg(
-        X.count_where(F.col("injury_code").isin(X.KILLED, *X.INJURED)).alias("persons")
-    )
-    return agg.withColumnRenamed("person_year", "year").select(
-        "year", *crash_cols, "injury_status", "persons"
+    head = ["parish_code", "parish_name"] if level == PARISH else []
+    agg = pc.withColumn("injury_status", status).groupBy("person_year", *head, "injury_status").agg(
+        _sum_rows(F.col("injury_code").isin(X.KILLED, *X.INJURED)).alias("persons")
     )
+    return agg.select(F.col("person_year").alias("year"), *head, "injury_status", "persons")
 
 
-def casualty_rates(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def casualty_rates(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                   inputs: MeasureInputs | None = None) -> DataFrame:
     """Casualties per 100,000 licensed drivers; NULL without a driver count."""
-    cas = casualties(w, years, level)
-    drv = licensed_drivers(w, years, level)
+    mi = inputs_for(w, years, inputs)
+    cas = casualties(w, years, level, mi)
+    drv = licensed_drivers(w, years, level, mi)
     keys = ["year", "parish_code"] if level == PARISH else ["year"]
     out = cas.join(drv.select(*keys, "drivers"), keys, "left")
-    out = out.withColumn("per_100k", X.rate("persons", "drivers"))
     head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*head, "injury_status", "persons", "drivers", "per_100k")
-
-
-def _per_person_flags(j: DataFrame, keys: Sequence[str], flags: dict) -> DataFrame:
-    """One row per (keys, person) with each flag set if any of the person's rows
-    sets it, so distinct persons can be counted without an Expand per flag."""
-    return j.groupBy(*keys, "person_id").agg(
-        *[F.max(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in flags.items()]
-    )
+    return out.select(*head, "injury_status", "persons", "drivers", X.rate("persons", "drivers").alias("per_100k"))
 
 
-def safety_belt(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def safety_belt(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                inputs: MeasureInputs | None = None) -> DataFrame:
     """Share of drivers killed who wore no belt, per crash year (and parish name).
 
     Distinct persons are counted per crash parish code; at parish level codes
     then take their roster name (unknown codes merge under NULL) and are
-    summed per name."""
+    summed per name. The state counts distinct persons over the whole state."""
     _check_level(level)
-    first, last = _years(years)
-    crash_cols = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
-    j = crash_persons(
-        w.person,
-        w.crash,
-        ["person_id", "unrestrained"],
-        crash_cols,
-        person_filter=(F.col("person_type_code") == X.DRIVER) & (F.col("injury_code") == X.KILLED),
-        crash_filter=F.col("crash_year").between(first, last),
-    )
-    people = _per_person_flags(j, crash_cols, {"unrestrained": F.col("unrestrained")})
-    per_code = people.groupBy(*crash_cols).agg(
-        F.count(F.lit(1)).alias("drivers_killed"),
-        X.count_where(F.col("unrestrained")).alias("unrestrained_killed"),
-    )
+    killed = inputs_for(w, years, inputs).killed
+    killed = killed.filter((F.col("level") == level) & (F.col("drivers_killed") > 0))
     if level == PARISH:
-        named = with_roster(per_code, w.parish, "left")
-        per_code = named.groupBy("crash_year", "parish_name").agg(
+        named = with_roster(killed, w.parish, "left")
+        agg = named.groupBy("crash_year", "parish_name").agg(
             F.sum("drivers_killed").cast("long").alias("drivers_killed"),
             F.sum("unrestrained_killed").cast("long").alias("unrestrained_killed"),
         )
-    out = per_code.withColumnRenamed("crash_year", "year").withColumn(
-        "unrestrained_pct", X.percent("unrestrained_killed", "drivers_killed")
+        head = ["parish_name"]
+    else:
+        agg = killed
+        head = []
+    return agg.select(
+        F.col("crash_year").alias("year"), *head, "drivers_killed", "unrestrained_killed",
+        X.percent("unrestrained_killed", "drivers_killed").alias("unrestrained_pct"),
+    )
+
+
+def cost_components(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                    inputs: MeasureInputs | None = None) -> DataFrame:
+    """The person and vehicle counts behind ``costs``: killed, injured and
+    uninjured person rows and distinct vehicles per crash year (and crash
+    parish code), for every group with a person joined to a crash."""
+    _check_level(level)
+    mi = inputs_for(w, years, inputs)
+    pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last))
+    keys = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
+    counts = pc.groupBy(*keys).agg(
+        _sum_rows(F.col("injury_code") == X.KILLED).alias("killed"),
+        _sum_rows(F.col("injury_code").isin(*X.INJURED)).alias("injured"),
+        _sum_rows(F.col("injury_code") == X.UNINJURED).alias("uninjured"),
     )
-    head = ["year", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*head, "drivers_killed", "unrestrained_killed", "unrestrained_pct")
+    veh = mi.vehicles.filter(F.col("level") == level).select(*keys, "vehicles")
+    out = counts.join(veh, keys, "left").withColumn("vehicles", F.coalesce("vehicles", F.lit(0)).cast("long"))
+    return out.withColumnRenamed("crash_year", "year")
 
 
-def costs(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def costs(w: Warehouse, years: Sequence[int], level: str = PARISH,
+          inputs: MeasureInputs | None = None) -> DataFrame:
     """Economic cost of crashes per crash year (and roster parish).
 
     cost = killed x fatality cost + injured x injury cost + uninjured x
@@ -177,15 +177,15 @@ def costs(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
     for parishes, a roster entry). A year given twice in the unit costs fails
     the query."""
     _check_level(level)
-    first, last = _years(years)
-    counts = cost_components(w, (first, last), level)
+    mi = inputs_for(w, years, inputs)
+    counts = cost_components(w, years, level, mi)
     unit = unique_unit_costs(w.unit_cost)
     keys = ["year", "parish_code"] if level == PARISH else ["year"]
-    drv = licensed_drivers(w, years, level)
+    drv = licensed_drivers(w, years, level, mi)
     drv_cols = [*keys, "parish_name", "drivers"] if level == PARISH else [*keys, "drivers"]
     out = counts.join(unit, "year", "inner").join(drv.select(*drv_cols), keys, "inner")
 
-    def money(n: str, unit_col: str):
+    def money(n: str, unit_col: str) -> Column:
         return F.col(n).cast("decimal(18,0)") * F.col(unit_col)
 
     cost = (
@@ -194,99 +194,74 @@ def costs(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
         + money("uninjured", "no_injury_cost")
         + money("vehicles", "vehicle_cost")
     ).cast("decimal(28,2)")
-    out = out.withColumn("_cost", cost)
-    millions = (F.col("_cost") * F.lit(0.000001).cast("decimal(7,6)")).cast("decimal(18,2)")
-    per_driver = F.try_divide(F.col("_cost"), F.col("drivers").cast("decimal(20,0)")).cast("decimal(18,0)")
-    out = out.withColumn("cost_millions", millions).withColumn("cost_per_driver", per_driver)
+    millions = (cost * F.lit(0.000001).cast("decimal(7,6)")).cast("decimal(18,2)")
+    per_driver = F.try_divide(cost, F.col("drivers").cast("decimal(20,0)")).cast("decimal(18,0)")
     head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*head, "cost_millions", "cost_per_driver")
-
-
-def cost_components(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
-    """The person and vehicle counts behind ``costs``, before unit costs:
-    killed, injured and uninjured person rows and distinct vehicles per crash
-    year (and crash parish code)."""
-    _check_level(level)
-    first, last = _years(years)
-    crash_cols = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
-    j = crash_persons(
-        w.person, w.crash, ["injury_code", "vehicle_id"], crash_cols,
-        crash_filter=F.col("crash_year").between(first, last),
-    )
-    return j.groupBy(*crash_cols).agg(
-        X.count_where(F.col("injury_code") == X.KILLED).alias("killed"),
-        X.count_where(F.col("injury_code").isin(*X.INJURED)).alias("injured"),
-        X.count_where(F.col("injury_code") == X.UNINJURED).alias("uninjured"),
-        F.count_distinct("vehicle_id").alias("vehicles"),
-    ).withColumnRenamed("crash_year", "year")
+    return out.select(*head, millions.alias("cost_millions"), per_driver.alias("cost_per_driver"))
 
 
 ALCOHOL_COHORTS = ("Fatal", "Injury", "Fatal_young", "Injury_young")
 
 
-def alcohol_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def alcohol_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                    inputs: MeasureInputs | None = None) -> DataFrame:
     """Alcohol-flagged crashes in four overlapping cohorts: 'Fatal', 'Injury',
     'Fatal_young', 'Injury_young'. Empty cohorts are absent; at parish level
     the name is as stored and parish -1 and NULL stay."""
     _check_level(level)
-    first, last = _years(years)
-    c = w.crash.filter(F.col("crash_year").between(first, last) & F.col("predicted_alcohol"))
+    cube = inputs_for(w, years, inputs).crash_cube.filter(F.col("predicted_alcohol"))
     cls = X.crash_class("severity_code")
     young = F.coalesce(F.col("young_driver"), F.lit(False))
     keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
-    agg = c.groupBy(*keys).agg(
-        X.count_where(cls == "Fatal").alias("Fatal"),
-        X.count_where(cls == "Injury").alias("Injury"),
-        X.count_where((cls == "Fatal") & young).alias("Fatal_young"),
-        X.count_where((cls == "Injury") & young).alias("Injury_young"),
+    agg = cube.groupBy(*keys).agg(
+        _sum_rows(cls == "Fatal").alias("Fatal"),
+        _sum_rows(cls == "Injury").alias("Injury"),
+        _sum_rows((cls == "Fatal") & young).alias("Fatal_young"),
+        _sum_rows((cls == "Injury") & young).alias("Injury_young"),
     )
     long = agg.unpivot(keys, list(ALCOHOL_COHORTS), "crash_type", "alcohol_crashes")
-    out = long.filter(F.col("alcohol_crashes") > 0).withColumnRenamed("crash_year", "year")
-    head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*head, "crash_type", F.col("alcohol_crashes").cast("long"))
+    head = ["parish_code", "parish_name"] if level == PARISH else []
+    return long.filter(F.col("alcohol_crashes") > 0).select(
+        F.col("crash_year").alias("year"), *head, "crash_type", F.col("alcohol_crashes").cast("long")
+    )
 
 
-def alcohol_shares(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def alcohol_shares(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                   inputs: MeasureInputs | None = None) -> DataFrame:
     """Alcohol share of fatal and injury crashes, overall and among crashes with
-    a young driver, in one pass over the crashes.
+    a young driver, in one pass over the crash aggregate.
 
     Groups with no alcohol crash are dropped. Shares are doubles rounded half
     to even; the young share is NULL when the group has no young crash."""
     _check_level(level)
-    first, last = _years(years)
-    c = w.crash.filter(F.col("crash_year").between(first, last)).withColumn(
-        "crash_type", X.crash_class("severity_code")
-    )
-    c = c.filter(F.col("crash_type").isin("Fatal", "Injury"))
+    cube = inputs_for(w, years, inputs).crash_cube.withColumn("crash_type", X.crash_class("severity_code"))
+    cube = cube.filter(F.col("crash_type").isin("Fatal", "Injury"))
     keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
-    alcohol = F.coalesce(F.col("predicted_alcohol"), F.lit(False))
-    young = F.coalesce(F.col("young_driver"), F.lit(False))
-    agg = c.groupBy(*keys, "crash_type").agg(
-        F.count(F.lit(1)).alias("crashes"),
-        X.count_where(alcohol).alias("alcohol_crashes"),
-        X.count_where(young).alias("young_crashes"),
-        X.count_where(alcohol & young).alias("young_alcohol_crashes"),
-    )
-    out = (
-        agg.filter(F.col("alcohol_crashes") > 0)
-        .withColumn("alcohol_pct", X.float_percent("alcohol_crashes", "crashes"))
-        .withColumn("young_alcohol_pct", X.float_percent("young_alcohol_crashes", "young_crashes"))
-        .withColumnRenamed("crash_year", "year")
+    alcohol = F.col("predicted_alcohol")
+    young = F.col("young_driver")
+    agg = cube.groupBy(*keys, "crash_type").agg(
+        _sum_rows().alias("crashes"),
+        _sum_rows(alcohol).alias("alcohol_crashes"),
+        _sum_rows(young).alias("young_crashes"),
+        _sum_rows(alcohol & young).alias("young_alcohol_crashes"),
     )
-    head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(
-        *head, "crash_type", "crashes", "alcohol_crashes", "young_crashes",
-        "young_alcohol_crashes", "alcohol_pct", "young_alcohol_pct",
+    head = ["parish_code", "parish_name"] if level == PARISH else []
+    return agg.filter(F.col("alcohol_crashes") > 0).select(
+        F.col("crash_year").alias("year"), *head, "crash_type", "crashes", "alcohol_crashes", "young_crashes",
+        "young_alcohol_crashes",
+        X.float_percent("alcohol_crashes", "crashes").alias("alcohol_pct"),
+        X.float_percent("young_alcohol_crashes", "young_crashes").alias("young_alcohol_pct"),
     )
 
 
-def dwi_arrests(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def dwi_arrests(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                inputs: MeasureInputs | None = None) -> DataFrame:
     """DWI arrests per year (and parish text as stored), those aged 15-24 and their share.
 
     Only charge codes exactly '2' or '3' count; repeated records count each
     time; a NULL age counts in the total only."""
     _check_level(level)
-    first, last = _years(years)
+    first, last = (int(y) for y in years)
     a = w.dwi_arrest.filter(F.col("year").between(first, last) & F.col("dwi_code").isin(*X.DWI_CODES))
     keys = ["year", "parish_name"] if level == PARISH else ["year"]
     lo, hi = X.YOUNG_AGES
@@ -294,133 +269,109 @@ def dwi_arrests(w: Warehouse, years: Sequence[int], level: str = PARISH) -> Data
         X.count_where(F.col("age").between(lo, hi)).alias("young_arrests"),
         F.count(F.lit(1)).alias("arrests"),
     )
-    out = agg.withColumn("young_pct", X.percent("young_arrests", "arrests"))
-    return out.select(*keys, "young_arrests", "arrests", "young_pct")
+    return agg.select(*keys, "young_arrests", "arrests", X.percent("young_arrests", "arrests").alias("young_pct"))
 
 
-def road_users(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def road_users(w: Warehouse, years: Sequence[int], level: str = PARISH,
+               inputs: MeasureInputs | None = None) -> DataFrame:
     """Pedestrian, motorcyclist and cyclist deaths per crash year (and parish
     name), each as a share of the distinct persons killed.
 
     The three counts are rows and may overlap; the denominator is distinct
     persons, counted per crash parish code (state: over the whole state)."""
     _check_level(level)
-    first, last = _years(years)
-    crash_cols = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
-    j = crash_persons(
-        w.person,
-        w.crash,
-        ["person_id", "person_type_code", "body_type_code"],
-        crash_cols,
-        person_filter=F.col("injury_code") == X.KILLED,
-        crash_filter=F.col("crash_year").between(first, last),
+    mi = inputs_for(w, years, inputs)
+    pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last) & (F.col("injury_code") == X.KILLED))
+    keys = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
+    deaths = pc.groupBy(*keys).agg(
+        _sum_rows(F.col("person_type_code") == X.PEDESTRIAN).alias("pedestrian_deaths"),
+        _sum_rows(F.col("body_type_code").isin(*X.MOTORCYCLE_BODIES)).alias("motorcycle_deaths"),
+        _sum_rows(F.col("person_type_code") == X.CYCLIST).alias("bicycle_deaths"),
     )
-    per_code = j.groupBy(*crash_cols).agg(
-        X.count_where(F.col("person_type_code") == X.PEDESTRIAN).alias("pedestrian_deaths"),
-        X.count_where(F.col("body_type_code").isin(*X.MOTORCYCLE_BODIES)).alias("motorcycle_deaths"),
-        X.count_where(F.col("person_type_code") == X.CYCLIST).alias("bicycle_deaths"),
-        F.count_distinct("person_id").alias("fatalities"),
+    people = mi.killed.filter(F.col("level") == level).select(*keys, "fatalities")
+    per_code = deaths.join(people, [deaths[k].eqNullSafe(people[k]) for k in keys], "inner").select(
+        *[deaths[k] for k in keys], "pedestrian_deaths", "motorcycle_deaths", "bicycle_deaths", "fatalities"
     )
     counts = ["pedestrian_deaths", "motorcycle_deaths", "bicycle_deaths", "fatalities"]
     if level == PARISH:
         named = with_roster(per_code, w.parish, "left")
-        per_code = named.groupBy("crash_year", "parish_name").agg(
-            *[F.sum(c).cast("long").alias(c) for c in counts]
-        )
-    out = per_code.withColumnRenamed("crash_year", "year")
-    for kind in ("pedestrian", "motorcycle", "bicycle"):
-        out = out.withColumn(f"{kind}_pct", X.percent(f"{kind}_deaths", "fatalities"))
-    head = ["year", "parish_name"] if level == PARISH else ["year"]
-    return out.select(
-        *head, *counts, "pedestrian_pct", "motorcycle_pct", "bicycle_pct"
+        per_code = named.groupBy("crash_year", "parish_name").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    head = ["parish_name"] if level == PARISH else []
+    return per_code.select(
+        F.col("crash_year").alias("year"), *head, *counts,
+        *[X.percent(f"{k}_deaths", "fatalities").alias(f"{k}_pct") for k in ("pedestrian", "motorcycle", "bicycle")],
     )
 
 
-def trains(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def trains(w: Warehouse, years: Sequence[int], level: str = PARISH,
+           inputs: MeasureInputs | None = None) -> DataFrame:
     """Train crashes, and deaths and injuries in train crashes, with shares.
 
     A train crash has a person with body type 600; train casualties are those
     of crashes flagged as involving a train. Crashes without persons drop out.
-    Persons are first reduced to one row per crash, so no distinct count is
-    needed. The death share is 0.00 when no one died; the injury share is
-    NULL when no one was injured."""
+    Persons are reduced to one row per crash before the join, so no distinct
+    count is needed, and the state is the sum of its parish groups. The death
+    share is 0.00 when no one died; the injury share is NULL when no one was
+    injured."""
     _check_level(level)
-    first, last = _years(years)
-    per_crash = w.person.groupBy("crash_id").agg(
-        F.max(F.coalesce(F.col("body_type_code") == X.TRAIN_BODY, F.lit(False))).alias("train_body"),
-        X.count_where(F.col("injury_code") == X.KILLED).alias("deaths"),
-        X.count_where(F.col("injury_code").isin(*X.INJURED)).alias("injuries"),
-    )
+    mi = inputs_for(w, years, inputs)
     keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
-    c = w.crash.filter(F.col("crash_year").between(first, last)).select("crash_id", "train_involved", *keys)
-    j = c.join(per_crash, "crash_id", "inner")
+    tc = mi.train_crashes.groupBy(*keys).agg(
+        F.sum("crashes").cast("long").alias("crashes"), F.sum("train_crashes").cast("long").alias("train_crashes")
+    )
+    pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last))
     flagged = F.coalesce(F.col("train_involved"), F.lit(False))
-    agg = j.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("crashes"),
-        X.count_where(F.col("train_body")).alias("train_crashes"),
-        F.sum(F.when(flagged, F.col("deaths")).otherwise(0)).cast("long").alias("train_deaths"),
-        F.sum("deaths").cast("long").alias("_deaths"),
-        F.sum(F.when(flagged, F.col("injuries")).otherwise(0)).cast("long").alias("train_injuries"),
-        F.sum("injuries").cast("long").alias("_injuries"),
+    killed = F.col("injury_code") == X.KILLED
+    injured = F.col("injury_code").isin(*X.INJURED)
+    cas = pc.groupBy(*keys).agg(
+        _sum_rows(killed & flagged).alias("train_deaths"),
+        _sum_rows(killed).alias("_deaths"),
+        _sum_rows(injured & flagged).alias("train_injuries"),
+        _sum_rows(injured).alias("_injuries"),
     )
-    out = (
-        agg.withColumn("train_crash_pct", X.percent("train_crashes", "crashes"))
-        .withColumn(
-            "train_death_pct",
-            F.coalesce(X.percent("train_deaths", "_deaths"), F.lit(0).cast("decimal(10,2)")),
-        )
-        .withColumn("train_injury_pct", X.percent("train_injuries", "_injuries"))
-        .withColumnRenamed("crash_year", "year")
+    out = tc.join(cas, [tc[k].eqNullSafe(cas[k]) for k in keys], "inner").select(
+        *[tc[k] for k in keys], "crashes", "train_crashes", "train_deaths", "_deaths", "train_injuries", "_injuries"
     )
-    head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
+    head = ["parish_code", "parish_name"] if level == PARISH else []
     return out.select(
-        *head, "crashes", "train_crashes", "train_crash_pct", "train_deaths",
-        "train_death_pct", "train_injuries", "train_injury_pct",
+        F.col("crash_year").alias("year"), *head, "crashes", "train_crashes",
+        X.percent("train_crashes", "crashes").alias("train_crash_pct"),
+        "train_deaths",
+        F.coalesce(X.percent("train_deaths", "_deaths"), F.lit(0).cast("decimal(10,2)")).alias("train_death_pct"),
+        "train_injuries",
+        X.percent("train_injuries", "_injuries").alias("train_injury_pct"),
     )
 
 
-def cmv_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH) -> DataFrame:
+def cmv_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
+                inputs: MeasureInputs | None = None) -> DataFrame:
     """Commercial-vehicle crashes per class of the CMV severity code, and their
     share of all crashes of that class of the crash severity code.
 
     The number is ``sum(crash_count)`` for Fatal and a row count otherwise;
-    the share always uses ``sum(crash_count)``. Both sides come from one scan:
-    each crash contributes a numerator row (CMV class) and a denominator row
-    (severity class), aggregated together. The parish level matches the
+    the share always uses ``sum(crash_count)``. The parish level matches the
     denominator on year, code and class (any name); the state on year and
     class. Without a denominator a Fatal row stays with a NULL share, while
     Injury and PDO rows are dropped."""
     _check_level(level)
-    first, last = _years(years)
-    c = w.crash.filter(F.col("crash_year").between(first, last))
-    name = F.col("parish_name") if level == PARISH else F.lit(None).cast("string")
-    code = F.col("parish_code") if level == PARISH else F.lit(None).cast("int")
-    sides = F.array(
-        F.struct(F.lit(True).alias("num"), X.crash_class("cmv_severity_code").alias("crash_type"), name.alias("name")),
-        F.struct(F.lit(False).alias("num"), X.crash_class("severity_code").alias("crash_type"),
-                 F.lit(None).cast("string").alias("name")),
-    )
-    rows = c.select(
-        F.col("crash_year").alias("year"), code.alias("parish_code"), F.col("crash_count"),
-        F.inline(sides),
-    ).filter(F.col("crash_type").isNotNull())
-    agg = rows.groupBy("num", "year", "parish_code", "name", "crash_type").agg(
-        F.sum("crash_count").cast("long").alias("weight"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    num = agg.filter(F.col("num")).select(
-        "year", "parish_code", F.col("name").alias("parish_name"), "crash_type", "weight", "rows"
-    )
-    den = agg.filter(~F.col("num")).select(
-        "year", "parish_code", "crash_type", F.col("rows").alias("denominator")
-    )
+    cube = inputs_for(w, years, inputs).crash_cube
     if level == PARISH:
-        out = num.join(den, ["year", "parish_code", "crash_type"], "left")
+        num_keys, den_keys = ["crash_year", "parish_code", "parish_name"], ["crash_year", "parish_code"]
     else:
-        out = num.drop("parish_code").join(den.drop("parish_code"), ["year", "crash_type"], "left")
+        num_keys, den_keys = ["crash_year"], ["crash_year"]
+    num = cube.withColumn("crash_type", X.crash_class("cmv_severity_code")).filter(
+        F.col("crash_type").isNotNull()
+    ).groupBy(*num_keys, "crash_type").agg(
+        F.sum("weight").cast("long").alias("weight"), F.sum("rows").cast("long").alias("n")
+    )
+    den = cube.withColumn("crash_type", X.crash_class("severity_code")).filter(
+        F.col("crash_type").isNotNull()
+    ).groupBy(*den_keys, "crash_type").agg(F.sum("rows").cast("long").alias("denominator"))
+    out = num.join(den, [*den_keys, "crash_type"], "left")
     out = out.filter((F.col("crash_type") == "Fatal") | F.col("denominator").isNotNull())
-    out = out.withColumn(
-        "cmv_crashes", F.when(F.col("crash_type") == "Fatal", F.col("weight")).otherwise(F.col("rows"))
-    ).withColumn("cmv_pct", X.percent("weight", "denominator"))
-    head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
-    return out.select(*head, "crash_type", F.col("cmv_crashes").cast("long"), "cmv_pct")
+    number = F.when(F.col("crash_type") == "Fatal", F.col("weight")).otherwise(F.col("n"))
+    head = ["parish_code", "parish_name"] if level == PARISH else []
+    return out.select(
+        F.col("crash_year").alias("year"), *head, "crash_type", number.cast("long").alias("cmv_crashes"),
+        X.percent("weight", "denominator").alias("cmv_pct"),
+    )

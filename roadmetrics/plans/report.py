@@ -20,11 +20,35 @@ from roadmetrics import FIRST_PAGE
 from roadmetrics.functions import expr as X
 from roadmetrics.operators.joins import single_match
 from roadmetrics.plans import measures as M
-from roadmetrics.plans.catalog import BANNERS, GRID_ROWS, METRICS, SECTIONS, SPACERS, Metric, metrics_of
+from roadmetrics.plans.catalog import BANNERS, METRICS, SECTIONS, SPACERS, Metric, metrics_of
+from roadmetrics.plans.inputs import MeasureInputs
 from roadmetrics.sources.warehouse import Warehouse
 
 STATE_AREA = "state"
 
+# Shared aggregates each metric source reads.
+SOURCE_INPUTS = {
+    "drivers": ("drivers",),
+    "crashes": ("crash_cube",),
+    "casualties": ("person_counts", "drivers"),
+    "belt": ("killed",),
+    "costs": ("person_counts", "vehicles", "drivers"),
+    "alcohol": ("crash_cube",),
+    "dwi": (),
+    "road_users": ("person_counts", "killed"),
+    "trains": ("train_crashes", "person_counts"),
+    "cmv": ("crash_cube",),
+}
+
+
+def prepared_inputs(w: Warehouse, years: Sequence[int], sources: Iterable[str]) -> MeasureInputs:
+    """Shared aggregates for the sources (and the roster), written to the
+    checkpoint folder once so every measure of the report reads them."""
+    names = ["drivers"]
+    for s in sources:
+        names += [n for n in SOURCE_INPUTS[s] if n not in names]
+    return MeasureInputs(w, years).materialized(names)
+
 
 def _years(years: Sequence[int]) -> tuple[int, int]:
     first, last = (int(y) for y in years)
@@ -40,11 +64,11 @@ def _report_years(years: Sequence[int]) -> tuple[int, int]:
     return first, last
 
 
-def area_roster(w: Warehouse, years: Sequence[int]) -> DataFrame:
+def area_roster(w: Warehouse, years: Sequence[int], inputs: MeasureInputs | None = None) -> DataFrame:
     """The areas that get a report: the state, and each roster parish with
     licensed-driver rows in the years (by its exact roster name)."""
     parishes = (
-        M.licensed_drivers(w, years, M.PARISH)
+        M.licensed_drivers(w, years, M.PARISH, inputs)
         .select(F.lit(M.PARISH).alias("level"), F.col("parish_name").alias("area"))
         .distinct()
     )
@@ -75,32 +99,32 @@ def _catalog(spark: SparkSession, metrics: Iterable[Metric]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _source_frame(w: Warehouse, years: Sequence[int], source: str, level: str) -> tuple[DataFrame, str | None]:
-    """The measure behind a metric source, with its area and category columns."""
-    if source == "drivers":
-        return M.licensed_drivers(w, years, level), None
-    if source == "crashes":
-        return M.crashes(w, years, level), "crash_type"
-    if source == "casualties":
-        return M.casualty_rates(w, years, level), "injury_status"
-    if source == "belt":
-        return M.safety_belt(w, years, level), None
-    if source == "costs":
-        return M.costs(w, years, level), None
-    if source == "alcohol":
-        return M.alcohol_shares(w, years, level), "crash_type"
-    if source == "dwi":
-        return M.dwi_arrests(w, years, level), None
-    if source == "road_users":
-        return M.road_users(w, years, level), None
-    if source == "trains":
-        return M.trains(w, years, level), None
-    if source == "cmv":
-        return M.cmv_crashes(w, years, level), "crash_type"
-    raise ValueError(f"unknown metric source {source!r}")
-
-
-def metric_values(w: Warehouse, years: Sequence[int], sources: Iterable[str]) -> DataFrame:
+# Measure and category column behind each metric source.
+_SOURCES = {
+    "drivers": (M.licensed_drivers, None),
+    "crashes": (M.crashes, "crash_type"),
+    "casualties": (M.casualty_rates, "injury_status"),
+    "belt": (M.safety_belt, None),
+    "costs": (M.costs, None),
+    "alcohol": (M.alcohol_shares, "crash_type"),
+    "dwi": (M.dwi_arrests, None),
+    "road_users": (M.road_users, None),
+    "trains": (M.trains, None),
+    "cmv": (M.cmv_crashes, "crash_type"),
+}
+
+
+def _source_frame(w: Warehouse, years: Sequence[int], source: str, level: str,
+                  inputs: MeasureInputs | None) -> tuple[DataFrame, str | None]:
+    """The measure behind a metric source, with its category column."""
+    if source not in _SOURCES:
+        raise ValueError(f"unknown metric source {source!r}")
+    measure, category = _SOURCES[source]
+    return measure(w, years, level, inputs), category
+
+
+def metric_values(w: Warehouse, years: Sequence[int], sources: Iterable[str],
+                  inputs: MeasureInputs | None = None) -> DataFrame:
     """Long rows (level, area, year, row_no, value) of every metric of the
     sources, for every area that has a row: parishes by the name the measure
     carries, the state as 'state'. Values are doubles; a key seen twice (one
@@ -112,7 +136,7 @@ def metric_values(w: Warehouse, years: Sequence[int], sources: Iterable[str]) ->
     for source in sources:
         cols = sorted({m.column for m in metrics_of([source])})
         for level in (M.PARISH, M.STATE):
-            df, cat = _source_frame(w, years, source, level)
+            df, cat = _source_frame(w, years, source, level, inputs)
             area = F.col("parish_name") if level == M.PARISH else F.lit(STATE_AREA)
             category = F.col(cat) if cat else F.lit(None).cast("string")
             flat = df.select(
@@ -136,7 +160,8 @@ def metric_values(w: Warehouse, years: Sequence[int], sources: Iterable[str]) ->
 
 
 def report_metrics(
-    w: Warehouse, years: Sequence[int], sources: Iterable[str] | None = None
+    w: Warehouse, years: Sequence[int], sources: Iterable[str] | None = None,
+    inputs: MeasureInputs | None = None,
 ) -> DataFrame:
     """Every metric for every roster area and year, gap-filled, with the change
     between the last two years.
@@ -150,8 +175,10 @@ def report_metrics(
     section_of = {src: name for name, srcs in SECTIONS.items() for src in srcs}
     section = F.create_map(*[x for s in sources for x in (F.lit(s), F.lit(section_of[s]))])
     year_list = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
-    spine = area_roster(w, (first, last)).crossJoin(year_list).crossJoin(catalog)
-    values = metric_values(w, (first, last), sources).withColumn("_present", F.lit(True))
+    if inputs is None or not inputs.covers((first, last)):
+        inputs = prepared_inputs(w, (first, last), sources)
+    spine = area_roster(w, (first, last), inputs).crossJoin(year_list).crossJoin(catalog)
+    values = metric_values(w, (first, last), sources, inputs).withColumn("_present", F.lit(True))
     filled = spine.join(values, ["level", "area", "year", "row_no"], "left")
     value = (
         F.when(F.col("_present").isNull(), F.col("fill"))
@@ -193,12 +220,12 @@ def format_wide(metrics: DataFrame, years: Sequence[int]) -> DataFrame:
     return wide.select("level", "area", "row_no", "label", *[f"y{y}" for y in range(first, last + 1)], "change")
 
 
-def section(w: Warehouse, years: Sequence[int], name: str) -> DataFrame:
+def section(w: Warehouse, years: Sequence[int], name: str, inputs: MeasureInputs | None = None) -> DataFrame:
     """One formatted report section for every area: (level, area, row_no,
     label, y<year>..., change)."""
     if name not in SECTIONS:
         raise ValueError(f"unknown section {name!r}; one of {sorted(SECTIONS)}")
-    return format_wide(report_metrics(w, years, SECTIONS[name]), years)
+    return format_wide(report_metrics(w, years, SECTIONS[name], inputs), years)
 
 
 def _layout(spark: SparkSession, first: int, last: int) -> DataFrame:
@@ -221,8 +248,9 @@ def report_full(
     then the 46 metrics, 8 banners and 3 spacers at their grid positions."""
     first, last = _report_years(years)
     spark = w.parish.sparkSession
-    metrics = format_wide(report_metrics(w, years), years).withColumn("row_kind", F.lit("metric"))
-    pages = page_numbers(area_roster(w, (first, last)), first_page)
+    inputs = prepared_inputs(w, (first, last), _SOURCES)
+    metrics = format_wide(report_metrics(w, years, inputs=inputs), years).withColumn("row_kind", F.lit("metric"))
+    pages = page_numbers(area_roster(w, (first, last), inputs), first_page)
     year_names = [f"y{y}" for y in range(first, last + 1)]
     layout = pages.crossJoin(_layout(spark, first, last).drop("_n"))
     header_name = F.when(F.col("level") == M.STATE, F.lit(state_name)).otherwise(F.col("area"))
@@ -269,7 +297,8 @@ def backfill_windows(w: Warehouse, span: int = 5, years: Sequence[int] | None =
     window_years = ends.select(
         "end_year", F.explode(F.sequence(F.col("end_year") - (span - 1), F.col("end_year"))).alias("year")
     )
-    drivers = M.licensed_drivers(w, (lo, hi), M.PARISH).select("year", "parish_name")
+    inputs = prepared_inputs(w, (lo, hi), sources)
+    drivers = M.licensed_drivers(w, (lo, hi), M.PARISH, inputs).select("year", "parish_name")
     parish_areas = (
         window_years.join(drivers, "year")
         .select("end_year", F.lit(M.PARISH).alias("level"), F.col("parish_name").alias("area"))
@@ -278,7 +307,7 @@ def backfill_windows(w: Warehouse, span: int = 5, years: Sequence[int] | None =
     state_areas = ends.select("end_year", F.lit(M.STATE).alias("level"), F.lit(STATE_AREA).alias("area"))
     areas = state_areas.unionByName(parish_areas)
     spine = areas.join(window_years, "end_year").crossJoin(catalog)
-    values = metric_values(w, (lo, hi), sources).withColumn("_present", F.lit(True))
+    values = metric_values(w, (lo, hi), sources, inputs).withColumn("_present", F.lit(True))
     filled = spine.join(values, ["level", "area", "year", "row_no"], "left")
     value = (
         F.when(F.col("_present").isNull(), F.col("fill"))
