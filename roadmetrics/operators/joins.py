@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -98,8 +98,6 @@ def single_match(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
 
     Used where report rows attach to an area by its exact name: two rows for
     one name, year and class would otherwise be silently double-counted."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys)
     n = F.count(F.lit(1)).over(w)
     key_text = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])

@@ -14,15 +14,15 @@ Every measure reduces to a handful of compact aggregates of the fact tables:
 * ``train_crashes`` - crashes with persons and those with a train person, per
   crash year and parish.
 
-Their size is bounded by years x parishes x code values, not by the number of
-crashes, so the heavy
-work - one pass over each fact table and the person-crash join - happens
-while building them. Measures then only regroup these small tables.
+Their size is bounded by years x parishes x code values, not by the number
+of crashes, so the heavy work - one pass over each fact table and the
+person-crash join - happens while building them. Measures then only regroup
+these small tables.
 
 ``materialized()`` writes each aggregate, in one partition, to the session's
-checkpoint folder, cutting the lineage: the report then plans over a few small tables instead of
-re-planning every scan and join once per measure, and a lost executor only
-re-reads the written aggregates.
+checkpoint folder, cutting the lineage: the report then plans over a few
+small tables instead of re-planning every scan and join once per measure,
+and a lost executor only re-reads the written aggregates.
 """
 
 from __future__ import annotations

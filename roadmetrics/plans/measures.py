@@ -36,10 +36,24 @@ def _check_level(level: str) -> None:
         raise ValueError(f"level must be 'parish' or 'state', not {level!r}")
 
 
-def _sum_rows(cond: Column | None = None) -> Column:
-    """Rows of the aggregate (``rows`` column) where ``cond`` holds; 0 if none."""
-    rows = F.col("rows") if cond is None else F.when(F.coalesce(cond, F.lit(False)), F.col("rows")).otherwise(0)
-    return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+def _sum_rows(cond: str | None = None) -> Column:
+    """Rows of the aggregate (``rows`` column) where the SQL condition ``cond``
+    holds (NULL counts as false); 0 if none. One expression, so building a
+    measure stays cheap."""
+    if cond is None:
+        return F.expr("CAST(coalesce(sum(`rows`), 0) AS BIGINT)")
+    return F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN `rows` ELSE 0 END), 0) AS BIGINT)")
+
+
+def _in(column: str, values) -> str:
+    return f"`{column}` IN ({', '.join(repr(v) for v in values)})"
+
+
+KILLED_SQL = f"`injury_code` = '{X.KILLED}'"
+INJURED_SQL = _in("injury_code", X.INJURED)
+UNINJURED_SQL = f"`injury_code` = '{X.UNINJURED}'"
+FATAL_CLASS_SQL = _in("severity_code", X.FATAL_CODES)
+INJURY_CLASS_SQL = _in("severity_code", X.INJURY_CODES)
 
 
 def licensed_drivers(w: Warehouse, years: Sequence[int], level: str = PARISH,
@@ -104,7 +118,7 @@ def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH,
     status = F.when(F.col("injury_code") == X.KILLED, F.lit("Fatalities")).otherwise(F.lit("Injuries"))
     head = ["parish_code", "parish_name"] if level == PARISH else []
     agg = pc.withColumn("injury_status", status).groupBy("person_year", *head, "injury_status").agg(
-        _sum_rows(F.col("injury_code").isin(X.KILLED, *X.INJURED)).alias("persons")
+        _sum_rows(_in("injury_code", (X.KILLED, *X.INJURED))).alias("persons")
     )
     return agg.select(F.col("person_year").alias("year"), *head, "injury_status", "persons")
 
@@ -157,9 +171,9 @@ def cost_components(w: Warehouse, years: Sequence[int], level: str = PARISH,
     pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last))
     keys = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
     counts = pc.groupBy(*keys).agg(
-        _sum_rows(F.col("injury_code") == X.KILLED).alias("killed"),
-        _sum_rows(F.col("injury_code").isin(*X.INJURED)).alias("injured"),
-        _sum_rows(F.col("injury_code") == X.UNINJURED).alias("uninjured"),
+        _sum_rows(KILLED_SQL).alias("killed"),
+        _sum_rows(INJURED_SQL).alias("injured"),
+        _sum_rows(UNINJURED_SQL).alias("uninjured"),
     )
     veh = mi.vehicles.filter(F.col("level") == level).select(*keys, "vehicles")
     out = counts.join(veh, keys, "left").withColumn("vehicles", F.coalesce("vehicles", F.lit(0)).cast("long"))
@@ -210,14 +224,12 @@ def alcohol_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
     the name is as stored and parish -1 and NULL stay."""
     _check_level(level)
     cube = inputs_for(w, years, inputs).crash_cube.filter(F.col("predicted_alcohol"))
-    cls = X.crash_class("severity_code")
-    young = F.coalesce(F.col("young_driver"), F.lit(False))
     keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
     agg = cube.groupBy(*keys).agg(
-        _sum_rows(cls == "Fatal").alias("Fatal"),
-        _sum_rows(cls == "Injury").alias("Injury"),
-        _sum_rows((cls == "Fatal") & young).alias("Fatal_young"),
-        _sum_rows((cls == "Injury") & young).alias("Injury_young"),
+        _sum_rows(FATAL_CLASS_SQL).alias("Fatal"),
+        _sum_rows(INJURY_CLASS_SQL).alias("Injury"),
+        _sum_rows(f"{FATAL_CLASS_SQL} AND `young_driver`").alias("Fatal_young"),
+        _sum_rows(f"{INJURY_CLASS_SQL} AND `young_driver`").alias("Injury_young"),
     )
     long = agg.unpivot(keys, list(ALCOHOL_COHORTS), "crash_type", "alcohol_crashes")
     head = ["parish_code", "parish_name"] if level == PARISH else []
@@ -237,13 +249,11 @@ def alcohol_shares(w: Warehouse, years: Sequence[int], level: str = PARISH,
     cube = inputs_for(w, years, inputs).crash_cube.withColumn("crash_type", X.crash_class("severity_code"))
     cube = cube.filter(F.col("crash_type").isin("Fatal", "Injury"))
     keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
-    alcohol = F.col("predicted_alcohol")
-    young = F.col("young_driver")
     agg = cube.groupBy(*keys, "crash_type").agg(
         _sum_rows().alias("crashes"),
-        _sum_rows(alcohol).alias("alcohol_crashes"),
-        _sum_rows(young).alias("young_crashes"),
-        _sum_rows(alcohol & young).alias("young_alcohol_crashes"),
+        _sum_rows("`predicted_alcohol`").alias("alcohol_crashes"),
+        _sum_rows("`young_driver`").alias("young_crashes"),
+        _sum_rows("`predicted_alcohol` AND `young_driver`").alias("young_alcohol_crashes"),
     )
     head = ["parish_code", "parish_name"] if level == PARISH else []
     return agg.filter(F.col("alcohol_crashes") > 0).select(
@@ -284,9 +294,9 @@ def road_users(w: Warehouse, years: Sequence[int], level: str = PARISH,
     pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last) & (F.col("injury_code") == X.KILLED))
     keys = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
     deaths = pc.groupBy(*keys).agg(
-        _sum_rows(F.col("person_type_code") == X.PEDESTRIAN).alias("pedestrian_deaths"),
-        _sum_rows(F.col("body_type_code").isin(*X.MOTORCYCLE_BODIES)).alias("motorcycle_deaths"),
-        _sum_rows(F.col("person_type_code") == X.CYCLIST).alias("bicycle_deaths"),
+        _sum_rows(f"`person_type_code` = '{X.PEDESTRIAN}'").alias("pedestrian_deaths"),
+        _sum_rows(_in("body_type_code", X.MOTORCYCLE_BODIES)).alias("motorcycle_deaths"),
+        _sum_rows(f"`person_type_code` = '{X.CYCLIST}'").alias("bicycle_deaths"),
     )
     people = mi.killed.filter(F.col("level") == level).select(*keys, "fatalities")
     per_code = deaths.join(people, [deaths[k].eqNullSafe(people[k]) for k in keys], "inner").select(
@@ -320,14 +330,11 @@ def trains(w: Warehouse, years: Sequence[int], level: str = PARISH,
         F.sum("crashes").cast("long").alias("crashes"), F.sum("train_crashes").cast("long").alias("train_crashes")
     )
     pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last))
-    flagged = F.coalesce(F.col("train_involved"), F.lit(False))
-    killed = F.col("injury_code") == X.KILLED
-    injured = F.col("injury_code").isin(*X.INJURED)
     cas = pc.groupBy(*keys).agg(
-        _sum_rows(killed & flagged).alias("train_deaths"),
-        _sum_rows(killed).alias("_deaths"),
-        _sum_rows(injured & flagged).alias("train_injuries"),
-        _sum_rows(injured).alias("_injuries"),
+        _sum_rows(f"{KILLED_SQL} AND `train_involved`").alias("train_deaths"),
+        _sum_rows(KILLED_SQL).alias("_deaths"),
+        _sum_rows(f"{INJURED_SQL} AND `train_involved`").alias("train_injuries"),
+        _sum_rows(INJURED_SQL).alias("_injuries"),
     )
     out = tc.join(cas, [tc[k].eqNullSafe(cas[k]) for k in keys], "inner").select(
         *[tc[k] for k in keys], "crashes", "train_crashes", "train_deaths", "_deaths", "train_injuries", "_injuries"

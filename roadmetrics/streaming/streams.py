@@ -160,7 +160,8 @@ DAILY_SCHEMA = T.StructType([
 
 def daily_loads(crashes: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Crashes loaded per UTC day and class, in one-day tumbling windows of
-    load time. The watermark closes a day (and drops its state) once loads
+    load time (windows are aligned to the epoch, so to UTC days whatever the
+    session time zone). The watermark closes a day (and drops its state) once loads
     ``lateness`` past its end have been seen; load time is the time a row
     reaches the warehouse, so rows arrive in that order."""
     c = crashes.withColumn("crash_type", X.crash_class("crash_severity_code", other="Other"))
@@ -172,8 +173,6 @@ def daily_loads(crashes: DataFrame, lateness: str = "3 days") -> DataFrame:
 
 def run_daily_loads(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the daily load counts until caught up; returns the counts per day and class."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        raise ValueError("daily load windows need spark.sql.session.timeZone = UTC to align with UTC days")
     sink = UpdateLog(out)
     stream = daily_loads(table_stream(spark, source, "fact_crash", max_files_per_trigger))
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")

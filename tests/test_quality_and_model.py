@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from roadmetrics import jobs
 from roadmetrics.plans import model as ML
-from roadmetrics.plans import quality as Q
 from roadmetrics.plans import reference_sql, reference_sql_names
 from roadmetrics.sources.warehouse import read_raw
 
