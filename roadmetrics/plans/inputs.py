@@ -1,12 +1,16 @@
 """Shared aggregates behind the measures of one report window.
 
-Every measure reduces to a handful of compact aggregates of the fact tables:
+Every measure reduces to a handful of compact aggregates of the fact tables,
+each filtered on its year column before any join (so year partitions are
+pruned):
 
 * ``crash_cube`` - crashes counted by year, parish code and name, both
   severity codes and the young-driver and alcohol flags;
 * ``drivers`` - licensed drivers summed per year and parish code;
-* ``person_counts`` - person rows joined to their crash, counted by both
-  years, crash parish, train flag and the injury, person-type and body codes;
+* ``person_counts`` - person rows joined to their crash, counted by crash
+  year, crash parish, train flag and the injury, person-type and body codes;
+* ``casualty_counts`` - the same rows selected by the person's own year and
+  counted by that year, crash parish and injury code;
 * ``killed`` - distinct persons, drivers and unbelted drivers killed per
   crash year and parish code, and per crash year statewide;
 * ``vehicles`` - distinct vehicles per crash year and parish code, and per
@@ -91,20 +95,39 @@ class MeasureInputs:
 
     @cached_property
     def person_counts(self) -> DataFrame:
+        """Person rows of crashes in the years, counted by crash year, crash
+        parish, train flag and the injury, person-type and body codes."""
         def build():
             j = crash_persons(
                 self.w.person,
                 self.w.crash,
-                ["person_year", "injury_code", "person_type_code", "body_type_code"],
+                ["injury_code", "person_type_code", "body_type_code"],
                 ["crash_year", "parish_code", "parish_name", "train_involved"],
+                crash_filter=self._in_range("crash_year"),
             )
-            j = j.filter(self._in_range("person_year") | self._in_range("crash_year"))
             return j.groupBy(
-                "person_year", "crash_year", "parish_code", "parish_name", "train_involved",
+                "crash_year", "parish_code", "parish_name", "train_involved",
                 "injury_code", "person_type_code", "body_type_code",
             ).agg(F.count(F.lit(1)).alias("rows"))
         return self._get("person_counts", build)
 
+    @cached_property
+    def casualty_counts(self) -> DataFrame:
+        """Person rows whose own year is in the years and that match a crash,
+        counted by person year, crash parish and injury code."""
+        def build():
+            j = crash_persons(
+                self.w.person,
+                self.w.crash,
+                ["person_year", "injury_code"],
+                ["parish_code", "parish_name"],
+                person_filter=self._in_range("person_year"),
+            )
+            return j.groupBy("person_year", "parish_code", "parish_name", "injury_code").agg(
+                F.count(F.lit(1)).alias("rows")
+            )
+        return self._get("casualty_counts", build)
+
     @cached_property
     def killed(self) -> DataFrame:
         """Persons killed, counted per (crash year, parish code) with ``level``
@@ -186,7 +209,9 @@ class MeasureInputs:
         ``names`` limits which aggregates are written (default: all)."""
         checkpoint_dir(self.w.parish.sparkSession)
         out = MeasureInputs(self.w, (self.first, self.last))
-        wanted = names or ("crash_cube", "drivers", "person_counts", "killed", "vehicles", "train_crashes")
+        wanted = names or (
+            "crash_cube", "drivers", "person_counts", "casualty_counts", "killed", "vehicles", "train_crashes"
+        )
         for name in wanted:
             # Each aggregate is bounded by years x parishes x code values, so it
             # is kept in one partition: later regroupings then need no shuffle.

@@ -114,7 +114,7 @@ def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH,
     group, so that group can count 0."""
     _check_level(level)
     mi = inputs_for(w, years, inputs)
-    pc = mi.person_counts.filter(F.col("person_year").between(mi.first, mi.last))
+    pc = mi.casualty_counts
     status = F.when(F.col("injury_code") == X.KILLED, F.lit("Fatalities")).otherwise(F.lit("Injuries"))
     head = ["parish_code", "parish_name"] if level == PARISH else []
     agg = pc.withColumn("injury_status", status).groupBy("person_year", *head, "injury_status").agg(
@@ -168,7 +168,7 @@ def cost_components(w: Warehouse, years: Sequence[int], level: str = PARISH,
     parish code), for every group with a person joined to a crash."""
     _check_level(level)
     mi = inputs_for(w, years, inputs)
-    pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last))
+    pc = mi.person_counts
     keys = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
     counts = pc.groupBy(*keys).agg(
         _sum_rows(KILLED_SQL).alias("killed"),
@@ -291,7 +291,7 @@ def road_users(w: Warehouse, years: Sequence[int], level: str = PARISH,
     persons, counted per crash parish code (state: over the whole state)."""
     _check_level(level)
     mi = inputs_for(w, years, inputs)
-    pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last) & (F.col("injury_code") == X.KILLED))
+    pc = mi.person_counts.filter(F.col("injury_code") == X.KILLED)
     keys = ["crash_year", "parish_code"] if level == PARISH else ["crash_year"]
     deaths = pc.groupBy(*keys).agg(
         _sum_rows(f"`person_type_code` = '{X.PEDESTRIAN}'").alias("pedestrian_deaths"),
@@ -329,7 +329,7 @@ def trains(w: Warehouse, years: Sequence[int], level: str = PARISH,
     tc = mi.train_crashes.groupBy(*keys).agg(
         F.sum("crashes").cast("long").alias("crashes"), F.sum("train_crashes").cast("long").alias("train_crashes")
     )
-    pc = mi.person_counts.filter(F.col("crash_year").between(mi.first, mi.last))
+    pc = mi.person_counts
     cas = pc.groupBy(*keys).agg(
         _sum_rows(f"{KILLED_SQL} AND `train_involved`").alias("train_deaths"),
         _sum_rows(KILLED_SQL).alias("_deaths"),

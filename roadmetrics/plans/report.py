@@ -30,7 +30,7 @@ STATE_AREA = "state"
 SOURCE_INPUTS = {
     "drivers": ("drivers",),
     "crashes": ("crash_cube",),
-    "casualties": ("person_counts", "drivers"),
+    "casualties": ("casualty_counts", "drivers"),
     "belt": ("killed",),
     "costs": ("person_counts", "vehicles", "drivers"),
     "alcohol": ("crash_cube",),
