@@ -23,15 +23,17 @@ of crashes, so the heavy work - one pass over each fact table and the
 person-crash join - happens while building them. Measures then only regroup
 these small tables.
 
-``materialized()`` writes each aggregate, in one partition, to the session's
-checkpoint folder, cutting the lineage: the report then plans over a few
-small tables instead of re-planning every scan and join once per measure,
-and a lost executor only re-reads the written aggregates.
+``materialized()`` writes each aggregate as a Parquet table under the
+session's shared checkpoint folder and reads it back, cutting the lineage:
+the report then plans over a few small tables instead of re-planning every
+scan and join once per measure, and a lost executor only re-reads the
+written tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -39,7 +41,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.functions import expr as X
 from roadmetrics.operators.joins import crash_persons
-from roadmetrics.session import checkpoint_dir
+from roadmetrics.session import run_dir
 from roadmetrics.sources.warehouse import Warehouse
 
 
@@ -204,18 +206,27 @@ class MeasureInputs:
         return self._get("train_crashes", build)
 
     def materialized(self, names: Sequence[str] | None = None) -> MeasureInputs:
-        """A copy whose aggregates are written to the checkpoint folder now.
-
-        ``names`` limits which aggregates are written (default: all)."""
-        checkpoint_dir(self.w.parish.sparkSession)
+        """A copy whose aggregates are written now as Parquet tables in a fresh
+        folder under the shared checkpoint folder and read back from there.
+
+        ``names`` limits which aggregates are written (default: all). The
+        writes are independent jobs and are submitted together, so the
+        scheduler runs them side by side."""
+        spark = self.w.parish.sparkSession
+        base = run_dir(spark, "measure-inputs")
         out = MeasureInputs(self.w, (self.first, self.last))
-        wanted = names or (
+        wanted = list(names or (
             "crash_cube", "drivers", "person_counts", "casualty_counts", "killed", "vehicles", "train_crashes"
-        )
+        ))
+        frames = {name: getattr(self, name) for name in wanted}
+
+        def write(name: str) -> None:
+            frames[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+
+        with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+            list(pool.map(write, wanted))
         for name in wanted:
-            # Each aggregate is bounded by years x parishes x code values, so it
-            # is kept in one partition: later regroupings then need no shuffle.
-            out._frames[name] = getattr(self, name).coalesce(1).checkpoint(eager=True)
+            out._frames[name] = spark.read.schema(frames[name].schema).parquet(f"{base}/{name}")
         return out
 
 
