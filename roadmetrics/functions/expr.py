@@ -183,3 +183,16 @@ def in_range(col: Column | str, years: Iterable[int]) -> Column:
     first, last = tuple(years)
     c = F.col(col) if isinstance(col, str) else col
     return c.between(first, last)
+
+
+def each_year(first: int, last: int, name: str = "year") -> Column:
+    """A generator of one int row per year from ``first`` to ``last``.
+
+    Selected next to a small frame's columns it repeats each row once per
+    year, building a spine without a join."""
+    return F.explode(F.sequence(F.lit(int(first)), F.lit(int(last)))).alias(name)
+
+
+def each_of(values: Iterable[str], name: str) -> Column:
+    """A generator of one string row per value (like ``each_year``)."""
+    return F.explode(F.array(*[F.lit(v).cast("string") for v in values])).alias(name)

@@ -25,10 +25,6 @@ def _years(years: Sequence[int]) -> tuple[int, int]:
     return first, last
 
 
-def _year_frame(w: Warehouse, first: int, last: int) -> DataFrame:
-    return w.parish.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
-
-
 def _by_area(w: Warehouse, years: Sequence[int], measure, value_cols: Sequence[str],
              extra_keys: Sequence[str] = ()) -> DataFrame:
     """A measure at both levels keyed by (level, area, year, extra keys):
@@ -53,8 +49,9 @@ def crash_counts_gap_filled(w: Warehouse, years: Sequence[int]) -> DataFrame:
     values = single_match(values, ["level", "area", "year", "crash_type"], "crash counts").withColumn(
         "_present", F.lit(True)
     )
-    classes = w.parish.sparkSession.createDataFrame([(c,) for c in X.CRASH_CLASSES], "crash_type string")
-    spine = area_roster(w, years).crossJoin(_year_frame(w, first, last)).crossJoin(classes)
+    spine = area_roster(w, years).select("*", X.each_year(first, last)).select(
+        "*", X.each_of(X.CRASH_CLASSES, "crash_type")
+    )
     out = spine.join(values, ["level", "area", "year", "crash_type"], "left")
     missing = F.col("_present").isNull()
     return out.select(
@@ -111,7 +108,7 @@ def parish_year_profile(w: Warehouse, years: Sequence[int]) -> DataFrame:
     cost in millions and DWI arrests. Counts without a source row are 0;
     drivers and cost stay NULL."""
     first, last = _years(years)
-    spine = w.parish.select("parish_code", "parish_name").crossJoin(_year_frame(w, first, last))
+    spine = w.parish.select("parish_code", "parish_name", X.each_year(first, last))
     drivers = M.licensed_drivers(w, years, M.PARISH).select("year", "parish_code", "drivers")
     fatal = (
         M.crashes(w, years, M.PARISH)
@@ -190,7 +187,7 @@ def driver_population_gaps(w: Warehouse, years: Sequence[int]) -> DataFrame:
         .groupBy("parish_code", "year")
         .agg(F.sum("licensed_drivers").alias("_drivers"), F.count(F.lit(1)).alias("_rows"))
     )
-    spine = w.parish.select("parish_code", "parish_name").crossJoin(_year_frame(w, first, last))
+    spine = w.parish.select("parish_code", "parish_name", X.each_year(first, last))
     out = spine.join(sums, ["parish_code", "year"], "left").withColumn(
         "issue",
         F.when(F.col("_rows").isNull(), F.lit("missing")).when(F.col("_drivers") == 0, F.lit("zero")),

@@ -86,17 +86,36 @@ def page_numbers(roster: DataFrame, first_page: int = FIRST_PAGE) -> DataFrame:
     return roster.withColumn("page_no", (F.row_number().over(order) + (first_page - 1)).cast("int"))
 
 
+_CATALOG_TYPES = (
+    ("row_no", "int"), ("label", "string"), ("kind", "string"), ("source", "string"),
+    ("category", "string"), ("metric_column", "string"), ("fill", "double"), ("fill_nulls", "boolean"),
+)
+
+
+def _catalog_fields(m: Metric) -> tuple:
+    return (m.row_no, m.label, m.kind, m.source, m.category, m.column,
+            None if m.fill is None else float(m.fill), m.fill_nulls)
+
+
 def _catalog(spark: SparkSession, metrics: Iterable[Metric]) -> DataFrame:
-    rows = [
-        (m.row_no, m.label, m.kind, m.source, m.category, m.column,
-         None if m.fill is None else float(m.fill), m.fill_nulls)
-        for m in metrics
+    """The metric catalogue as a small table, for matching measure columns."""
+    schema = ", ".join(f"{n} {t}" for n, t in _CATALOG_TYPES)
+    return spark.createDataFrame([_catalog_fields(m) for m in metrics], schema)
+
+
+def _entries(rows: Iterable[tuple], types: Sequence[tuple[str, str]]) -> Column:
+    """A generator of one row per literal tuple, with the named, typed fields.
+
+    Selected next to a frame's columns it repeats each row once per entry,
+    so spines of areas x fixed rows need no join."""
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, types, strict=True)]) for row in rows
     ]
-    schema = (
-        "row_no int, label string, kind string, source string, category string, "
-        "metric_column string, fill double, fill_nulls boolean"
-    )
-    return spark.createDataFrame(rows, schema)
+    return F.inline(F.array(*structs))
+
+
+def _catalog_entries(metrics: Iterable[Metric]) -> Column:
+    return _entries([_catalog_fields(m) for m in metrics], _CATALOG_TYPES)
 
 
 # Measure and category column behind each metric source.
@@ -170,14 +189,13 @@ def report_metrics(
     NULL when missing), change (double, NULL when it cannot be computed)."""
     first, last = _report_years(years)
     sources = list(sources) if sources is not None else list(dict.fromkeys(m.source for m in METRICS))
-    spark = w.parish.sparkSession
-    catalog = _catalog(spark, metrics_of(sources))
     section_of = {src: name for name, srcs in SECTIONS.items() for src in srcs}
     section = F.create_map(*[x for s in sources for x in (F.lit(s), F.lit(section_of[s]))])
-    year_list = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
     if inputs is None or not inputs.covers((first, last)):
         inputs = prepared_inputs(w, (first, last), sources)
-    spine = area_roster(w, (first, last), inputs).crossJoin(year_list).crossJoin(catalog)
+    spine = area_roster(w, (first, last), inputs).select("*", X.each_year(first, last)).select(
+        "*", _catalog_entries(metrics_of(sources))
+    )
     values = metric_values(w, (first, last), sources, inputs).withColumn("_present", F.lit(True))
     filled = spine.join(values, ["level", "area", "year", "row_no"], "left")
     value = (
@@ -228,15 +246,12 @@ def section(w: Warehouse, years: Sequence[int], name: str, inputs: MeasureInputs
     return format_wide(report_metrics(w, years, SECTIONS[name], inputs), years)
 
 
-def _layout(spark: SparkSession, first: int, last: int) -> DataFrame:
-    """The non-metric rows of the grid: header, banners and spacers."""
-    n_years = last - first + 1
+def _layout() -> Column:
+    """A generator of the non-metric rows of the grid: header, banners and spacers."""
     rows = [(0, "header", None)]
     rows += [(r, "banner", text) for r, text in BANNERS.items()]
     rows += [(r, "spacer", "") for r in SPACERS]
-    return spark.createDataFrame(rows, "row_no int, row_kind string, label string").withColumn(
-        "_n", F.lit(n_years)
-    )
+    return _entries(rows, (("row_no", "int"), ("row_kind", "string"), ("label", "string")))
 
 
 def report_full(
@@ -247,12 +262,11 @@ def report_full(
     Row 0 is the header ('Parish: <name>', the years, '% CHANGE <y-1> - <y>'),
     then the 46 metrics, 8 banners and 3 spacers at their grid positions."""
     first, last = _report_years(years)
-    spark = w.parish.sparkSession
     inputs = prepared_inputs(w, (first, last), _SOURCES)
     metrics = format_wide(report_metrics(w, years, inputs=inputs), years).withColumn("row_kind", F.lit("metric"))
     pages = page_numbers(area_roster(w, (first, last), inputs), first_page)
     year_names = [f"y{y}" for y in range(first, last + 1)]
-    layout = pages.crossJoin(_layout(spark, first, last).drop("_n"))
+    layout = pages.select("*", _layout())
     header_name = F.when(F.col("level") == M.STATE, F.lit(state_name)).otherwise(F.col("area"))
     is_header = F.col("row_kind") == "header"
     fixed = layout.select(
@@ -290,7 +304,6 @@ def backfill_windows(w: Warehouse, span: int = 5, years: Sequence[int] | None =
         raise ValueError(f"the data covers {hi - lo + 1} years, fewer than one {span}-year window")
     spark = w.parish.sparkSession
     sources = list(dict.fromkeys(m.source for m in METRICS))
-    catalog = _catalog(spark, METRICS)
     section_of = {src: name for name, srcs in SECTIONS.items() for src in srcs}
     section_map = F.create_map(*[x for s in sources for x in (F.lit(s), F.lit(section_of[s]))])
     ends = spark.range(lo + span - 1, hi + 1).select(F.col("id").cast("int").alias("end_year"))
@@ -306,7 +319,8 @@ def backfill_windows(w: Warehouse, span: int = 5, years: Sequence[int] | None =
     )
     state_areas = ends.select("end_year", F.lit(M.STATE).alias("level"), F.lit(STATE_AREA).alias("area"))
     areas = state_areas.unionByName(parish_areas)
-    spine = areas.join(window_years, "end_year").crossJoin(catalog)
+    in_window = F.explode(F.sequence(F.col("end_year") - (span - 1), F.col("end_year"))).alias("year")
+    spine = areas.select("*", in_window).select("*", _catalog_entries(METRICS))
     values = metric_values(w, (lo, hi), sources, inputs).withColumn("_present", F.lit(True))
     filled = spine.join(values, ["level", "area", "year", "row_no"], "left")
     value = (

@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,22 +72,29 @@ class UpdateLog:
         record.coalesce(1).write.mode("append").parquet(f"{self.out}/_commits")
 
     def read(self, spark: SparkSession, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-        """The current result: per key, the row from the latest committed batch."""
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.out}/_commits")
-        # One record per micro-batch: the list grows with batches, not with rows.
-        first_attempt: dict[int, str] = {}
-        for r in commits.orderBy("batch_id", "path").collect():
-            first_attempt.setdefault(int(r["batch_id"]), r["path"])
-        if not first_attempt:
+        """The current result: per key, the row from the latest committed batch.
+
+        One scan reads every batch folder (batch and attempt come from the
+        folder names) and a semi join to the commit log keeps one committed
+        attempt per batch, so neither the plan nor the driver grows with the
+        number of micro-batches."""
+        try:
+            commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.out}/_commits")
+            stored = T.StructType([
+                *schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+            ])
+            rows = spark.read.schema(stored).option("basePath", f"{self.out}/batches").parquet(f"{self.out}/batches")
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            # No micro-batch has committed yet.
             return spark.createDataFrame([], schema)
-        parts = [
-            spark.read.schema(schema).parquet(p).withColumn("_batch", F.lit(b)) for b, p in first_attempt.items()
-        ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        committed = commits.groupBy("batch_id").agg(
+            F.regexp_extract(F.min("path"), r"attempt=([0-9a-f]+)$", 1).alias("attempt")
+        )
+        rows = rows.join(committed, ["batch_id", "attempt"], "left_semi")
         values = [c for c in schema.fieldNames() if c not in keys]
-        best = F.max(F.struct(F.col("_batch"), *[F.col(c) for c in values])).alias("_best")
+        best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_best")
         latest = rows.groupBy(*keys).agg(best)
         return latest.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
