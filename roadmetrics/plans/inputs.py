@@ -18,6 +18,11 @@ pruned):
 * ``train_crashes`` - crashes with persons and those with a train person, per
   crash year and parish.
 
+When the report writes its inputs, ``person_counts``, ``killed`` and
+``vehicles`` come from one person-crash join and one grouping-sets
+aggregation (``crash_person_cube``), so the largest table is shuffled to its
+crash once for all three; a single measure plans its part on its own.
+
 Their size is bounded by years x parishes x code values, not by the number
 of crashes, so the heavy work - one pass over each fact table and the
 person-crash join - happens while building them. Measures then only regroup
@@ -45,6 +50,22 @@ from roadmetrics.session import run_dir
 from roadmetrics.sources.warehouse import Warehouse
 
 
+# Keys of the person counts: crash year, crash parish, train flag and codes.
+_CODE_KEYS = (
+    "crash_year", "parish_code", "parish_name", "train_involved", "injury_code", "person_type_code", "body_type_code",
+)
+
+# Aggregates that are parts of ``crash_person_cube``.
+_CUBE_PARTS = ("person_counts", "killed", "vehicles")
+
+
+def _grouping_id(keys: Sequence[str], grouped: Sequence[str]) -> int:
+    """Spark's grouping id of a grouping set: one bit per key, most
+    significant first, set when the key is not grouped."""
+    n = len(keys)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(keys) if k not in grouped)
+
+
 class MeasureInputs:
     """Lazily built shared aggregates of a warehouse for a year range."""
 
@@ -96,22 +117,106 @@ class MeasureInputs:
         return self._get("drivers", build)
 
     @cached_property
+    def crash_person_cube(self) -> DataFrame:
+        """Person rows of crashes in the years, joined to their crash once and
+        aggregated once, as one table of three tagged parts (``part``):
+
+        * 'person_counts' - rows by crash year, crash parish, train flag and
+          the injury, person-type and body codes (``rows``);
+        * 'killed' - distinct persons killed (``fatalities``), and among them
+          drivers and unbelted drivers, per crash year and parish code
+          (``level`` 'parish') and per crash year (``level`` 'state');
+        * 'vehicles' - distinct non-NULL vehicles, at the same two levels.
+
+        One grouping-sets aggregation computes all of them, so the persons
+        are scanned and shuffled to their crash once rather than once per
+        part. Persons and vehicles are grouped by their keys, so a vehicle
+        or person seen in two parishes counts once in each and once for the
+        state. A person counts as a driver, or unbelted, if any of their
+        rows in the group says so."""
+        def build():
+            j = self._crash_persons(
+                ["person_id", "vehicle_id", "injury_code", "person_type_code", "body_type_code", "unrestrained"]
+            )
+            killed = F.col("injury_code") == X.KILLED
+            driver = F.coalesce(F.col("person_type_code") == X.DRIVER, F.lit(False))
+            unbelted = driver & F.coalesce(F.col("unrestrained"), F.lit(False))
+            j = j.select(
+                *_CODE_KEYS, "vehicle_id",
+                F.when(killed, F.col("person_id")).alias("killed_id"),
+                F.when(killed, driver).alias("driver"),
+                F.when(killed, unbelted).alias("unbelted_driver"),
+            )
+            sets = {
+                "codes": list(_CODE_KEYS),
+                "killed_parish": ["crash_year", "parish_code", "killed_id"],
+                "killed_state": ["crash_year", "killed_id"],
+                "vehicles_parish": ["crash_year", "parish_code", "vehicle_id"],
+                "vehicles_state": ["crash_year", "vehicle_id"],
+            }
+            keys = [*_CODE_KEYS, "killed_id", "vehicle_id"]
+            gid = {name: _grouping_id(keys, cols) for name, cols in sets.items()}
+            g = j.groupingSets(list(sets.values()), *keys).agg(
+                F.grouping_id().alias("_set"),
+                F.count(F.lit(1)).alias("rows"),
+                F.max("driver").alias("driver"),
+                F.max("unbelted_driver").alias("unbelted_driver"),
+            )
+
+            def one(name: str, key: str) -> DataFrame:
+                return g.filter((F.col("_set") == gid[name]) & F.col(key).isNotNull())
+
+            level = {"parish": F.lit("parish"), "state": F.lit("state")}
+            parts = [
+                g.filter(F.col("_set") == gid["codes"]).select(
+                    F.lit("person_counts").alias("part"), *_CODE_KEYS, "rows"
+                )
+            ]
+            for lv, by in (("parish", ["crash_year", "parish_code"]), ("state", ["crash_year"])):
+                parts.append(one(f"killed_{lv}", "killed_id").groupBy(*by).agg(
+                    X.count_where(F.col("driver")).alias("drivers_killed"),
+                    X.count_where(F.col("unbelted_driver")).alias("unrestrained_killed"),
+                    F.count(F.lit(1)).alias("fatalities"),
+                ).select(F.lit("killed").alias("part"), "*", level[lv].alias("level")))
+                parts.append(one(f"vehicles_{lv}", "vehicle_id").groupBy(*by).agg(
+                    F.count(F.lit(1)).alias("vehicles")
+                ).select(F.lit("vehicles").alias("part"), "*", level[lv].alias("level")))
+            out = parts[0]
+            for part in parts[1:]:
+                out = out.unionByName(part, allowMissingColumns=True)
+            return out
+        return self._get("crash_person_cube", build)
+
+    def _part(self, name: str, cols: Sequence[str]) -> DataFrame:
+        return self._get(name, lambda: self.crash_person_cube.filter(F.col("part") == name).select(*cols))
+
+    def _part(self, name: str, cols: Sequence[str], narrow) -> DataFrame:
+        """One part of the person-crash cube: read from the cube when it has
+        been written (the report), else planned on its own (``narrow``), so a
+        single measure pushes its own filters into the scans and skips the
+        other parts' grouping sets."""
+        if "crash_person_cube" in self._frames:
+            return self._get(name, lambda: self.crash_person_cube.filter(F.col("part") == name).select(*cols))
+        return self._get(name, narrow)
+
+    def _crash_persons(self, person_cols: Sequence[str], person_filter=None) -> DataFrame:
+        return crash_persons(
+            self.w.person,
+            self.w.crash,
+            person_cols,
+            ["crash_year", "parish_code", "parish_name", "train_involved"],
+            person_filter=person_filter,
+            crash_filter=self._in_range("crash_year"),
+        )
+
+    @property
     def person_counts(self) -> DataFrame:
         """Person rows of crashes in the years, counted by crash year, crash
         parish, train flag and the injury, person-type and body codes."""
-        def build():
-            j = crash_persons(
-                self.w.person,
-                self.w.crash,
-                ["injury_code", "person_type_code", "body_type_code"],
-                ["crash_year", "parish_code", "parish_name", "train_involved"],
-                crash_filter=self._in_range("crash_year"),
-            )
-            return j.groupBy(
-                "crash_year", "parish_code", "parish_name", "train_involved",
-                "injury_code", "person_type_code", "body_type_code",
-            ).agg(F.count(F.lit(1)).alias("rows"))
-        return self._get("person_counts", build)
+        def narrow():
+            j = self._crash_persons(["injury_code", "person_type_code", "body_type_code"])
+            return j.groupBy(*_CODE_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+        return self._part("person_counts", [*_CODE_KEYS, "rows"], narrow)
 
     @cached_property
     def casualty_counts(self) -> DataFrame:
@@ -130,21 +235,16 @@ class MeasureInputs:
             )
         return self._get("casualty_counts", build)
 
-    @cached_property
+    @property
     def killed(self) -> DataFrame:
         """Persons killed, counted per (crash year, parish code) with ``level``
         'parish' and per crash year statewide with ``level`` 'state' (code
         NULL): distinct drivers killed, distinct unbelted drivers killed and
         distinct persons killed. A person is a driver, or unbelted, if any of
         their rows in the group says so."""
-        def build():
-            j = crash_persons(
-                self.w.person,
-                self.w.crash,
-                ["person_id", "person_type_code", "unrestrained"],
-                ["crash_year", "parish_code"],
-                person_filter=F.col("injury_code") == X.KILLED,
-                crash_filter=self._in_range("crash_year"),
+        def narrow():
+            j = self._crash_persons(
+                ["person_id", "person_type_code", "unrestrained"], person_filter=F.col("injury_code") == X.KILLED
             )
             driver = F.coalesce(F.col("person_type_code") == X.DRIVER, F.lit(False))
             unbelted = driver & F.coalesce(F.col("unrestrained"), F.lit(False))
@@ -165,21 +265,17 @@ class MeasureInputs:
                 "drivers_killed", "unrestrained_killed", "fatalities", F.lit("state").alias("level"),
             )
             return parish.unionByName(state)
-        return self._get("killed", build)
+        return self._part(
+            "killed", ["crash_year", "parish_code", "drivers_killed", "unrestrained_killed", "fatalities", "level"],
+            narrow,
+        )
 
-    @cached_property
+    @property
     def vehicles(self) -> DataFrame:
         """Distinct vehicles per (crash year, parish code) with ``level`` 'parish',
         and per crash year with ``level`` 'state' (parish_code NULL)."""
-        def build():
-            j = crash_persons(
-                self.w.person,
-                self.w.crash,
-                ["vehicle_id"],
-                ["crash_year", "parish_code"],
-                person_filter=F.col("vehicle_id").isNotNull(),
-                crash_filter=self._in_range("crash_year"),
-            )
+        def narrow():
+            j = self._crash_persons(["vehicle_id"], person_filter=F.col("vehicle_id").isNotNull())
             parish = j.groupBy("crash_year", "parish_code").agg(
                 F.count_distinct("vehicle_id").alias("vehicles")
             ).withColumn("level", F.lit("parish"))
@@ -187,7 +283,7 @@ class MeasureInputs:
                 F.count_distinct("vehicle_id").alias("vehicles")
             ).select("crash_year", F.lit(None).cast("int").alias("parish_code"), "vehicles", F.lit("state").alias("level"))
             return parish.unionByName(state)
-        return self._get("vehicles", build)
+        return self._part("vehicles", ["crash_year", "parish_code", "vehicles", "level"], narrow)
 
     @cached_property
     def train_crashes(self) -> DataFrame:
@@ -218,14 +314,18 @@ class MeasureInputs:
         wanted = list(names or (
             "crash_cube", "drivers", "person_counts", "casualty_counts", "killed", "vehicles", "train_crashes"
         ))
-        frames = {name: getattr(self, name) for name in wanted}
+        # The person-crash parts are written once, as the cube they come from.
+        tables = [n for n in wanted if n not in _CUBE_PARTS]
+        if any(n in _CUBE_PARTS for n in wanted):
+            tables.append("crash_person_cube")
+        frames = {name: getattr(self, name) for name in tables}
 
         def write(name: str) -> None:
             frames[name].write.mode("errorifexists").parquet(f"{base}/{name}")
 
-        with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
-            list(pool.map(write, wanted))
-        for name in wanted:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(write, tables))
+        for name in tables:
             out._frames[name] = spark.read.schema(frames[name].schema).parquet(f"{base}/{name}")
         return out
 
