@@ -57,7 +57,7 @@ formatted AS (
                 ELSE format('{:,}', CAST(v AS BIGINT)) END) AS ys,
          CASE WHEN row_no = 3 THEN CAST(v2023 AS DECIMAL(12,2)) - CAST(v2022 AS DECIMAL(12,2))
               WHEN trunc(v2022) = 0 THEN NULL
-              ELSE round((trunc(v2023) - trunc(v2022)) / trunc(v2022) * 100, 2) END AS change
+              ELSE CAST(printf('%.2f', (trunc(v2023) - trunc(v2022)) / trunc(v2022) * 100) AS DOUBLE) END AS change
   FROM wide
 )
 SELECT level, area, CAST(row_no AS INTEGER) AS row_no, label,
