@@ -103,15 +103,32 @@ def _catalog(spark: SparkSession, metrics: Iterable[Metric]) -> DataFrame:
     return spark.createDataFrame([_catalog_fields(m) for m in metrics], schema)
 
 
+def _sql_literal(value, sql_type: str) -> str:
+    """A typed SQL literal of a Python value (string, number, bool or None)."""
+    if value is None:
+        text = "NULL"
+    elif isinstance(value, bool):
+        text = "true" if value else "false"
+    elif isinstance(value, str):
+        text = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    else:
+        text = repr(value)
+    return f"CAST({text} AS {sql_type})"
+
+
 def _entries(rows: Iterable[tuple], types: Sequence[tuple[str, str]]) -> Column:
     """A generator of one row per literal tuple, with the named, typed fields.
 
     Selected next to a frame's columns it repeats each row once per entry,
-    so spines of areas x fixed rows need no join."""
+    so spines of areas x fixed rows need no join. The array is one SQL
+    expression, parsed once."""
     structs = [
-        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, types, strict=True)]) for row in rows
+        "named_struct(" + ", ".join(
+            f"'{n}', {_sql_literal(v, t)}" for v, (n, t) in zip(row, types, strict=True)
+        ) + ")"
+        for row in rows
     ]
-    return F.inline(F.array(*structs))
+    return F.expr(f"inline(array({', '.join(structs)}))")
 
 
 def _catalog_entries(metrics: Iterable[Metric]) -> Column:

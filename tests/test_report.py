@@ -91,3 +91,13 @@ def test_backfill_windows_agree_with_single_window(spark, sf001):
     a = back.select(*key, "value", "change").toPandas().sort_values(key).reset_index(drop=True)
     b = one.select(*key, "value", "change").toPandas().sort_values(key).reset_index(drop=True)
     assert a.equals(b)
+
+
+def test_literal_entries_keep_quotes_backslashes_and_nulls(spark):
+    from roadmetrics.plans.report import _entries
+
+    # Made-up labels with characters that need escaping in SQL text.
+    rows = [(1, "it's", None, True), (2, "back\\slash 'both'", 0.5, None), (3, "", -1e-05, False)]
+    types = (("n", "int"), ("label", "string"), ("fill", "double"), ("flag", "boolean"))
+    got = spark.range(1).select(_entries(rows, types)).collect()
+    assert [tuple(r) for r in got] == rows
