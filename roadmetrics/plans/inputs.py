@@ -18,10 +18,11 @@ pruned):
 * ``train_crashes`` - crashes with persons and those with a train person, per
   crash year and parish.
 
-When the report writes its inputs, ``person_counts``, ``killed`` and
-``vehicles`` come from one person-crash join and one grouping-sets
-aggregation (``crash_person_cube``), so the largest table is shuffled to its
-crash once for all three; a single measure plans its part on its own.
+When the report writes its inputs, every person aggregate (the person and
+casualty counts, persons killed, vehicles and train crashes) comes from one
+person-crash join and one grouping-sets aggregation (``crash_person_cube``),
+so the largest table is shuffled to its crash once for all five; a single
+measure plans its part on its own.
 
 Their size is bounded by years x parishes x code values, not by the number
 of crashes, so the heavy work - one pass over each fact table and the
@@ -41,7 +42,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.functions import expr as X
@@ -56,7 +57,7 @@ _CODE_KEYS = (
 )
 
 # Aggregates that are parts of ``crash_person_cube``.
-_CUBE_PARTS = ("person_counts", "killed", "vehicles")
+_CUBE_PARTS = ("person_counts", "casualty_counts", "killed", "vehicles", "train_crashes")
 
 
 def _grouping_id(keys: Sequence[str], grouped: Sequence[str]) -> int:
@@ -118,78 +119,112 @@ class MeasureInputs:
 
     @cached_property
     def crash_person_cube(self) -> DataFrame:
-        """Person rows of crashes in the years, joined to their crash once and
-        aggregated once, as one table of three tagged parts (``part``):
+        """Person rows joined to their crash once and aggregated once, as one
+        table of tagged parts (``part``), each equal to the aggregate of that
+        name:
 
-        * 'person_counts' - rows by crash year, crash parish, train flag and
-          the injury, person-type and body codes (``rows``);
+        * 'person_counts' and 'casualty_counts' - rows by crash year (or the
+          person's own year), crash parish and codes (``rows``);
         * 'killed' - distinct persons killed (``fatalities``), and among them
           drivers and unbelted drivers, per crash year and parish code
           (``level`` 'parish') and per crash year (``level`` 'state');
-        * 'vehicles' - distinct non-NULL vehicles, at the same two levels.
+        * 'vehicles' - distinct non-NULL vehicles, at the same two levels;
+        * 'train_crashes' - crashes with persons, and those with a train
+          person, per crash year and parish.
 
-        One grouping-sets aggregation computes all of them, so the persons
+        The join keeps rows whose crash year or person year is in the years
+        and one grouping-sets aggregation computes every part, so the persons
         are scanned and shuffled to their crash once rather than once per
-        part. Persons and vehicles are grouped by their keys, so a vehicle
-        or person seen in two parishes counts once in each and once for the
-        state. A person counts as a driver, or unbelted, if any of their
-        rows in the group says so."""
+        part. Persons, vehicles and crashes are grouped by their keys, so a
+        vehicle or person seen in two parishes counts once in each and once
+        for the state. A person counts as a driver, or unbelted, if any of
+        their rows in the group says so."""
         def build():
-            j = self._crash_persons(
-                ["person_id", "vehicle_id", "injury_code", "person_type_code", "body_type_code", "unrestrained"]
-            )
+            in_crash_years = self._in_range("crash_year")
+            j = crash_persons(
+                self.w.person,
+                self.w.crash,
+                ["person_id", "person_year", "vehicle_id", "injury_code", "person_type_code", "body_type_code",
+                 "unrestrained"],
+                ["crash_year", "parish_code", "parish_name", "train_involved"],
+            ).filter(in_crash_years | self._in_range("person_year"))
             killed = F.col("injury_code") == X.KILLED
             driver = F.coalesce(F.col("person_type_code") == X.DRIVER, F.lit(False))
             unbelted = driver & F.coalesce(F.col("unrestrained"), F.lit(False))
             j = j.select(
-                *_CODE_KEYS, "vehicle_id",
+                *_CODE_KEYS, "person_year", "crash_id", "vehicle_id",
                 F.when(killed, F.col("person_id")).alias("killed_id"),
                 F.when(killed, driver).alias("driver"),
                 F.when(killed, unbelted).alias("unbelted_driver"),
+                F.coalesce(F.col("body_type_code") == X.TRAIN_BODY, F.lit(False)).alias("train_body"),
             )
             sets = {
                 "codes": list(_CODE_KEYS),
+                "casualties": ["person_year", "parish_code", "parish_name", "injury_code"],
                 "killed_parish": ["crash_year", "parish_code", "killed_id"],
                 "killed_state": ["crash_year", "killed_id"],
                 "vehicles_parish": ["crash_year", "parish_code", "vehicle_id"],
                 "vehicles_state": ["crash_year", "vehicle_id"],
+                "crashes": ["crash_year", "parish_code", "parish_name", "crash_id"],
             }
-            keys = [*_CODE_KEYS, "killed_id", "vehicle_id"]
+            keys = [*_CODE_KEYS, "person_year", "crash_id", "killed_id", "vehicle_id"]
             gid = {name: _grouping_id(keys, cols) for name, cols in sets.items()}
             g = j.groupingSets(list(sets.values()), *keys).agg(
                 F.grouping_id().alias("_set"),
                 F.count(F.lit(1)).alias("rows"),
                 F.max("driver").alias("driver"),
                 F.max("unbelted_driver").alias("unbelted_driver"),
+                F.max("train_body").alias("train_body"),
             )
 
-            def one(name: str, key: str) -> DataFrame:
-                return g.filter((F.col("_set") == gid[name]) & F.col(key).isNotNull())
+            # Second step, one aggregation for every set: persons, vehicles and
+            # crashes (one row each per group after the first step) are
+            # counted per group; the code and casualty rows pass through.
+            def in_set(*names: str) -> Column:
+                return F.col("_set").isin(*[gid[n] for n in names])
+
+            keep = (
+                (in_set("codes", "crashes") & in_crash_years)
+                | (in_set("casualties") & self._in_range("person_year"))
+                | (in_set("killed_parish", "killed_state") & F.col("killed_id").isNotNull() & in_crash_years)
+                | (in_set("vehicles_parish", "vehicles_state") & F.col("vehicle_id").isNotNull() & in_crash_years)
+            )
+            counted = g.filter(keep).groupBy("_set", *_CODE_KEYS, "person_year").agg(
+                F.sum("rows").alias("rows"),
+                F.count(F.lit(1)).alias("members"),
+                X.count_where(F.col("driver")).alias("drivers_killed"),
+                X.count_where(F.col("unbelted_driver")).alias("unrestrained_killed"),
+                X.count_where(F.col("train_body")).alias("train_crashes"),
+            )
+            part = (
+                F.when(in_set("codes"), F.lit("person_counts"))
+                .when(in_set("casualties"), F.lit("casualty_counts"))
+                .when(in_set("killed_parish", "killed_state"), F.lit("killed"))
+                .when(in_set("vehicles_parish", "vehicles_state"), F.lit("vehicles"))
+                .otherwise(F.lit("train_crashes"))
+            )
+            level = (
+                F.when(in_set("killed_parish", "vehicles_parish"), F.lit("parish"))
+                .when(in_set("killed_state", "vehicles_state"), F.lit("state"))
+            )
 
-            level = {"parish": F.lit("parish"), "state": F.lit("state")}
-            parts = [
-                g.filter(F.col("_set") == gid["codes"]).select(
-                    F.lit("person_counts").alias("part"), *_CODE_KEYS, "rows"
-                )
-            ]
-            for lv, by in (("parish", ["crash_year", "parish_code"]), ("state", ["crash_year"])):
-                parts.append(one(f"killed_{lv}", "killed_id").groupBy(*by).agg(
-                    X.count_where(F.col("driver")).alias("drivers_killed"),
-                    X.count_where(F.col("unbelted_driver")).alias("unrestrained_killed"),
-                    F.count(F.lit(1)).alias("fatalities"),
-                ).select(F.lit("killed").alias("part"), "*", level[lv].alias("level")))
-                parts.append(one(f"vehicles_{lv}", "vehicle_id").groupBy(*by).agg(
-                    F.count(F.lit(1)).alias("vehicles")
-                ).select(F.lit("vehicles").alias("part"), "*", level[lv].alias("level")))
-            out = parts[0]
-            for part in parts[1:]:
-                out = out.unionByName(part, allowMissingColumns=True)
-            return out
+            def members(*names: str) -> Column:
+                return F.when(in_set(*names), F.col("members"))
+
+            return counted.select(
+                part.alias("part"), *_CODE_KEYS, "person_year",
+                F.when(in_set("codes", "casualties"), F.col("rows")).alias("rows"),
+                F.when(in_set("killed_parish", "killed_state"), F.col("drivers_killed")).alias("drivers_killed"),
+                F.when(in_set("killed_parish", "killed_state"), F.col("unrestrained_killed"))
+                .alias("unrestrained_killed"),
+                members("killed_parish", "killed_state").alias("fatalities"),
+                members("vehicles_parish", "vehicles_state").alias("vehicles"),
+                members("crashes").alias("crashes"),
+                F.when(in_set("crashes"), F.col("train_crashes")).alias("train_crashes"),
+                level.alias("level"),
+            )
         return self._get("crash_person_cube", build)
 
-    def _part(self, name: str, cols: Sequence[str]) -> DataFrame:
-        return self._get(name, lambda: self.crash_person_cube.filter(F.col("part") == name).select(*cols))
-
     def _part(self, name: str, cols: Sequence[str], narrow) -> DataFrame:
         """One part of the person-crash cube: read from the cube when it has
         been written (the report), else planned on its own (``narrow``), so a
@@ -218,11 +253,11 @@ class MeasureInputs:
             return j.groupBy(*_CODE_KEYS).agg(F.count(F.lit(1)).alias("rows"))
         return self._part("person_counts", [*_CODE_KEYS, "rows"], narrow)
 
-    @cached_property
+    @property
     def casualty_counts(self) -> DataFrame:
         """Person rows whose own year is in the years and that match a crash,
         counted by person year, crash parish and injury code."""
-        def build():
+        def narrow():
             j = crash_persons(
                 self.w.person,
                 self.w.crash,
@@ -233,7 +268,9 @@ class MeasureInputs:
             return j.groupBy("person_year", "parish_code", "parish_name", "injury_code").agg(
                 F.count(F.lit(1)).alias("rows")
             )
-        return self._get("casualty_counts", build)
+        return self._part(
+            "casualty_counts", ["person_year", "parish_code", "parish_name", "injury_code", "rows"], narrow
+        )
 
     @property
     def killed(self) -> DataFrame:
@@ -285,9 +322,11 @@ class MeasureInputs:
             return parish.unionByName(state)
         return self._part("vehicles", ["crash_year", "parish_code", "vehicles", "level"], narrow)
 
-    @cached_property
+    @property
     def train_crashes(self) -> DataFrame:
-        def build():
+        """Crashes in the years that have a person row, and those among them
+        with a person in a train (body type), per crash year and parish."""
+        def narrow():
             per_crash = self.w.person.groupBy("crash_id").agg(
                 F.max(F.coalesce(F.col("body_type_code") == X.TRAIN_BODY, F.lit(False))).alias("train_body")
             )
@@ -299,7 +338,9 @@ class MeasureInputs:
                 F.count(F.lit(1)).alias("crashes"),
                 X.count_where(F.col("train_body")).alias("train_crashes"),
             )
-        return self._get("train_crashes", build)
+        return self._part(
+            "train_crashes", ["crash_year", "parish_code", "parish_name", "crashes", "train_crashes"], narrow
+        )
 
     def materialized(self, names: Sequence[str] | None = None) -> MeasureInputs:
         """A copy whose aggregates are written now as Parquet tables in a fresh

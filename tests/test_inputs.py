@@ -8,7 +8,7 @@ from compare import multiset
 from roadmetrics.plans.inputs import MeasureInputs
 from roadmetrics.sources.warehouse import load_warehouse
 
-PARTS = ("person_counts", "killed", "vehicles")
+PARTS = ("person_counts", "casualty_counts", "killed", "vehicles", "train_crashes")
 
 
 def assert_parts_agree(w, years):
@@ -33,6 +33,9 @@ def test_cube_parts_on_awkward_rows(spark, years):
             dict(crash_id=2, parish_code=2, parish_name="Beta"),
             dict(crash_id=3, parish_code=None, parish_name=None),
             dict(crash_id=4, parish_code=-1, parish_name="UNKNOWN", crash_year=2001),
+            dict(crash_id=5, crash_year=2002),
+            dict(crash_id=6, crash_year=2000, parish_code=2, parish_name="Beta"),
+            dict(crash_id=7, crash_year=2000),
         ],
         person=[
             # One person killed with two rows: a passenger row and an unbelted driver row.
@@ -46,6 +49,11 @@ def test_cube_parts_on_awkward_rows(spark, years):
             dict(person_id=12, crash_id=3, injury_code=None, person_type_code="1", vehicle_id=9),
             dict(person_id=13, crash_id=4, injury_code="101", body_type_code=None, vehicle_id=9),
             dict(person_id=14, crash_id=99, injury_code="100"),
+            # Person years one off their crash's year, on both sides of the range.
+            dict(person_id=15, crash_id=5, person_year=2001, injury_code="100", vehicle_id=20),
+            dict(person_id=16, crash_id=6, person_year=1998, injury_code="102", body_type_code="600"),
+            dict(person_id=17, crash_id=6, person_year=2000, injury_code="104", body_type_code=None),
+            dict(person_id=18, crash_id=7, person_year=2000, injury_code="100", body_type_code="600"),
         ],
     )
     assert_parts_agree(w, years)
