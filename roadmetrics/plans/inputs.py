@@ -1,8 +1,8 @@
 """Shared aggregates behind the measures of one report window.
 
-Every measure reduces to a handful of compact aggregates of the fact tables,
-each filtered on its year column before any join (so year partitions are
-pruned):
+Every measure reduces to a handful of compact aggregates of the fact tables;
+planned one by one, each filters its year column before any join, so the
+filter reaches the Parquet scan:
 
 * ``crash_cube`` - crashes counted by year, parish code and name, both
   severity codes and the young-driver and alcohol flags;
@@ -21,8 +21,11 @@ pruned):
 When the report writes its inputs, every person aggregate (the person and
 casualty counts, persons killed, vehicles and train crashes) comes from one
 person-crash join and one grouping-sets aggregation (``crash_person_cube``),
-so the largest table is shuffled to its crash once for all five; a single
-measure plans its part on its own.
+so the largest table is shuffled to its crash once for all five. That join
+keeps rows whose crash year or person year is in the window, so it reads the
+crash table unfiltered (the separate plans do too, between them: casualties
+select by person year and take any crash). A single measure plans its part
+on its own.
 
 Their size is bounded by years x parishes x code values, not by the number
 of crashes, so the heavy work - one pass over each fact table and the
