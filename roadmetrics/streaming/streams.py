@@ -133,30 +133,47 @@ def run_crash_counts(spark: SparkSession, source: str, out: str, max_files_per_t
     return sink.read(spark, ["year", "crash_type"], CRASH_COUNTS_SCHEMA)
 
 
-DEATHS_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()),
-    T.StructField("parish_code", T.IntegerType()),
+DEATHS_BY_CRASH_SCHEMA = T.StructType([
+    T.StructField("crash_sk", T.LongType()),
     T.StructField("deaths", T.LongType()),
 ])
 
 
-def deaths_by_parish(persons: DataFrame, crash_raw: DataFrame) -> DataFrame:
-    """Running deaths per crash year and crash parish code: the person stream
-    joined to the (static) crash table; persons without a crash are ignored."""
-    killed = persons.filter(F.col("injury_status_code") == X.KILLED).select("crash_sk")
+def deaths_by_crash(persons: DataFrame) -> DataFrame:
+    """Running deaths per crash key: killed person rows, repeats counting."""
+    killed = persons.filter(F.col("injury_status_code") == X.KILLED)
+    return killed.groupBy("crash_sk").agg(F.count(F.lit(1)).alias("deaths"))
+
+
+def deaths_per_parish(per_crash: DataFrame, crash_raw: DataFrame) -> DataFrame:
+    """Deaths per crash year and crash parish code from deaths per crash;
+    crash keys without a crash are ignored, a NULL code is its own group."""
     crashes = crash_raw.select(F.col("crash_pk").alias("crash_sk"), "crash_year", "parish_code")
-    return killed.join(crashes, "crash_sk", "inner").groupBy(
+    return per_crash.join(crashes, "crash_sk", "inner").groupBy(
         F.col("crash_year").alias("year"), "parish_code"
-    ).agg(F.count(F.lit(1)).alias("deaths"))
+    ).agg(F.sum("deaths").cast("long").alias("deaths"))
+
+
+def deaths_by_parish(persons: DataFrame, crash_raw: DataFrame) -> DataFrame:
+    """Deaths per crash year and crash parish code: killed persons matched
+    to their crash; persons without a crash are ignored."""
+    return deaths_per_parish(deaths_by_crash(persons), crash_raw)
 
 
 def run_deaths_by_parish(spark: SparkSession, source: str, out: str, crash_raw: DataFrame,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the running death counts until caught up; returns the current counts."""
+    """Runs the running death counts until caught up; returns the current
+    deaths per crash year and parish code.
+
+    The stream keeps deaths per crash key (state only for crashes with a
+    death) and does no join, so each micro-batch costs in proportion to its
+    own rows instead of re-reading and re-shuffling the crash table. The
+    crash attributes are attached once, when the result is read, which also
+    matches persons whose crash row was loaded after them."""
     sink = UpdateLog(out)
-    stream = deaths_by_parish(table_stream(spark, source, "fact_person", max_files_per_trigger), crash_raw)
+    stream = deaths_by_crash(table_stream(spark, source, "fact_person", max_files_per_trigger))
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return sink.read(spark, ["year", "parish_code"], DEATHS_SCHEMA)
+    return deaths_per_parish(sink.read(spark, ["crash_sk"], DEATHS_BY_CRASH_SCHEMA), crash_raw)
 
 
 DAILY_SCHEMA = T.StructType([
