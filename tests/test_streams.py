@@ -89,3 +89,19 @@ def test_daily_loads_match_batch_counts(spark, growing, scratch):
         F.count(F.lit(1)).alias("crashes")
     )
     _same(result, want)
+
+
+def test_update_log_reads_committed_attempts_only(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType())])
+    log = S.UpdateLog(f"{scratch}/log")
+    assert log.read(spark, ["key"], schema).count() == 0
+    log(spark.createDataFrame([(1, 5), (2, 7), (3, None)], schema), 0)
+    log(spark.createDataFrame([(1, 6)], schema), 1)
+    # Batch 1 replayed after a failure: a second committed attempt with the same rows.
+    log(spark.createDataFrame([(1, 6)], schema), 1)
+    # Batch 2 wrote its rows but stopped before its commit record.
+    spark.createDataFrame([(2, 99)], schema).write.parquet(f"{log.out}/batches/batch_id=2/attempt=0badc0de")
+    got = sorted(tuple(r) for r in log.read(spark, ["key"], schema).collect())
+    assert got == [(1, 6), (2, 7), (3, None)]
