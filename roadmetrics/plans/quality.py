@@ -25,10 +25,13 @@ def orphan_persons(person: DataFrame, crash: DataFrame) -> DataFrame:
 
 
 def crashes_without_persons(crash: DataFrame, person: DataFrame) -> DataFrame:
-    """Crashes that no person row references."""
-    return crash.select("crash_pk", "crash_year", "crash_severity_code").join(
-        person.select(F.col("crash_sk").alias("crash_pk")), "crash_pk", "left_anti"
-    )
+    """Crashes that no person row references.
+
+    Person keys are de-duplicated first: partial aggregation drops the
+    repeats of a crash's persons before the shuffle, and the anti join reuses
+    the resulting partitioning on the crash key."""
+    referenced = person.select(F.col("crash_sk").alias("crash_pk")).distinct()
+    return crash.select("crash_pk", "crash_year", "crash_severity_code").join(referenced, "crash_pk", "left_anti")
 
 
 def _trimmed_lower(c):
