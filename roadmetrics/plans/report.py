@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics import FIRST_PAGE
@@ -97,10 +97,12 @@ def _catalog_fields(m: Metric) -> tuple:
             None if m.fill is None else float(m.fill), m.fill_nulls)
 
 
-def _catalog(spark: SparkSession, metrics: Iterable[Metric]) -> DataFrame:
-    """The metric catalogue as a small table, for matching measure columns."""
-    schema = ", ".join(f"{n} {t}" for n, t in _CATALOG_TYPES)
-    return spark.createDataFrame([_catalog_fields(m) for m in metrics], schema)
+# Stands for "no category" in metric keys; never a category value.
+_NO_CATEGORY = "\u0000"
+
+
+def _metric_key(category: str | None, column: str) -> str:
+    return f"{_NO_CATEGORY if category is None else category}|{column}"
 
 
 def _sql_literal(value, sql_type: str) -> str:
@@ -166,32 +168,33 @@ def metric_values(w: Warehouse, years: Sequence[int], sources: Iterable[str],
     carries, the state as 'state'. Values are doubles; a key seen twice (one
     name under two parish codes) fails the query."""
     sources = list(dict.fromkeys(sources))
-    spark = w.parish.sparkSession
-    catalog = _catalog(spark, metrics_of(sources))
     parts = []
     for source in sources:
-        cols = sorted({m.column for m in metrics_of([source])})
+        metrics = metrics_of([source])
+        cols = sorted({m.column for m in metrics})
+        # Row number of each (category, column) of the source: a literal map
+        # lookup, so matching measure columns to metrics needs no join.
+        row_of = F.create_map(*[
+            x for m in metrics for x in (F.lit(_metric_key(m.category, m.column)), F.lit(m.row_no))
+        ])
         for level in (M.PARISH, M.STATE):
             df, cat = _source_frame(w, years, source, level, inputs)
             area = F.col("parish_name") if level == M.PARISH else F.lit(STATE_AREA)
             category = F.col(cat) if cat else F.lit(None).cast("string")
             flat = df.select(
-                F.lit(level).alias("level"), area.alias("area"), F.col("year"),
-                F.lit(source).alias("source"), category.alias("category"),
+                F.lit(level).alias("level"), area.alias("area"), F.col("year"), category.alias("category"),
                 *[F.col(c).cast("double").alias(c) for c in cols],
             )
-            parts.append(flat.unpivot(
-                ["level", "area", "year", "source", "category"], cols, "metric_column", "value"
-            ))
-    long = parts[0]
+            long = flat.unpivot(["level", "area", "year", "category"], cols, "metric_column", "value")
+            row_no = row_of[F.concat(F.coalesce("category", F.lit(_NO_CATEGORY)), F.lit("|"), "metric_column")]
+            parts.append(
+                long.select("level", "area", "year", row_no.alias("row_no"), "value").filter(
+                    F.col("row_no").isNotNull()
+                )
+            )
+    joined = parts[0]
     for p in parts[1:]:
-        long = long.unionByName(p)
-    joined = long.join(
-        catalog.select("row_no", "source", "category", "metric_column"),
-        [long.source == catalog.source, long.metric_column == catalog.metric_column,
-         long.category.eqNullSafe(catalog.category)],
-        "inner",
-    ).select("level", "area", "year", "row_no", "value")
+        joined = joined.unionByName(p)
     return single_match(joined, ["level", "area", "year", "row_no"], "report values")
 
 
