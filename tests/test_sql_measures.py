@@ -1,5 +1,8 @@
 """SQL text run over the warehouse matches the DataFrame measures."""
 
+import contextlib
+import io
+
 from builders import warehouse
 from compare import multiset
 from roadmetrics.plans import measures as M
@@ -41,8 +44,11 @@ def test_parameters_bind_as_values_and_filter_the_scan(spark, sf0001):
     got = run_sql(w, STATE_FATAL, code="100", first_year=2020, last_year=2021)
     fatal = M.crashes(w, (2020, 2021), M.STATE).filter("crash_type = 'Fatal'").select("year", "crashes")
     assert multiset(got.collect()) == multiset(fatal.collect())
-    scan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in scan and "crash_year" in scan
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        got.explain("formatted")
+    pushed = [line for line in printed.getvalue().splitlines() if line.startswith("PushedFilters")]
+    assert any("crash_year" in line for line in pushed)
 
 
 def test_parameter_text_is_not_sql(spark):
