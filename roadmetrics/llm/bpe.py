@@ -17,7 +17,7 @@ where a path ends. Decoding writes the labels along the path.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -32,7 +32,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 1_000_000
 _CACHE_LENGTH = 64
 _TABLE_ARCS = 4_000_000
 
@@ -130,7 +130,7 @@ class Tokenizer:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.bytes = {i: label for label, i in vocabulary.items()} | {i: s.encode() for s, i in self.special.items()}
-        self.known = _Words(self)
+        self.known = KnownWords(lambda word: [self.ids[t] for t in self.automaton.encode(word.encode("utf-8", "replace"))])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; special strings in it become their ids."""
@@ -147,15 +147,15 @@ class Tokenizer:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-class _Words(dict):
+class KnownWords(dict):
     """Ids of words met before; emptied when full, and without very long words."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.encode = encode
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.tokenizer.ids[t] for t in self.tokenizer.automaton.encode(word.encode("utf-8", "replace")))
+        ids = tuple(self.encode(word))
         if len(word) <= _CACHE_LENGTH:
             if len(self) >= _CACHE_WORDS:
                 self.clear()

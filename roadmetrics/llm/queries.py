@@ -8,15 +8,22 @@ texts and token lists.
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.bpe import decode_ids, encode_texts
 from roadmetrics.llm.decontaminate import contamination
 from roadmetrics.llm.jaccard_join import linked_documents
+from roadmetrics.llm.paragraph_dedup import repeated_passages
 from roadmetrics.llm.pii import find_spans
+from roadmetrics.llm.token_files import read_token_files, write_token_files
+from roadmetrics.llm.topk import top_k
 from roadmetrics.llm.toxicity import fit, score_toxicity
+from roadmetrics.session import run_dir
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 """Documents whose labels no model may learn from."""
@@ -72,3 +79,27 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth one, in steps of 1/64."""
+    usable = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = table(spark, folder, "embeddings").where(usable).selectExpr("vec_id", "transform(embedding, x -> floor(64 * double(x))) as vector")
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of all documents that repeat an earlier one."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in token files written for the folder."""
+    path = run_dir(spark, "corpus/token_files")
+    write_token_files(table(spark, folder, "documents"), vocabulary_file(), path)
+
+    @F.pandas_udf("bigint")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
+
+    return read_token_files(spark, path).select("doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), checksum("token_ids").alias("ids_crc32"))
