@@ -169,24 +169,30 @@ def _family_pairs(family: DataFrame, texts: DataFrame, percent: int, width: int)
     apart = stored(rows.select("a", "b", "text_a", "text_b").mapInPandas(
         differ, "root bigint, doc_id bigint, size bigint, linked boolean, apart array<bigint>"), "differences")
     open_ = apart.groupBy("root").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 and not all")
-    each = apart.join(open_.select("root"), "root", "left_semi").select("root", "doc_id", "size", F.explode("apart").alias("shingle"))
+    each = apart.join(open_.select("root"), "root", "left_semi").select("root", "doc_id", "size", "linked", F.explode("apart").alias("shingle"))
     common = each.groupBy("root", "shingle").count()
-    ranked = each.join(common, ["root", "shingle"]).groupBy("root", "doc_id", "size").agg(
+    ranked = each.join(common, ["root", "shingle"]).groupBy("root", "doc_id", "size", "linked").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("count", "shingle"))), lambda x: x["shingle"]).alias("apart"))
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = [_prefix_keys(*row, percent) for row in frame[["root", "size", "apart"]].itertuples(index=False)]
-            yield pd.DataFrame({"key": np.concatenate(out).view(np.int64), "root": frame.root.repeat([len(x) for x in out]), "doc_id": frame.doc_id.repeat([len(x) for x in out])})
-
-    keyed = ranked.mapInPandas(keys, "key bigint, root bigint, doc_id bigint").distinct()
-    left, right = keyed.toDF("key", "root", "a"), keyed.toDF("key", "root", "b")
-    pairs = left.join(right, ["key", "root"]).where("a < b").select("a", "b").distinct()
+            out = [_prefix_keys(size, apart, percent) for size, apart in zip(frame["size"], frame.apart)]
+            n = [len(x) for x, _ in out]
+            flat = lambda i: np.concatenate([np.empty(0, np.int64), *(x[i].view(np.int64) for x in out)])
+            yield pd.DataFrame({"key": flat(0), "root": frame.root.repeat(n), "doc": pd.Series([
+                {"doc_id": d, "size": s, "linked": l, "apart": len(a)} for d, s, l, a in zip(frame.doc_id, frame["size"], frame.linked, frame.apart)], dtype=object).repeat(n).to_numpy(), "after": flat(1)})
+
+    keyed = ranked.mapInPandas(keys, "key bigint, root bigint, doc struct<doc_id: bigint, size: bigint, linked: boolean, apart: bigint>, after bigint")
+    # Both linked with the root: nothing to find. Else what follows the shared difference must be enough for the rest.
+    enough = f"""not (a.linked and b.linked) and 2 * (1 + least(after_a, after_b)) >= a.apart + b.apart
+        - (a.size + b.size) * {100 - percent} div {100 + percent}"""
+    pairs = keyed.toDF("key", "root", "a", "after_a").join(keyed.toDF("key", "root", "b", "after_b"), ["key", "root"]).where(
+        f"a.doc_id < b.doc_id and {enough}").select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     return pairs, apart.where("linked").select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
 
 
-def _prefix_keys(root: int, size: int, apart: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one document's differences to its root, rarest first.
+def _prefix_keys(size: int, apart: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of one document's differences to its root, rarest first, and how many differences follow each.
 
     Documents with x and y differences have x + y - 2c differences to each
     other when c are common, so at most k of these means c >= (x + y - k) / 2.
@@ -196,10 +202,12 @@ def _prefix_keys(root: int, size: int, apart: np.ndarray, percent: int) -> np.nd
     n, shingles = len(apart), np.asarray(apart, np.int64).view(np.uint64)
     most = (size + size * 100 // percent) * (100 - percent) // (100 + percent)
     band = lambda x: int(np.log(max(x, 1)) / np.log(_STEP))
-    out = [np.empty(0, np.uint64)]
+    out, after = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for other in range(band(n - most), band(n + most) + 1):
         least = int(np.ceil(_STEP**other - 1e-9))
         shared = max(1, -(-(n + least - most) // 2))
         pair = min(band(n), other) * 1000 + max(band(n), other)
-        out.append(mix(shingles[: max(0, n - shared + 1)] + np.uint64(pair)))
-    return np.concatenate(out)
+        taken = max(0, n - shared + 1)
+        out.append(mix(shingles[:taken] + np.uint64(pair)))
+        after.append(n - 1 - np.arange(taken))
+    return np.concatenate(out), np.concatenate(after)
