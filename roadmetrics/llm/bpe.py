@@ -19,7 +19,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,9 +31,10 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-_CACHE_WORDS = 1_000_000
+# Bounds of what a Python worker remembers: about 80 MB of words and 50 MB of arcs.
+_CACHE_WORDS = 400_000
 _CACHE_LENGTH = 64
-_TABLE_ARCS = 4_000_000
+_TABLE_ARCS = 400_000
 
 
 class MergeAutomaton:
@@ -56,15 +56,16 @@ class MergeAutomaton:
         # A gadget whose arc from u to v was gone by its turn adds no path, nor does a label that no merge makes.
         self.number = {x: i for i, x in enumerate(labels) if len(x) == 1 or self.rank[i] >= 0 and self._arc(self.left[i], self.right[i], self.rank[i])}
         self.longest = max(map(len, labels), default=0)
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}
 
     def arc(self, state: int, token: int) -> bool:
         """Whether the automaton can read ``token`` after ``state``."""
-        known = self.table.get((state, token))
+        key = state * len(self.labels) + token
+        known = self.table.get(key)
         if known is None:
             if len(self.table) >= _TABLE_ARCS:
                 self.table.clear()
-            known = self.table[state, token] = self._arc(state, token, len(self.barred))
+            known = self.table[key] = self._arc(state, token, len(self.barred))
         return known
 
     def _arc(self, u: int, v: int, before: int) -> bool:
@@ -140,7 +141,7 @@ class Tokenizer:
         return self._encode(text)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, WORDS.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, WORDS.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -148,14 +149,14 @@ class Tokenizer:
 
 
 class KnownWords(dict):
-    """Ids of words met before; emptied when full, and without very long words."""
+    """Ids of words met before, as bytes of int32; emptied when full, and without very long words."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.encode(word))
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encode(word), np.int32).tobytes()
         if len(word) <= _CACHE_LENGTH:
             if len(self) >= _CACHE_WORDS:
                 self.clear()

@@ -105,7 +105,7 @@ def _split(text: str, known: Tokenizer) -> list[str]:
 
 
 def _tokens(word: str, known: Tokenizer) -> int:
-    return 1 if word in known.special else len(known.known[word])
+    return 1 if word in known.special else len(known.known[word]) // 4
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
