@@ -67,12 +67,6 @@ def _sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-def flag_sum(flag: Column | str) -> Column:
-    """Number of set flags; NULL when every flag in the group is NULL."""
-    c = F.col(flag) if isinstance(flag, str) else flag
-    return F.sum(c.cast("int")).cast("long")
-
-
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` is true (NULL counts as false); 0 for an empty match."""
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
@@ -173,18 +167,6 @@ def format_change(x: Column) -> Column:
     return F.coalesce(text, F.lit("NaN"))
 
 
-def metric_label(template: str, category: Column) -> Column:
-    """Puts an upper-cased category into a label template with one ``%s``."""
-    return F.format_string(template, F.upper(category))
-
-
-def in_range(col: Column | str, years: Iterable[int]) -> Column:
-    """Inclusive year filter for a (first, last) pair."""
-    first, last = tuple(years)
-    c = F.col(col) if isinstance(col, str) else col
-    return c.between(first, last)
-
-
 def each_year(first: int, last: int, name: str = "year") -> Column:
     """A generator of one int row per year from ``first`` to ``last``.
 

@@ -17,7 +17,7 @@ from roadmetrics.plans import measures as M
 from roadmetrics.plans import model as ML
 from roadmetrics.plans import quality as Q
 from roadmetrics.plans import report as R
-from roadmetrics.session import run_dir
+from roadmetrics.session import job_dir, run_dir
 from roadmetrics.sources import loads as L
 from roadmetrics.sources import sinks
 from roadmetrics.sources.warehouse import RAW_SCHEMAS, load_warehouse, read_raw
@@ -405,7 +405,7 @@ def crash_quarantine(spark: SparkSession, source: str) -> DataFrame:
 
 def crash_incremental_merge(spark: SparkSession, source: str) -> DataFrame:
     """Upserts crashes month by month of load time into a crash table; returns the table."""
-    target = run_dir(spark, "crash_incremental_merge")
+    target = job_dir(spark, "crash_incremental_merge", source)
     current = L.merge_crash_batches(spark, read_raw(spark, source, "fact_crash"), target)
     return L.read_table(spark, current, RAW_SCHEMAS["fact_crash"])
 
@@ -442,26 +442,26 @@ def report_write_combined(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_crash_counts(spark: SparkSession, source: str) -> DataFrame:
     """Running crash counts per year and class from the crash stream."""
-    return S.run_crash_counts(spark, source, run_dir(spark, "stream_crash_counts"))
+    return S.run_crash_counts(spark, source, job_dir(spark, "stream_crash_counts", source))
 
 
 def stream_arrest_dedupe(spark: SparkSession, source: str) -> DataFrame:
     """The arrest stream with repeated records dropped."""
-    return S.run_arrest_dedupe(spark, source, run_dir(spark, "stream_arrest_dedupe"))
+    return S.run_arrest_dedupe(spark, source, job_dir(spark, "stream_arrest_dedupe", source))
 
 
 def stream_deaths_by_parish(spark: SparkSession, source: str) -> DataFrame:
     """Running deaths per crash year and parish code from the person stream."""
     return S.run_deaths_by_parish(
-        spark, source, run_dir(spark, "stream_deaths_by_parish"), read_raw(spark, source, "fact_crash")
+        spark, source, job_dir(spark, "stream_deaths_by_parish", source), read_raw(spark, source, "fact_crash")
     )
 
 
 def stream_late_crash_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Alerts for crashes arriving more than 180 days after the crash date."""
-    return S.run_late_crash_alerts(spark, source, run_dir(spark, "stream_late_crash_alerts"))
+    return S.run_late_crash_alerts(spark, source, job_dir(spark, "stream_late_crash_alerts", source))
 
 
 def stream_daily_loads(spark: SparkSession, source: str) -> DataFrame:
     """Crashes loaded per UTC day and class, in one-day windows of load time."""
-    return S.run_daily_loads(spark, source, run_dir(spark, "stream_daily_loads"))
+    return S.run_daily_loads(spark, source, job_dir(spark, "stream_daily_loads", source))

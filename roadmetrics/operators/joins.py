@@ -88,11 +88,6 @@ def unique_unit_costs(unit_cost: DataFrame) -> DataFrame:
     )
 
 
-def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Joins a measure frame to another on a composite key (NULL keys never match)."""
-    return left.join(right, list(keys), how)
-
-
 def single_match(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Fails the plan when more than one row shares ``keys``.
 

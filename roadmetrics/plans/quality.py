@@ -111,8 +111,11 @@ def repeated_person_keys(person: DataFrame) -> DataFrame:
     """Person keys on more than one row, with their row count, distinct rows
     (over all columns, NULLs equal) and distinct vehicles.
 
-    Rows are first collapsed to distinct rows with their multiplicity, then
-    summed per key: two aggregations, no per-key collection of rows."""
+    Keys are counted alone first, and only rows of repeated keys are compared:
+    these are collapsed to distinct rows with their multiplicity, then summed
+    per key."""
+    repeated = person.groupBy(F.col("person_pk").alias("_pk")).count().filter("count > 1")
+    person = person.join(repeated, F.col("person_pk").eqNullSafe(F.col("_pk")), "left_semi")
     distinct_rows = person.groupBy(*person.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy("person_pk").agg(
         F.sum("_copies").cast("long").alias("rows"),

@@ -3,6 +3,7 @@ that jobs write to."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,3 +55,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/roadmetrics/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps its progress over the tables at ``source``.
+
+    It is the same on every call, so a job goes on where it stopped. The setting
+    ``spark.roadmetrics.state.dir`` names the folder that outlives the session;
+    without it, progress lasts as long as the session's checkpoint folder.
+    """
+    root = (spark.conf.get("spark.roadmetrics.state.dir", None) or checkpoint_dir(spark)).rstrip("/")
+    return f"{root}/roadmetrics/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

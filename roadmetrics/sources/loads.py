@@ -9,6 +9,7 @@ check leaves no output.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -154,15 +155,17 @@ def _try_read(spark: SparkSession, path: str, schema: T.StructType | None = None
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
     T.StructField("snapshot", T.StringType()),
+    T.StructField("step", T.LongType()),
 ])
 
 
 def applied_batches(spark: SparkSession, target: str) -> list[tuple[str, str]]:
-    """The (month, snapshot folder) pairs already applied to ``target``, in order."""
+    """The (month, snapshot folder) pairs already applied to ``target``, in the
+    order of their steps; a month can occur in several."""
     progress = _try_read(spark, f"{target}/_progress", PROGRESS_SCHEMA)
     if progress is None:
         return []
-    return sorted((r["batch"], r["snapshot"]) for r in progress.collect())
+    return [(r["batch"], r["snapshot"]) for r in sorted(progress.collect(), key=lambda r: (r["step"], r["batch"]))]
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -194,26 +197,30 @@ def merge_crash_batches(
     per key, re-applying a month changes nothing. Applying several
     consecutive months in one step gives the same table as applying them one
     by one; ``months_per_step`` bounds the step size (default: all pending).
+    A later run starts with the last month applied, as that may have got more
+    rows since.
     """
     done = applied_batches(spark, target)
     last_done = done[-1][0] if done else None
     current = done[-1][1] if done else None
+    if last_done is not None:  # bounds on the stored column reach the scan
+        crash_raw = crash_raw.filter(F.col("etl_load_ts") >= F.lit(datetime.fromisoformat(f"{last_done}-01T00:00:00+00:00")))
     with_month = crash_raw.withColumn("_month", load_month())
     pending_q = with_month.select("_month").distinct()
     if last_done is not None:
-        pending_q = pending_q.filter(F.col("_month") > F.lit(last_done))
+        pending_q = pending_q.filter(F.col("_month") >= F.lit(last_done))
     # The distinct load months: one value per calendar month, a bounded list.
     pending = sorted(r[0] for r in pending_q.collect() if r[0] is not None)
     step = months_per_step or len(pending) or 1
     schema = crash_raw.schema
-    for i in range(0, len(pending), step):
+    for number, i in enumerate(range(0, len(pending), step), start=len(done)):
         months = pending[i:i + step]
         batch = with_month.filter(F.col("_month").isin(*months)).drop("_month")
         base = read_table(spark, current, schema) if current else None
         rows = batch if base is None else base.unionByName(batch)
         snapshot = f"{target}/snapshot/through={months[-1]}/attempt={uuid.uuid4().hex}"
         latest_per_key(rows, "crash_pk", "etl_load_ts").write.mode("errorifexists").parquet(snapshot)
-        record = spark.createDataFrame([(m, snapshot) for m in months], PROGRESS_SCHEMA)
+        record = spark.createDataFrame([(m, snapshot, number) for m in months], PROGRESS_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{target}/_progress")
         current = snapshot
     if current is None:

@@ -37,7 +37,9 @@ def table_stream(spark: SparkSession, source: str, table: str, max_files_per_tri
     """A raw table read as a file stream with its declared schema.
 
     The path is a glob on the table name, so the table may be one file or a
-    folder that keeps receiving files."""
+    folder that keeps receiving files. Streams on it keep their state in
+    RocksDB, as state may grow with the data."""
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -183,22 +185,54 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def daily_loads(crashes: DataFrame, lateness: str = "3 days") -> DataFrame:
+def daily_loads(crashes: DataFrame) -> DataFrame:
     """Crashes loaded per UTC day and class, in one-day tumbling windows of
     load time (windows are aligned to the epoch, so to UTC days whatever the
-    session time zone). The watermark closes a day (and drops its state) once loads
-    ``lateness`` past its end have been seen; load time is the time a row
-    reaches the warehouse, so rows arrive in that order."""
+    session time zone).
+
+    There is no watermark: it would drop rows that arrive late. The state is one
+    row per day and class, so it can stay."""
     c = crashes.withColumn("crash_type", X.crash_class("crash_severity_code", other="Other"))
-    c = c.withWatermark("etl_load_ts", lateness)
     agg = c.groupBy(F.window("etl_load_ts", "1 day"), "crash_type").agg(F.count(F.lit(1)).alias("crashes"))
     start_day = F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int")
     return agg.select(F.date_from_unix_date(start_day).alias("load_date"), "crash_type", "crashes")
 
 
+CLOSED_DAYS_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("closed", T.BooleanType())])
+
+
+class DailyLog(UpdateLog):
+    """Update log that also records which days are complete.
+
+    A day closes once a load ``lateness`` days after it has been seen, and a row
+    that arrives for it later opens it again until the next micro-batch."""
+
+    def __init__(self, out: str, lateness: int = 3):
+        super().__init__(out)
+        self.lateness = lateness
+        self.days = UpdateLog(f"{self.out}/closed")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        seen = self.read(spark, ["load_date", "crash_type"], DAILY_SCHEMA).select("load_date").distinct()
+        changed = batch.select("load_date").distinct().withColumn("changed", F.lit(True))
+        before = self.closed_days(spark).withColumnRenamed("closed", "was_closed")
+        newest = seen.agg(F.max("load_date")).first()[0]
+        days = seen.join(changed, "load_date", "left").join(before, "load_date", "left")
+        complete = F.col("load_date") <= F.date_sub(F.lit(newest), self.lateness)
+        late = F.coalesce("was_closed", F.lit(False)) & F.col("changed").isNotNull()
+        days = days.select("load_date", (complete & ~late).alias("closed"), "was_closed")
+        self.days(days.where(~F.col("closed").eqNullSafe(F.col("was_closed"))).drop("was_closed"), batch_id)
+
+    def closed_days(self, spark: SparkSession) -> DataFrame:
+        """Every day seen so far and whether it is closed."""
+        return self.days.read(spark, ["load_date"], CLOSED_DAYS_SCHEMA)
+
+
 def run_daily_loads(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the daily load counts until caught up; returns the counts per day and class."""
-    sink = UpdateLog(out)
+    sink = DailyLog(out)
     stream = daily_loads(table_stream(spark, source, "fact_crash", max_files_per_trigger))
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
     return sink.read(spark, ["load_date", "crash_type"], DAILY_SCHEMA)
@@ -207,7 +241,6 @@ def run_daily_loads(spark: SparkSession, source: str, out: str, max_files_per_tr
 def run_arrest_dedupe(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends each new arrest_pk once to a Parquet table, however far apart
     the copies arrive (keys are kept in the state store, no watermark)."""
-    use_rocksdb_state(spark)
     stream = table_stream(spark, source, "fact_dwi_arrest", max_files_per_trigger).dropDuplicates(["arrest_pk"])
     _run(stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),
          f"{out}/_checkpoint")

@@ -92,6 +92,20 @@ def test_incremental_merge_upserts_resumes_and_replays(spark, scratch):
     assert sorted(again.collect()) == sorted(L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).collect())
 
 
+def test_incremental_merge_takes_later_rows_of_the_last_month(spark, scratch):
+    from datetime import date, datetime, timezone
+
+    def row(pk, day):
+        return (pk, 2020, date(2020, 1, 1), 1, "A", "104", None, None, None, None, 1, None,
+                datetime(2020, 1, day, tzinfo=timezone.utc))
+
+    target = f"{scratch}/crash"
+    L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5)]), target)
+    current = L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5), row(2, 20)]), target)
+    assert {r.crash_pk for r in L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).collect()} == {1, 2}
+    assert L.applied_batches(spark, target)[-1] == ("2020-01", current)
+
+
 def test_incremental_merge_matches_latest_row_per_key(spark, sf001, scratch):
     raw = read_raw(spark, sf001, "fact_crash")
     current = L.merge_crash_batches(spark, raw, f"{scratch}/crash", months_per_step=40)

@@ -91,6 +91,24 @@ def test_daily_loads_match_batch_counts(spark, growing, scratch):
     _same(result, want)
 
 
+def test_daily_loads_in_key_order_lose_no_row_and_resume(spark, sf0001, scratch):
+    from roadmetrics import jobs
+
+    crash = read_raw(spark, sf0001, "fact_crash")
+    source = f"{scratch}/source"
+    parts = crash.selectExpr("ntile(4) over (order by crash_pk) as part", "*").cache()
+    for part in range(1, 5):  # by crash key, so load times are out of order; one run for each file
+        parts.where(f"part = {part}").drop("part").coalesce(1).write.mode("append").parquet(f"{source}/fact_crash.parquet")
+        result = jobs.stream_daily_loads(spark, source)
+    want = S.daily_loads(crash)
+    _same(result, want)
+    from roadmetrics.session import job_dir
+
+    days = S.DailyLog(job_dir(spark, "stream_daily_loads", source)).closed_days(spark)
+    assert days.count() == want.select("load_date").distinct().count()
+    assert days.where("closed").count() > 0
+
+
 def test_update_log_reads_committed_attempts_only(spark, scratch):
     from pyspark.sql import types as T
 
