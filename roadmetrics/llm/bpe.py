@@ -26,15 +26,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics.llm.tables import in_small_batches
+
 # How byte-level vocabularies split a text into words before any merge.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Bounds of what a Python worker remembers: about 80 MB of words and 50 MB of arcs.
-_CACHE_WORDS = 400_000
+# Bounds of what a Python worker remembers: about 40 MB of words and 25 MB of arcs.
+_CACHE_WORDS = 200_000
 _CACHE_LENGTH = 64
-_TABLE_ARCS = 400_000
+_TABLE_ARCS = 200_000
 
 
 class MergeAutomaton:
@@ -193,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
         for part in parts:
             yield pd.Series([known.encode(t or "") for t in part], dtype=object)
 
-    return docs.withColumn(ids, encode(F.col(text).cast("string")))
+    return in_small_batches(docs).withColumn(ids, encode(F.col(text).cast("string")))
 
 
 def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -204,4 +206,4 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: s
         for part in parts:
             yield pd.Series([known.decode(np.asarray(x)) if x is not None else "" for x in part], dtype=object)
 
-    return docs.withColumn(text, decode(F.col(ids)))
+    return in_small_batches(docs).withColumn(text, decode(F.col(ids)))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmetrics.llm.tables import in_small_batches
 from roadmetrics.llm.words import ALPHANUMERIC, Lookup, mix, slices, word_hashes
 
 WINDOW = 13
@@ -136,7 +137,7 @@ def _windows(rows: list, window: int) -> _Windows:
 
 def _marked(docs: DataFrame, parts: Iterable[_Windows]) -> DataFrame:
     """Hits of the windows of all parts, merged by word place when there are several."""
-    found = docs.drop("n_words", "n_hit", "hits", "items").withColumn("_found", F.lit(None).cast(_FOUND))
+    found = in_small_batches(docs).drop("n_words", "n_hit", "hits", "items").withColumn("_found", F.lit(None).cast(_FOUND))
     for windows in parts:
         windows.anchor(_frequency(docs, windows))
         found = found.withColumn("_found", _match(docs, windows)(F.col("text").cast("string"), "_found"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.bpe import WORDS, Tokenizer, tokenizer
+from roadmetrics.llm.tables import in_small_batches
 
 LEAF = 32
 """Pre-tokens in a leaf when a tree is built."""
@@ -121,7 +122,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
             trees = [CountTree.build(text or "", known) for text in part]
             yield pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
-    return docs.withColumn("tree", build(F.col("text").cast("string"))).withColumn("n_tokens", F.col("tree.tokens")[1].cast("bigint"))
+    return in_small_batches(docs).withColumn("tree", build(F.col("text").cast("string"))).withColumn("n_tokens", F.col("tree.tokens")[1].cast("bigint"))
 
 
 def recount(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -148,7 +149,7 @@ def recount(docs: DataFrame, vocabulary: str) -> DataFrame:
                 out.append((new if text is not None or new else None, {"chars": tree.chars, "tokens": tree.tokens}, encoded))
             yield pd.DataFrame(out, columns=["text", "tree", "encoded"])
 
-    changed = docs.withColumn("_changed", apply(F.col("text").cast("string"), "tree", "edits"))
+    changed = in_small_batches(docs).withColumn("_changed", apply(F.col("text").cast("string"), "tree", "edits"))
     return changed.withColumns({
         "text": F.col("_changed.text"), "tree": F.col("_changed.tree"), "encoded_chars": F.col("_changed.encoded"),
         "n_tokens": F.col("_changed.tree.tokens")[1].cast("bigint")}).drop("_changed")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.llm.components import components
 from roadmetrics.llm.partenum import signatures
-from roadmetrics.llm.tables import stored
+from roadmetrics.llm.tables import in_small_batches, stored
 from roadmetrics.llm.words import WIDTH, mix, shingle_sets, slices
 
 FAMILY_PERCENT = 50
@@ -56,7 +56,7 @@ def linked_documents(docs: DataFrame, percent: int = 80, width: int = WIDTH) ->
     link with nothing. Rows that share a doc_id count as one document for links.
     A row without a doc_id keeps a null component.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = stored(docs.mapInPandas(_measure(width), "doc_id bigint, n_shingles bigint, h1 bigint, h2 bigint"), "sets")
     known = sets.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "h1", "h2"]

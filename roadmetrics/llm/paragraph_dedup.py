@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.components import components
-from roadmetrics.llm.tables import stored
+from roadmetrics.llm.tables import in_small_batches, stored
 from roadmetrics.llm.words import SPACED, distinct, mix, shingles, slices, utf8, word_hashes
 
 ROWS = 2
@@ -53,7 +53,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     counts. Similar paragraphs meet with a probability of 0.98 or more, equal
     ones always.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     keyed = docs.mapInPandas(_keys(bands(percent)), "key bigint, doc_id bigint, place bigint, content bigint")
     whole = Window.partitionBy("key")
     unit = F.struct("doc_id", "place", "content")

@@ -16,3 +16,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, f"corpus/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(df: DataFrame, rows: int = 1_000) -> DataFrame:
+    """Have the session hand its rows to Python in batches of at most ``rows``.
+
+    Whole texts are large rows: the default batch of 10,000 of them takes
+    hundreds of megabytes in every worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting, "10000")) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+    return df

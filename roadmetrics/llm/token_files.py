@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from roadmetrics.llm.bpe import KnownWords, Tokenizer
 from roadmetrics.llm.range_coder import BLOCK, decode_blocks, encode_blocks
+from roadmetrics.llm.tables import in_small_batches
 
 RUN = 1 << 17
 """Token ids in a run, about; a longer document is a run of its own."""
 
-BATCH = 1 << 22
+BATCH = 1 << 21
 """Token ids that are coded together, about."""
 
 FILES = "part int, run bigint, doc_ids array<bigint>, counts array<bigint>, blocks array<binary>"
@@ -61,7 +62,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end: int | No
             yield _runs(waiting, number)
 
     rows = docs.selectExpr("cast(doc_id as bigint) as doc_id", "cast(text as string) as text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
+    ordered = in_small_batches(rows).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
     ordered.mapInPandas(run, FILES).write.parquet(path)
 
 

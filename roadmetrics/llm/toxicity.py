@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmetrics.llm.tables import in_small_batches
 from roadmetrics.llm.words import ALPHANUMERIC, Lookup, slices, stem_hashes
 
 STEMS = (4, 5, 6, 7)
@@ -124,7 +125,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model:
     the larger label. Terms are chosen on the examples; how common a term is
     counts over all of ``docs``. Without examples, every score is 0.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     sample = docs.join(F.broadcast(chosen), "doc_id").groupBy(F.md5(F.coalesce("text", F.lit(""))).alias("copy")).agg(
@@ -224,5 +225,5 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                     out.append(known[key])
             yield pd.DataFrame(out, columns=["score", "evidence"])
 
-    scored = docs.withColumn("score", score(F.col("text").cast("string")))
+    scored = in_small_batches(docs).withColumn("score", score(F.col("text").cast("string")))
     return scored.withColumn("evidence", F.col("score.evidence")).withColumn("score", F.col("score.score"))

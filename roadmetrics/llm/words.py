@@ -16,7 +16,7 @@ import numpy as np
 WIDTH = 5
 """Words in a shingle."""
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 """Texts are hashed in slices of about this size, or one text if it is longer."""
 
 _BASE = 0x9E3779B97F4A7C15
