@@ -17,6 +17,7 @@ where a path ends. Decoding writes the labels along the path.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -57,18 +58,27 @@ class MergeAutomaton:
             self.barred[u, v] = rank
         # A gadget whose arc from u to v was gone by its turn adds no path, nor does a label that no merge makes.
         self.number = {x: i for i, x in enumerate(labels) if len(x) == 1 or self.rank[i] >= 0 and self._arc(self.left[i], self.right[i], self.rank[i])}
-        self.longest = max(map(len, labels), default=0)
-        self.table: dict[int, bool] = {}
-
-    def arc(self, state: int, token: int) -> bool:
-        """Whether the automaton can read ``token`` after ``state``."""
+        self.sizes = [len(x) for x in labels]
+        # The longest usable label that begins each beginning of a label, and the next shorter one of each label.
+        self.starts: dict[bytes, int] = {}
+        self.shorter = [-1] * len(labels)
+        for label in sorted(self.number, key=len):
+            inner = -1
+            for size in range(1, len(label)):
+                inner = self.starts[label[:size]] = self.number.get(label[:size], inner)
+            self.shorter[self.number[label]] = inner
+            self.starts[label] = self.number[label]
+        self.table: dict[int, int] = {}
+
+    def step(self, state: int, token: int) -> int:
+        """The longest beginning of ``token`` that the automaton can read after ``state``, -1 if none."""
+        if len(self.table) >= _TABLE_ARCS:
+            self.table.clear()
         key = state * len(self.labels) + token
-        known = self.table.get(key)
-        if known is None:
-            if len(self.table) >= _TABLE_ARCS:
-                self.table.clear()
-            known = self.table[key] = self._arc(state, token, len(self.barred))
-        return known
+        while token >= 0 and state >= 0 and not self._arc(state, token, len(self.barred)):
+            token = self.shorter[token]
+        self.table[key] = token
+        return token
 
     def _arc(self, u: int, v: int, before: int) -> bool:
         """Whether v can follow u once the merges of rank below ``before`` have added their gadgets."""
@@ -82,36 +92,40 @@ class MergeAutomaton:
             else:
                 before, v = self.rank[v] + 1, self.left[v]
 
-    def _label(self, word: bytes, start: int, longest: int) -> int | None:
-        """The longest token of up to ``longest`` bytes that the word has at ``start``."""
-        for size in range(min(longest, len(word) - start), 0, -1):
-            token = self.number.get(word[start : start + size])
-            if token is not None:
-                return token
-        return None
-
     def encode(self, word: bytes) -> list[int]:
         """Tokens of one pre-split word."""
         whole = self.number.get(word)
         if whole is not None:
             return [whole]
+        starts, sizes, known, labels = self.starts.get, self.sizes, self.table.get, len(self.labels)
         path: list[int] = []
-        at, most, closed = 0, self.longest, bytearray(len(word) + 1)
-        while at < len(word):
-            token = self._label(word, at, most)
-            if token is None:  # no way on from here
+        closed: set[int] = set()
+        at, state, end, token = 0, -1, len(word), None
+        while at < end:
+            if token is None:  # most places begin a label of three bytes or more
+                token, size = starts(word[at : at + 3]), 4
+                if token is None:
+                    token = starts(word[at : at + 2])
+                    if token is None:
+                        token = starts(word[at : at + 1], -1)
+                else:
+                    while at + size <= end and (longer := starts(word[at : at + size])) is not None:
+                        token, size = longer, size + 1
+            if token >= 0:
+                longest, token = token, known(state * labels + token)
+                if token is None:
+                    token = self.step(state, longest)
+            if token < 0:  # no way on from here
                 if not path:
                     raise ValueError("the vocabulary lacks a byte of the text")
-                closed[at] = 1
-                most = len(self.labels[path[-1]]) - 1
-                at -= len(self.labels[path.pop()])
-                continue
-            size = len(self.labels[token])
-            if closed[at + size] or path and not self.arc(path[-1], token):
-                most = size - 1
-                continue
-            path.append(token)
-            at, most = at + size, self.longest
+                closed.add(at)
+                token = path.pop()
+                at, state, token = at - sizes[token], path[-1] if path else -1, self.shorter[token]
+            elif closed and at + sizes[token] in closed:
+                token = self.shorter[token]
+            else:
+                path.append(token)
+                at, state, token = at + sizes[token], token, None
         return path
 
 
@@ -151,16 +165,24 @@ class Tokenizer:
 
 
 class KnownWords(dict):
-    """Ids of words met before, as bytes of int32; emptied when full, and without very long words."""
+    """Ids of words met before, as bytes of int32, without very long words.
+
+    When half the room is taken, the words become the older half, of which
+    those met again come back and the others go at the next turn.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), np.int32).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("i", self.encode(word)).tobytes()
         if len(word) <= _CACHE_LENGTH:
-            if len(self) >= _CACHE_WORDS:
+            if len(self) >= _CACHE_WORDS // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids

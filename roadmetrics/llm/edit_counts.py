@@ -40,7 +40,10 @@ class CountTree:
     def build(cls, text: str, known: Tokenizer) -> CountTree:
         words = _split(text, known)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        tokens = np.fromiter((_tokens(w, known) for w in words), np.int64, len(words))
+        if any(s in text for s in known.special):
+            tokens = np.fromiter((_tokens(w, known) for w in words), np.int64, len(words))
+        else:
+            tokens = np.fromiter(map(len, map(known.known.__getitem__, words)), np.int64, len(words)) // 4
         starts = np.arange(0, len(words), LEAF)
         tree = cls(*(np.zeros(2 << max(0, len(starts) - 1).bit_length(), np.int64) for _ in range(2)))
         if len(starts):
