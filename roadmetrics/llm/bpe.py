@@ -17,6 +17,7 @@ where a path ends. Decoding writes the labels along the path.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -34,12 +35,20 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+# The same for texts of ASCII characters alone, which the simpler engine splits sooner.
+_ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+
 # Bounds of what a Python worker remembers: about 40 MB of words and 25 MB of arcs.
 _CACHE_WORDS = 200_000
 _CACHE_LENGTH = 64
 _TABLE_ARCS = 200_000
 
 
+def split_words(text: str) -> list[str]:
+    """Words of a text, end to end."""
+    return (_ASCII_WORDS if text.isascii() else WORDS).findall(text)
+
+
 class MergeAutomaton:
     """Automaton over token numbers; ``labels`` are the bytes of each token."""
 
@@ -157,7 +166,7 @@ class Tokenizer:
         return self._encode(text)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.known.__getitem__, WORDS.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, split_words(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""

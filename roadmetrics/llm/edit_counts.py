@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmetrics.llm.bpe import WORDS, Tokenizer, tokenizer
+from roadmetrics.llm.bpe import WORDS, Tokenizer, split_words, tokenizer
 from roadmetrics.llm.tables import in_small_batches
 
 LEAF = 32
@@ -104,8 +104,8 @@ class CountTree:
 def _split(text: str, known: Tokenizer) -> list[str]:
     """Pre-tokens of a text, special strings whole."""
     if not (known.split and any(s in text for s in known.special)):
-        return WORDS.findall(text)
-    return [w for part in known.split.split(text) for w in ([part] if part in known.special else WORDS.findall(part))]
+        return split_words(text)
+    return [w for part in known.split.split(text) for w in ([part] if part in known.special else split_words(part))]
 
 
 def _tokens(word: str, known: Tokenizer) -> int:

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer as Library
 
-from roadmetrics.llm.bpe import MergeAutomaton, decode_ids, encode_texts, tokenizer
+from roadmetrics.llm.bpe import WORDS, MergeAutomaton, decode_ids, encode_texts, split_words, tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,13 @@ def test_ids_equal_the_library_and_decode_back(path):
         assert own.decode(ids) == text
 
 
+def test_ascii_texts_split_alike():
+    rng = random.Random(2)
+    for _ in range(20000):
+        text = "".join(chr(rng.choice([rng.randrange(128), 32, 39, 100, 115, 108])) for _ in range(rng.randrange(12)))
+        assert split_words(text) == WORDS.findall(text)
+
+
 def test_small_automaton_merges_in_rank_order():
     labels = [b"a", b"b", b"c", b"ab", b"bc", b"aa", b"aab"]
     automaton = MergeAutomaton(labels, [(1, 2), (0, 1), (0, 0)])
