@@ -120,8 +120,7 @@ class MeasureInputs:
             )
         return self._get("drivers", build)
 
-    @cached_property
-    def crash_person_cube(self) -> DataFrame:
+    def crash_person_cube(self, parts: Sequence[str] = _CUBE_PARTS) -> DataFrame:
         """Person rows joined to their crash once and aggregated once, as one
         table of tagged parts (``part``), each equal to the aggregate of that
         name:
@@ -135,8 +134,9 @@ class MeasureInputs:
         * 'train_crashes' - crashes with persons, and those with a train
           person, per crash year and parish.
 
-        The join keeps rows whose crash year or person year is in the years
-        and one grouping-sets aggregation computes every part, so the persons
+        Only the ``parts`` asked for are computed. The join keeps rows whose
+        crash year is in the years (with casualties, also those whose person
+        year is) and one grouping-sets aggregation computes every part, so the persons
         are scanned and shuffled to their crash once rather than once per
         part. Persons, vehicles and crashes are grouped by their keys, so a
         vehicle or person seen in two parishes counts once in each and once
@@ -144,13 +144,17 @@ class MeasureInputs:
         their rows in the group says so."""
         def build():
             in_crash_years = self._in_range("crash_year")
+            by_person_year = "casualty_counts" in parts
             j = crash_persons(
                 self.w.person,
                 self.w.crash,
                 ["person_id", "person_year", "vehicle_id", "injury_code", "person_type_code", "body_type_code",
                  "unrestrained"],
                 ["crash_year", "parish_code", "parish_name", "train_involved"],
-            ).filter(in_crash_years | self._in_range("person_year"))
+                crash_filter=None if by_person_year else in_crash_years,
+            )
+            if by_person_year:
+                j = j.filter(in_crash_years | self._in_range("person_year"))
             killed = F.col("injury_code") == X.KILLED
             driver = F.coalesce(F.col("person_type_code") == X.DRIVER, F.lit(False))
             unbelted = driver & F.coalesce(F.col("unrestrained"), F.lit(False))
@@ -162,17 +166,17 @@ class MeasureInputs:
                 F.coalesce(F.col("body_type_code") == X.TRAIN_BODY, F.lit(False)).alias("train_body"),
             )
             sets = {
-                "codes": list(_CODE_KEYS),
-                "casualties": ["person_year", "parish_code", "parish_name", "injury_code"],
-                "killed_parish": ["crash_year", "parish_code", "killed_id"],
-                "killed_state": ["crash_year", "killed_id"],
-                "vehicles_parish": ["crash_year", "parish_code", "vehicle_id"],
-                "vehicles_state": ["crash_year", "vehicle_id"],
-                "crashes": ["crash_year", "parish_code", "parish_name", "crash_id"],
+                "codes": ("person_counts", list(_CODE_KEYS)),
+                "casualties": ("casualty_counts", ["person_year", "parish_code", "parish_name", "injury_code"]),
+                "killed_parish": ("killed", ["crash_year", "parish_code", "killed_id"]),
+                "killed_state": ("killed", ["crash_year", "killed_id"]),
+                "vehicles_parish": ("vehicles", ["crash_year", "parish_code", "vehicle_id"]),
+                "vehicles_state": ("vehicles", ["crash_year", "vehicle_id"]),
+                "crashes": ("train_crashes", ["crash_year", "parish_code", "parish_name", "crash_id"]),
             }
             keys = [*_CODE_KEYS, "person_year", "crash_id", "killed_id", "vehicle_id"]
-            gid = {name: _grouping_id(keys, cols) for name, cols in sets.items()}
-            g = j.groupingSets(list(sets.values()), *keys).agg(
+            gid = {name: _grouping_id(keys, cols) for name, (_, cols) in sets.items()}
+            g = j.groupingSets([cols for part, cols in sets.values() if part in parts], *keys).agg(
                 F.grouping_id().alias("_set"),
                 F.count(F.lit(1)).alias("rows"),
                 F.max("driver").alias("driver"),
@@ -226,7 +230,7 @@ class MeasureInputs:
                 F.when(in_set("crashes"), F.col("train_crashes")).alias("train_crashes"),
                 level.alias("level"),
             )
-        return self._get("crash_person_cube", build)
+        return build()
 
     def _part(self, name: str, cols: Sequence[str], narrow) -> DataFrame:
         """One part of the person-crash cube: read from the cube when it has
@@ -234,7 +238,7 @@ class MeasureInputs:
         single measure pushes its own filters into the scans and skips the
         other parts' grouping sets."""
         if "crash_person_cube" in self._frames:
-            return self._get(name, lambda: self.crash_person_cube.filter(F.col("part") == name).select(*cols))
+            return self._get(name, lambda: self._frames["crash_person_cube"].filter(F.col("part") == name).select(*cols))
         return self._get(name, narrow)
 
     def _crash_persons(self, person_cols: Sequence[str], person_filter=None) -> DataFrame:
@@ -358,11 +362,14 @@ class MeasureInputs:
         wanted = list(names or (
             "crash_cube", "drivers", "person_counts", "casualty_counts", "killed", "vehicles", "train_crashes"
         ))
-        # The person-crash parts are written once, as the cube they come from.
-        tables = [n for n in wanted if n not in _CUBE_PARTS]
-        if any(n in _CUBE_PARTS for n in wanted):
-            tables.append("crash_person_cube")
+        # Several person-crash parts are written once, as the cube they come
+        # from; a part alone has its own plan, whose filters reach the scans.
+        parts = [n for n in wanted if n in _CUBE_PARTS]
+        tables = [n for n in wanted if n not in parts or len(parts) == 1]
         frames = {name: getattr(self, name) for name in tables}
+        if len(parts) > 1:
+            tables.append("crash_person_cube")
+            frames["crash_person_cube"] = self.crash_person_cube(parts)
 
         def write(name: str) -> None:
             frames[name].write.mode("errorifexists").parquet(f"{base}/{name}")

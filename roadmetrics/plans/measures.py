@@ -29,11 +29,16 @@ from roadmetrics.sources.warehouse import Warehouse
 
 PARISH = "parish"
 STATE = "state"
+NAME = "name"
+"""Parish rows added up by exact parish name, whatever code stands beside it.
+Only measures that keep the stored names have this level."""
 
+_AREA_KEYS = {PARISH: ["parish_code", "parish_name"], NAME: ["parish_name"], STATE: []}
 
-def _check_level(level: str) -> None:
-    if level not in (PARISH, STATE):
-        raise ValueError(f"level must be 'parish' or 'state', not {level!r}")
+
+def _check_level(level: str, *more: str) -> None:
+    if level not in (PARISH, STATE, *more):
+        raise ValueError(f"level must be one of {(PARISH, STATE, *more)}, not {level!r}")
 
 
 def _sum_rows(cond: str | None = None) -> Column:
@@ -84,21 +89,18 @@ def crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
     ``crash_count`` is ignored: each row is one crash. The young count is NULL
     when every crash of the group has a NULL young-driver flag. At parish
     level PDO crashes of parish -1 or NULL are dropped; the state keeps them."""
-    _check_level(level)
+    _check_level(level, NAME)
     cube = inputs_for(w, years, inputs).crash_cube.withColumn("crash_type", X.crash_class("severity_code"))
     cube = cube.filter(F.col("crash_type").isNotNull())
-    if level == PARISH:
+    if level != STATE:
         known = F.col("parish_code").isNotNull() & (F.col("parish_code") != -1)
         cube = cube.filter((F.col("crash_type") != "PDO") | known)
-        keys = ["crash_year", "parish_code", "parish_name", "crash_type"]
-    else:
-        keys = ["crash_year", "crash_type"]
+    head = _AREA_KEYS[level]
     young = F.when(F.col("young_driver"), F.col("rows")).when(~F.col("young_driver"), F.lit(0))
-    agg = cube.groupBy(*keys).agg(
+    agg = cube.groupBy("crash_year", *head, "crash_type").agg(
         F.sum("rows").cast("long").alias("crashes"),
         F.sum(young).cast("long").alias("young_crashes"),
     )
-    head = ["parish_code", "parish_name"] if level == PARISH else []
     return agg.select(
         F.col("crash_year").alias("year"), *head, "crash_type", "crashes", "young_crashes",
         X.percent("young_crashes", "crashes").alias("young_pct"),
@@ -126,12 +128,19 @@ def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH,
 def casualty_rates(w: Warehouse, years: Sequence[int], level: str = PARISH,
                    inputs: MeasureInputs | None = None) -> DataFrame:
     """Casualties per 100,000 licensed drivers; NULL without a driver count."""
+    _check_level(level, NAME)
+    names, level = level == NAME, PARISH if level == NAME else level
     mi = inputs_for(w, years, inputs)
     cas = casualties(w, years, level, mi)
     drv = licensed_drivers(w, years, level, mi)
     keys = ["year", "parish_code"] if level == PARISH else ["year"]
     out = cas.join(drv.select(*keys, "drivers"), keys, "left")
-    head = ["year", "parish_code", "parish_name"] if level == PARISH else ["year"]
+    head = ["year", *_AREA_KEYS[level]]
+    if names:
+        head = ["year", *_AREA_KEYS[NAME]]
+        out = out.groupBy(*head, "injury_status").agg(
+            F.sum("persons").cast("long").alias("persons"), F.sum("drivers").cast("long").alias("drivers")
+        )
     return out.select(*head, "injury_status", "persons", "drivers", X.rate("persons", "drivers").alias("per_100k"))
 
 
@@ -245,17 +254,16 @@ def alcohol_shares(w: Warehouse, years: Sequence[int], level: str = PARISH,
 
     Groups with no alcohol crash are dropped. Shares are doubles rounded half
     to even; the young share is NULL when the group has no young crash."""
-    _check_level(level)
+    _check_level(level, NAME)
     cube = inputs_for(w, years, inputs).crash_cube.withColumn("crash_type", X.crash_class("severity_code"))
     cube = cube.filter(F.col("crash_type").isin("Fatal", "Injury"))
-    keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
-    agg = cube.groupBy(*keys, "crash_type").agg(
+    head = _AREA_KEYS[level]
+    agg = cube.groupBy("crash_year", *head, "crash_type").agg(
         _sum_rows().alias("crashes"),
         _sum_rows("`predicted_alcohol`").alias("alcohol_crashes"),
         _sum_rows("`young_driver`").alias("young_crashes"),
         _sum_rows("`predicted_alcohol` AND `young_driver`").alias("young_alcohol_crashes"),
     )
-    head = ["parish_code", "parish_name"] if level == PARISH else []
     return agg.filter(F.col("alcohol_crashes") > 0).select(
         F.col("crash_year").alias("year"), *head, "crash_type", "crashes", "alcohol_crashes", "young_crashes",
         "young_alcohol_crashes",
@@ -323,9 +331,10 @@ def trains(w: Warehouse, years: Sequence[int], level: str = PARISH,
     count is needed, and the state is the sum of its parish groups. The death
     share is 0.00 when no one died; the injury share is NULL when no one was
     injured."""
-    _check_level(level)
+    _check_level(level, NAME)
     mi = inputs_for(w, years, inputs)
-    keys = ["crash_year", "parish_code", "parish_name"] if level == PARISH else ["crash_year"]
+    head = _AREA_KEYS[level]
+    keys = ["crash_year", *head]
     tc = mi.train_crashes.groupBy(*keys).agg(
         F.sum("crashes").cast("long").alias("crashes"), F.sum("train_crashes").cast("long").alias("train_crashes")
     )
@@ -339,7 +348,6 @@ def trains(w: Warehouse, years: Sequence[int], level: str = PARISH,
     out = tc.join(cas, [tc[k].eqNullSafe(cas[k]) for k in keys], "inner").select(
         *[tc[k] for k in keys], "crashes", "train_crashes", "train_deaths", "_deaths", "train_injuries", "_injuries"
     )
-    head = ["parish_code", "parish_name"] if level == PARISH else []
     return out.select(
         F.col("crash_year").alias("year"), *head, "crashes", "train_crashes",
         X.percent("train_crashes", "crashes").alias("train_crash_pct"),
@@ -360,9 +368,9 @@ def cmv_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
     denominator on year, code and class (any name); the state on year and
     class. Without a denominator a Fatal row stays with a NULL share, while
     Injury and PDO rows are dropped."""
-    _check_level(level)
+    _check_level(level, NAME)
     cube = inputs_for(w, years, inputs).crash_cube
-    if level == PARISH:
+    if level != STATE:
         num_keys, den_keys = ["crash_year", "parish_code", "parish_name"], ["crash_year", "parish_code"]
     else:
         num_keys, den_keys = ["crash_year"], ["crash_year"]
@@ -376,8 +384,12 @@ def cmv_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
     ).groupBy(*den_keys, "crash_type").agg(F.sum("rows").cast("long").alias("denominator"))
     out = num.join(den, [*den_keys, "crash_type"], "left")
     out = out.filter((F.col("crash_type") == "Fatal") | F.col("denominator").isNotNull())
+    head = _AREA_KEYS[level]
+    if level == NAME:
+        out = out.groupBy("crash_year", *head, "crash_type").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("weight", "n", "denominator")]
+        )
     number = F.when(F.col("crash_type") == "Fatal", F.col("weight")).otherwise(F.col("n"))
-    head = ["parish_code", "parish_name"] if level == PARISH else []
     return out.select(
         F.col("crash_year").alias("year"), *head, "crash_type", number.cast("long").alias("cmv_crashes"),
         X.percent("weight", "denominator").alias("cmv_pct"),

@@ -137,18 +137,20 @@ def _catalog_entries(metrics: Iterable[Metric]) -> Column:
     return _entries([_catalog_fields(m) for m in metrics], _CATALOG_TYPES)
 
 
-# Measure and category column behind each metric source.
+# Measure and category column behind each metric source, and the level that
+# gives one row per parish name: a name can stand beside several codes on the
+# crashes, so measures that keep the stored names are added up by name.
 _SOURCES = {
-    "drivers": (M.licensed_drivers, None),
-    "crashes": (M.crashes, "crash_type"),
-    "casualties": (M.casualty_rates, "injury_status"),
-    "belt": (M.safety_belt, None),
-    "costs": (M.costs, None),
-    "alcohol": (M.alcohol_shares, "crash_type"),
-    "dwi": (M.dwi_arrests, None),
-    "road_users": (M.road_users, None),
-    "trains": (M.trains, None),
-    "cmv": (M.cmv_crashes, "crash_type"),
+    "drivers": (M.licensed_drivers, None, M.PARISH),
+    "crashes": (M.crashes, "crash_type", M.NAME),
+    "casualties": (M.casualty_rates, "injury_status", M.NAME),
+    "belt": (M.safety_belt, None, M.PARISH),
+    "costs": (M.costs, None, M.PARISH),
+    "alcohol": (M.alcohol_shares, "crash_type", M.NAME),
+    "dwi": (M.dwi_arrests, None, M.PARISH),
+    "road_users": (M.road_users, None, M.PARISH),
+    "trains": (M.trains, None, M.NAME),
+    "cmv": (M.cmv_crashes, "crash_type", M.NAME),
 }
 
 
@@ -157,16 +159,16 @@ def _source_frame(w: Warehouse, years: Sequence[int], source: str, level: str,
     """The measure behind a metric source, with its category column."""
     if source not in _SOURCES:
         raise ValueError(f"unknown metric source {source!r}")
-    measure, category = _SOURCES[source]
-    return measure(w, years, level, inputs), category
+    measure, category, by_name = _SOURCES[source]
+    return measure(w, years, by_name if level == M.PARISH else level, inputs), category
 
 
 def metric_values(w: Warehouse, years: Sequence[int], sources: Iterable[str],
                   inputs: MeasureInputs | None = None) -> DataFrame:
     """Long rows (level, area, year, row_no, value) of every metric of the
     sources, for every area that has a row: parishes by the name the measure
-    carries, the state as 'state'. Values are doubles; a key seen twice (one
-    name under two parish codes) fails the query."""
+    carries, the state as 'state'. Values are doubles; a roster that gives one
+    name to two codes fails the query."""
     sources = list(dict.fromkeys(sources))
     parts = []
     for source in sources:
