@@ -17,6 +17,7 @@ from roadmetrics.plans import measures as M
 from roadmetrics.plans import model as ML
 from roadmetrics.plans import quality as Q
 from roadmetrics.plans import report as R
+from roadmetrics.plans import stored as SQ
 from roadmetrics.session import job_dir, run_dir
 from roadmetrics.sources import loads as L
 from roadmetrics.sources import sinks
@@ -328,6 +329,17 @@ def approx_distinct_vehicles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def report_rates_by_population(spark: SparkSession, source: str) -> DataFrame:
+    """Deaths and injuries per 100,000 residents, state and parishes."""
+    population = read_raw(spark, source, "fact_resident_population")
+    return D.population_rates(load_warehouse(spark, source), population, YEARS)
+
+
+def alcohol_crash_costs(spark: SparkSession, source: str) -> DataFrame:
+    """Cost of alcohol-flagged crashes and their share of all crash costs, state and parishes."""
+    return SQ.alcohol_crash_costs(load_warehouse(spark, source), YEARS)
+
+
 def approx_arrest_age_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate median and 90th-percentile age of DWI arrestees."""
     return Q.approx_arrest_age_quantiles(read_raw(spark, source, "fact_dwi_arrest"), YEARS)
@@ -403,6 +415,23 @@ def crash_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{base}/quarantine").select("crash_pk", "reason")
 
 
+def parish_name_repair(spark: SparkSession, source: str) -> DataFrame:
+    """Writes crashes and arrests with their roster parish, however its name was typed; returns the assignments."""
+    base = run_dir(spark, "parish_name_repair")
+    roster = read_raw(spark, source, "ref_parish")
+    arrests = L.dedupe_by_key(read_raw(spark, source, "fact_dwi_arrest"), "arrest_pk")
+    L.write_table(L.assign_parishes(read_raw(spark, source, "fact_crash"), roster, "parish_code"), f"{base}/crash")
+    L.write_table(L.assign_parishes(arrests, roster), f"{base}/arrest")
+    written = [
+        spark.read.parquet(f"{base}/{name}").selectExpr(
+            f"'{name}' AS source", f"{name}_pk AS record_key", "assigned_code AS parish_code",
+            "assigned_name AS parish_name", "matched_by",
+        )
+        for name in ("crash", "arrest")
+    ]
+    return written[0].unionByName(written[1])
+
+
 def crash_incremental_merge(spark: SparkSession, source: str) -> DataFrame:
     """Upserts crashes month by month of load time into a crash table; returns the table."""
     target = job_dir(spark, "crash_incremental_merge", source)
@@ -437,6 +466,13 @@ def report_write_combined(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sorted_measure_export(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the parish counts by class as one numbered listing; returns what was written."""
+    out = f"{run_dir(spark, 'sorted_measure_export')}/listing"
+    sinks.write_listing(D.parish_listing(load_warehouse(spark, source), YEARS), out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -7,6 +7,7 @@ alcohol flag with test results."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from roadmetrics.functions import expr as X
 from roadmetrics.operators.joins import single_match
 from roadmetrics.plans import measures as M
+from roadmetrics.plans.inputs import MeasureInputs
 from roadmetrics.plans.report import STATE_AREA, area_roster
 from roadmetrics.sources.warehouse import Warehouse
 
@@ -230,3 +232,63 @@ def cmv_severity_disagreement(crash_raw: DataFrame) -> DataFrame:
         .groupBy("crash_year", "severity_class", "cmv_class")
         .agg(F.count(F.lit(1)).alias("crashes"))
     )
+
+
+def parish_listing(w: Warehouse, years: Sequence[int]) -> DataFrame:
+    """Crashes, casualties, alcohol crashes and CMV crashes of every parish by
+    class, as one numbered listing.
+
+    ``position`` counts from 1 by measure, category, parish name (by code points,
+    NULL first), year and code. Rows are numbered within each measure and
+    category, after the rows of the categories before, so no task sees the whole
+    listing."""
+    inputs = MeasureInputs(w, years).materialized(["crash_cube", "casualty_counts"])
+    parts = (
+        ("crashes", M.crashes, "crash_type", "crashes"),
+        ("casualties", M.casualties, "injury_status", "persons"),
+        ("alcohol_crashes", M.alcohol_crashes, "crash_type", "alcohol_crashes"),
+        ("cmv_crashes", M.cmv_crashes, "crash_type", "cmv_crashes"),
+    )
+    rows = reduce(DataFrame.unionByName, [
+        measure(w, years, M.PARISH, inputs).select(
+            F.lit(name).alias("measure"), F.col(category).alias("category"), "parish_name", "year", "parish_code",
+            F.col(count).alias("count"),
+        )
+        for name, measure, category, count in parts
+    ])
+    group = ["measure", "category"]
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select(*group, (F.sum("_size").over(Window.orderBy(*group)) - F.col("_size")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("parish_name", "year", "parish_code"))
+    return rows.withColumn("_place", place).join(before, group).select(
+        (F.col("_before") + F.col("_place")).alias("position"), *group, "parish_name", "year", "parish_code", "count"
+    )
+
+
+def population_rates(w: Warehouse, population: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Deaths and injuries per 100,000 residents for the state and every roster
+    name, in each year, also where there were none.
+
+    ``population`` has residents by year, parish_code and census tract. A parish
+    takes the casualties stored under exactly its name and the residents of its
+    code; the rate is NULL without a positive number of residents."""
+    first, last = _years(years)
+    inputs = MeasureInputs(w, years).materialized(["casualty_counts"])
+    persons = _by_area(w, years, lambda *a: M.casualties(*a, inputs), ["persons"], ["injury_status"])
+    persons = persons.groupBy("level", "area", "year", "injury_status").agg(F.sum("persons").alias("persons"))
+    counted = population.filter(F.col("year").between(first, last)).groupBy("year", "parish_code").agg(
+        F.sum("residents").alias("residents")
+    )
+    state = F.lit(M.STATE).alias("level"), F.lit(STATE_AREA).alias("area")
+    parish = F.lit(M.PARISH).alias("level"), F.col("parish_name").alias("area")
+    residents = counted.select(*state, "year", "residents").unionByName(
+        counted.join(w.parish, "parish_code").select(*parish, "year", "residents")
+    ).groupBy("level", "area", "year").agg(F.sum("residents").cast("long").alias("residents"))
+    areas = w.parish.sparkSession.range(1).select(*state).unionByName(w.parish.select(*parish).distinct())
+    spine = areas.select("*", X.each_year(first, last)).select("*", X.each_of(("Fatalities", "Injuries"), "injury_status"))
+    out = spine.join(persons, ["level", "area", "year", "injury_status"], "left").join(
+        residents, ["level", "area", "year"], "left"
+    ).withColumn("persons", F.coalesce("persons", F.lit(0)).cast("long"))
+    return out.select(
+        "level", "area", "year", "injury_status", "persons", "residents", X.rate("persons", "residents").alias("per_100k")
+    )

@@ -97,6 +97,36 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def assign_parishes(records: DataFrame, parish_raw: DataFrame, code: str | None = None) -> DataFrame:
+    """Adds the roster parish of each record: assigned_code, assigned_name and
+    ``matched_by``.
+
+    A roster code in the column ``code`` decides ('code'); otherwise the typed
+    name in ``parish`` does ('name') if it equals the name of exactly one roster
+    code, ignoring case and white space at both ends. Other records stay, with
+    'none' and no parish."""
+    def plain(name: str):
+        return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
+
+    roster = parish_raw.select(
+        F.col("parish_code").alias("_code"), F.col("parish_description").alias("_name")
+    ).distinct()
+    names = roster.groupBy(plain("_name").alias("_plain")).agg(
+        F.count_distinct("_code").alias("_codes"), F.min("_code").alias("_named_code"), F.min("_name").alias("_named")
+    ).filter(F.col("_codes") == 1)
+    by_code = F.col(code) if code else F.lit(None).cast("int")
+    out = records.withColumns({"_by_code": by_code, "_typed": plain("parish")})
+    out = out.join(roster, F.col("_by_code") == F.col("_code"), "left").join(names, F.col("_typed") == F.col("_plain"), "left")
+    known = F.col("_code").isNotNull()
+    return out.select(
+        *[records[c] for c in records.columns],
+        F.when(known, F.col("_code")).otherwise(F.col("_named_code")).alias("assigned_code"),
+        F.when(known, F.col("_name")).otherwise(F.col("_named")).alias("assigned_name"),
+        F.when(known, F.lit("code")).when(F.col("_named_code").isNotNull(), F.lit("name")).otherwise(F.lit("none"))
+        .alias("matched_by"),
+    )
+
+
 QUARANTINE_RULES = ("severity", "parish", "cmv", "year")
 
 

@@ -1,8 +1,9 @@
-"""Report sinks: one output per area, or one ordered output for all areas.
+"""Report sinks: one output per area, or one ordered output for all areas, and
+a sink for numbered listings.
 
-Both write the 58-row grid produced by ``report_full``; positions are kept as
-columns (``page_no``, ``row_no``) so readers can restore the order whatever
-the file layout.
+The report sinks write the 58-row grid produced by ``report_full``; positions
+are kept as columns (``page_no``, ``row_no``) so readers can restore the order
+whatever the file layout.
 """
 
 from __future__ import annotations
@@ -39,3 +40,8 @@ def write_combined(report: DataFrame, path: str, fmt: str = "parquet") -> None:
         .option("header", "true")
         .save(path)
     )
+
+
+def write_listing(listing: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Writes a listing in the order of its ``position`` column, across part files too."""
+    listing.orderBy("position").write.mode("errorifexists").format(fmt).option("header", "true").save(path)

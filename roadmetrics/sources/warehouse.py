@@ -71,6 +71,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("pdo_cost", T.DecimalType(18, 2)),
         ]
     ),
+    "fact_resident_population": T.StructType(
+        [
+            T.StructField("year", T.IntegerType()),
+            T.StructField("parish_code", T.IntegerType()),
+            T.StructField("tract_id", T.LongType()),
+            T.StructField("residents", T.LongType()),
+        ]
+    ),
     "fact_dwi_arrest": T.StructType(
         [
             T.StructField("arrest_pk", T.LongType()),

@@ -13,7 +13,7 @@ import duckdb
 
 RAW_TABLES = (
     "fact_crash", "fact_person", "fact_parish_normalized_data",
-    "ref_parish", "fact_state_stats", "fact_dwi_arrest",
+    "ref_parish", "fact_state_stats", "fact_dwi_arrest", "fact_resident_population",
 )
 
 
