@@ -1,0 +1,10 @@
+"""Near copies in tables whose doc_id repeats or is null. All texts are made up for the test."""
+
+from corpus_pipeline import drop_near_copies
+
+
+def test_rows_are_dropped_by_text_where_ids_repeat_or_are_null(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(5, one), (5, one), (7, one + " more"), (5, two), (None, two), (None, three), (None, three), (8, ""), (9, "")]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (5, two), (None, three), (8, ""), (9, "")], key=str)
