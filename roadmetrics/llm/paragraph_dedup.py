@@ -6,6 +6,10 @@ another line is cut at the same words there. Paragraphs whose MinHash values
 agree in a band are compared by the exact Jaccard index of their shingles;
 similar ones form components, and all but the first paragraph of a component
 are repeats.
+
+Equal passages are also found wherever lines end: of every ``RUN`` neighbouring
+runs of ``RUN`` words, the one of the smallest hash is a mark, and two copies of
+``2 * RUN - 1`` words or more have a mark in common.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ LONG_LINE = 50
 AROUND = 8
 """Words on either side among which the hash of a cutting word is the smallest."""
 
+RUN = 25
+"""Words of the shortest equal passage that counts, wherever lines end."""
+
+_PLACE = np.uint64((1 << 28) - 1)
 _PLACES = 1 << 24
 _LINES = np.array([b != 10 for b in range(256)])
 
@@ -43,17 +51,28 @@ def bands(percent: int, recall: float = 0.98, rows: int = ROWS) -> int:
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Paragraphs that repeat one of an earlier document or place.
+    """Passages that repeat one of an earlier document or place.
 
     ``docs`` has doc_id (bigint) and text; other columns are ignored. Returns one
     row for each repeat: doc_id, first_word and n_words (its place, in words
-    between white space), kept_doc_id and kept_word (the first paragraph of its
-    component, by doc_id, then place). Null, empty and short texts have none,
-    nor have rows without a doc_id; of rows that share a doc_id and text, one
-    counts. Similar paragraphs meet with a probability of 0.98 or more, equal
-    ones always.
+    between white space), kept_doc_id and kept_word (where the earlier passage
+    starts). No row lies inside another one of its document, but two may overlap.
+
+    Every equal passage of ``2 * RUN - 1`` words or more is found, a shorter one
+    of at least ``RUN`` words if it has a mark. Similar paragraphs meet with a
+    probability of 0.98 or more. Null, empty and short texts
+    have none, nor have rows without a doc_id; of rows that share a doc_id and
+    text, one counts.
     """
     docs = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    found = _equal_runs(docs).unionByName(_similar_paragraphs(docs, percent))
+    before = Window.partitionBy("doc_id").orderBy("first_word", F.desc("n_words"), "kept_doc_id", "kept_word").rowsBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("reached", F.max(F.expr("first_word + n_words")).over(before)).where(
+        "reached is null or first_word + n_words > reached").drop("reached")
+
+
+def _similar_paragraphs(docs: DataFrame, percent: int) -> DataFrame:
+    """All but the first paragraph of each component of similar ones."""
     keyed = docs.mapInPandas(_keys(bands(percent)), "key bigint, doc_id bigint, place bigint, content bigint")
     whole = Window.partitionBy("key")
     unit = F.struct("doc_id", "place", "content")
@@ -85,6 +104,23 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("kept.doc_id").alias("kept_doc_id"), F.expr(f"kept.place div {_PLACES}").alias("kept_word"))
 
 
+def _equal_runs(docs: DataFrame) -> DataFrame:
+    """Runs of words that equal those at the first place of one of their marks."""
+    marks = stored(docs.mapInPandas(_marks, "mark bigint, doc_id bigint, word bigint"), "marks")
+    place = F.struct("doc_id", "word")
+    first = marks.groupBy("mark").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").drop("last")
+    met = marks.join(first, "mark").where(f"doc_id <> kept.doc_id or word >= kept.word + {RUN}").select(
+        "doc_id", "word", F.col("kept.doc_id").alias("kept_doc_id"), (F.col("word") - F.col("kept.word")).alias("shift")).distinct()
+
+    same = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("word")
+    starts = F.coalesce(F.col("word") - F.lag("word").over(same) > RUN, F.lit(True)).cast("int")
+    runs = met.withColumn("starts", starts).withColumn("run", F.sum("starts").over(same)).groupBy("doc_id", "kept_doc_id", "shift", "run").agg(
+        F.min("word").alias("word"), (F.max("word") - F.min("word") + RUN).alias("n"))
+    runs = runs.select("doc_id", "word", "n", "kept_doc_id", (F.col("word") - F.col("shift")).alias("kept_word"))
+
+    return runs.select("doc_id", F.col("word").alias("first_word"), F.col("n").alias("n_words"), "kept_doc_id", "kept_word")
+
+
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Number the nodes in their order, each range of them from a start of its own."""
     return nodes.repartitionByRange("n").sortWithinPartitions("n").select("n", F.monotonically_increasing_id().alias("at"))
@@ -158,3 +194,27 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             place, owner = place[inside], owner[inside]
             values, sizes = _shingle_sets(words, (np.cumsum(counts) - counts)[owner] + place // _PLACES, place % _PLACES)
             yield pd.DataFrame({"doc_id": part.doc_id.to_numpy()[owner], "place": place, "shingles": np.split(values.view(np.int64), np.cumsum(sizes)[:-1])})
+
+
+def _marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of every ``RUN`` neighbouring runs of words, or all if a text has fewer, the one of the smallest hash."""
+    for frame in frames:
+        texts, ids = frame.text.tolist(), frame.doc_id.to_numpy()
+        for i, j in slices(texts):
+            words, counts = word_hashes(texts[i:j], SPACED)
+            long = counts >= RUN
+            if not long.any():
+                continue
+            runs, sizes = shingles(words[np.repeat(long, counts)], counts[long], RUN)
+            begins = np.cumsum(sizes) - sizes
+            least = runs & ~_PLACE | np.arange(len(runs), dtype=np.uint64)
+            whole = np.minimum.reduceat(least, begins)[sizes < RUN]
+            width = 1
+            while width < RUN:
+                step = min(width, RUN - width)
+                least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
+                width += step
+            left = np.repeat(begins + sizes, sizes)[: len(least)] - np.arange(len(least))
+            at = np.unique(np.r_[least[left >= RUN], whole] & _PLACE).astype(np.int64)
+            text = np.searchsorted(begins, at, side="right") - 1
+            yield pd.DataFrame({"mark": runs[at].view(np.int64), "doc_id": ids[i:j][long][text], "word": at - begins[text]})
