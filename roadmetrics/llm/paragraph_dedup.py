@@ -1,15 +1,14 @@
-"""Passages that repeat across documents, by MinHash banding of paragraphs.
-
-A paragraph is a line, or a piece of a long line: long lines are cut at words
-whose hash is the smallest around, so a passage copied into the middle of
-another line is cut at the same words there. Paragraphs whose MinHash values
-agree in a band are compared by the exact Jaccard index of their shingles;
-similar ones form components, and all but the first paragraph of a component
-are repeats.
-
-Equal passages are also found wherever lines end: of every ``RUN`` neighbouring
-runs of ``RUN`` words, the one of the smallest hash is a mark, and two copies of
-``2 * RUN - 1`` words or more have a mark in common.
+"""Passages that repeat across documents: equal runs of words, and similar paragraphs.
+
+Equal runs may start and end anywhere. Of every ``RUN`` neighbouring runs of
+``RUN`` words, the one of the smallest hash is a mark, wherever lines end. Two
+copies of a passage of ``2 * RUN - 1`` words or more have a mark in common.
+
+Paragraphs with small changes need not have a long run in common. They are
+compared as wholes: all distinct ones that share a MinHash band with another go
+through the exact similarity join of documents, which compares every pair that
+can be similar. A paragraph is a long line, or neighbouring short lines up to a
+blank or a long one.
 """
 
 from __future__ import annotations
@@ -21,31 +20,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmetrics.llm.components import components
+from roadmetrics.llm.jaccard_join import linked_documents
 from roadmetrics.llm.tables import in_small_batches, stored
 from roadmetrics.llm.words import SPACED, distinct, mix, shingles, slices, utf8, word_hashes
 
+RUN = 25
+"""Words of the shortest passage or paragraph that counts; shorter ones may repeat."""
+
 ROWS = 2
 """MinHash values in a band."""
 
-LEAST_WORDS = 25
-"""Words from which a line counts as a paragraph; shorter lines may repeat."""
-
-LONG_LINE = 50
-"""Words from which a line is cut into pieces."""
-
-AROUND = 8
-"""Words on either side among which the hash of a cutting word is the smallest."""
-
-RUN = 25
-"""Words of the shortest equal passage that counts, wherever lines end."""
-
 _PLACE = np.uint64((1 << 28) - 1)
-_PLACES = 1 << 24
-_LINES = np.array([b != 10 for b in range(256)])
 
 
-def bands(percent: int, recall: float = 0.98, rows: int = ROWS) -> int:
+def bands(percent: int, recall: float = 0.999, rows: int = ROWS) -> int:
     """Bands that make two paragraphs of this similarity meet with the given probability."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - (percent / 100) ** rows)))
 
@@ -59,8 +47,9 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     starts). No row lies inside another one of its document, but two may overlap.
 
     Every equal passage of ``2 * RUN - 1`` words or more is found, a shorter one
-    of at least ``RUN`` words if it has a mark. Similar paragraphs meet with a
-    probability of 0.98 or more. Null, empty and short texts
+    of at least ``RUN`` words if it has a mark. Equal paragraphs of ``RUN`` words
+    or more are always found, and those linked by similarities of ``percent`` or
+    more with a probability of 0.999 for each link. Null, empty and short texts
     have none, nor have rows without a doc_id; of rows that share a doc_id and
     text, one counts.
     """
@@ -72,36 +61,20 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _similar_paragraphs(docs: DataFrame, percent: int) -> DataFrame:
-    """All but the first paragraph of each component of similar ones."""
-    keyed = docs.mapInPandas(_keys(bands(percent)), "key bigint, doc_id bigint, place bigint, content bigint")
-    whole = Window.partitionBy("key")
-    unit = F.struct("doc_id", "place", "content")
-    met = keyed.withColumn("first", F.min(unit).over(whole)).where(
-        "doc_id <> first.doc_id or place <> first.place").select("doc_id", "place", "content", "first").distinct()
-    met = stored(met.select(
-        F.col("first.doc_id").alias("doc_a"), F.col("first.place").alias("place_a"), F.col("doc_id").alias("doc_b"),
-        F.col("place").alias("place_b"), (F.col("first.content") == F.col("content")).alias("equal")), "met")
-
-    open_ = met.where("not equal")
-    ends = open_.select(F.col("doc_a").alias("doc_id"), F.col("place_a").alias("place")).unionByName(
-        open_.select(F.col("doc_b").alias("doc_id"), F.col("place_b").alias("place"))).distinct()
-    places = ends.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    sets = stored(docs.join(places, "doc_id").mapInPandas(_sets, "doc_id bigint, place bigint, shingles array<bigint>").dropDuplicates(["doc_id", "place"]), "paragraphs")
-    both = open_.join(sets.toDF("doc_a", "place_a", "set_a"), ["doc_a", "place_a"]).join(sets.toDF("doc_b", "place_b", "set_b"), ["doc_b", "place_b"])
-    similar = both.where(f"size(array_intersect(set_a, set_b)) * 100 >= size(array_union(set_a, set_b)) * {percent}")
-    pairs = ["doc_a", "place_a", "doc_b", "place_b"]
-    links = stored(met.where("equal").select(pairs).unionByName(similar.select(pairs)), "similar")
-
-    # A paragraph's number orders as its document and place: components() keeps the smallest.
-    node = lambda side: F.struct(F.col(f"doc_{side}").alias("doc_id"), F.col(f"place_{side}").alias("place"))
-    nodes = links.select(node("a").alias("n")).unionByName(links.select(node("b").alias("n"))).distinct()
-    nodes = stored(_numbered(nodes), "numbers")
-    numbered = links.select(node("a").alias("l"), node("b").alias("r")).join(nodes.toDF("l", "a"), "l").join(nodes.toDF("r", "b"), "r")
-    groups = components(numbered.select("a", "b")).where("node <> component")
-    found = groups.join(nodes.toDF("repeat", "node"), "node").join(nodes.toDF("kept", "component"), "component")
-    return found.select(
-        F.col("repeat.doc_id").alias("doc_id"), F.expr(f"repeat.place div {_PLACES}").alias("first_word"), F.expr(f"repeat.place % {_PLACES}").alias("n_words"),
-        F.col("kept.doc_id").alias("kept_doc_id"), F.expr(f"kept.place div {_PLACES}").alias("kept_word"))
+    """All but the first paragraph of each component of equal or similar ones."""
+    units = stored(docs.mapInPandas(_keys(bands(percent)), "doc_id bigint, first_word bigint, n_words bigint, content bigint, keys array<bigint>"), "paragraphs")
+    once = units.groupBy("content").agg(F.min(F.struct("doc_id", "first_word", "keys")).alias("u"))
+    keyed = stored(once.select("content", "u.doc_id", F.explode("u.keys").alias("key")), "keys")
+    shared = keyed.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("key")
+    listed = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
+    texts = stored(docs.join(listed, "doc_id").mapInPandas(_texts, "doc_id bigint, text string"), "paragraph_texts")
+
+    groups = linked_documents(texts, percent).select(F.col("doc_id").alias("content"), "component_id").distinct()
+    placed = units.drop("keys").join(groups, "content", "left").withColumn("component", F.coalesce("component_id", "content"))
+    placed = stored(placed.select("component", "doc_id", "first_word", "n_words"), "placed")
+    first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    return placed.join(first, "component").where("doc_id <> kept.doc_id or first_word <> kept.first_word").select(
+        "doc_id", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.first_word").alias("kept_word"))
 
 
 def _equal_runs(docs: DataFrame) -> DataFrame:
@@ -121,79 +94,52 @@ def _equal_runs(docs: DataFrame) -> DataFrame:
     return runs.select("doc_id", F.col("word").alias("first_word"), F.col("n").alias("n_words"), "kept_doc_id", "kept_word")
 
 
-def _numbered(nodes: DataFrame) -> DataFrame:
-    """Number the nodes in their order, each range of them from a start of its own."""
-    return nodes.repartitionByRange("n").sortWithinPartitions("n").select("n", F.monotonically_increasing_id().alias("at"))
-
-
-def _paragraphs(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of the texts, and text, first word, place in the text and length of each paragraph."""
-    words, counts = word_hashes(texts, SPACED)
-    lines = [line for text in texts for line in utf8(text).decode("utf-8").split("\n")]
-    per_line = word_hashes(lines, SPACED)[1]
-    ends = np.cumsum(per_line)
-    line = np.repeat(np.arange(len(per_line)), per_line)
-    cut = np.zeros(len(words) + 1, bool)
-    cut[ends] = cut[0] = True
-    ranks = mix(words ^ np.uint64(0x589965CC75374CC3))
-    smallest = (per_line >= LONG_LINE)[line]
-    for step in range(1, AROUND + 1):
-        same = line[step:] == line[:-step]
-        smallest[step:] &= ~same | (ranks[step:] < ranks[:-step])
-        smallest[:-step] &= ~same | (ranks[:-step] < ranks[step:])
-    cut[:-1] |= smallest
-    start = np.flatnonzero(cut[:-1])
-    size = np.diff(np.r_[start, len(words)])
-    long = (per_line >= LONG_LINE)[line[start]] if len(start) else np.empty(0, bool)
-    keep = (size >= LEAST_WORDS) | long & (size > AROUND)
-    start, size = start[keep], size[keep]
-    limits = np.cumsum(counts)
-    text = np.searchsorted(limits, start, side="right")
-    return words, text, start, start - (limits - counts)[text], size
-
-
-def _shingle_sets(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ends = np.cumsum(size)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
-    return distinct(*shingles(words[at], size))
+def _paragraphs(texts: list) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Paragraphs of ``RUN`` words or more, their distinct shingles end to end, and where each one's start."""
+    split = [utf8(text).decode("utf-8").split("\n") for text in texts]
+    lines, owner = [line for part in split for line in part], np.repeat(np.arange(len(split)), [len(part) for part in split])
+    words, counts = word_hashes(lines, SPACED)
+    short = (counts > 0) & (counts < RUN)
+    start = np.flatnonzero(np.r_[True, ~(short[1:] & short[:-1]) | (owner[1:] != owner[:-1])])
+    size, before = np.add.reduceat(counts, start), np.cumsum(counts) - counts
+    place = before[start] - before[np.searchsorted(owner, owner[start])]
+    keep = size >= RUN
+    values, sizes = distinct(*shingles(words[np.repeat(keep, size)], size[keep]))
+    starts = np.cumsum(sizes) - sizes
+    content = mix(np.add.reduceat(mix(values), starts)) if len(starts) else np.empty(0, np.uint64)
+    ends = np.r_[start[1:], len(lines)]
+    return pd.DataFrame({"owner": owner[start[keep]], "first_word": place[keep], "n_words": size[keep], "content": content.view(np.int64),
+                         "text": ["\n".join(lines[a:b]) for a, b in zip(start[keep], ends[keep])]}), values, starts
 
 
 def _keys(count: int):
-    """Band keys of all paragraphs, with a hash of the whole paragraph."""
+    """Places, content hashes and band keys of all paragraphs."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, ids = frame.text.tolist(), frame.doc_id.to_numpy()
             for i, j in slices(texts):
-                words, text, start, place, size = _paragraphs(texts[i:j])
-                values, sizes = _shingle_sets(words, start, size)
-                if not len(sizes):
+                found, values, starts = _paragraphs(texts[i:j])
+                if found.empty:
                     continue
-                starts = np.cumsum(sizes) - sizes
-                content = mix(np.add.reduceat(mix(values), starts))
-                keys = []
+                keys = np.empty((len(found), count), np.uint64)
                 for band in range(count):
-                    key = np.full(len(sizes), np.uint64(band + 1))
+                    keys[:, band] = band + 1
                     for row in range(ROWS):
                         seed = mix(np.array([band * ROWS + row + 1], np.uint64))
-                        key = mix(key + np.minimum.reduceat((values ^ seed) * np.uint64(0x9E3779B97F4A7C15), starts))
-                    keys.append(key)
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "doc_id": np.tile(ids[i:j][text], count),
-                                    "place": np.tile(place * _PLACES + size, count), "content": np.tile(content.view(np.int64), count)})
+                        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat((values ^ seed) * np.uint64(0x9E3779B97F4A7C15), starts))
+                yield found.drop(columns=["owner", "text"]).assign(doc_id=ids[i:j][found.owner], keys=list(keys.view(np.int64)))
     return run
 
 
-def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shingles of the paragraphs listed in ``places``."""
+def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The paragraphs listed in ``contents``, under their content hashes."""
     for frame in frames:
         for i, j in slices(frame.text.tolist()):
             part = frame.iloc[i:j]
-            words, counts = word_hashes(part.text.tolist(), SPACED)
-            listed = [np.asarray(p, np.int64) for p in part.places]
-            place, owner = np.concatenate(listed), np.repeat(np.arange(len(part)), [len(p) for p in listed])
-            inside = place // _PLACES + place % _PLACES <= counts[owner]
-            place, owner = place[inside], owner[inside]
-            values, sizes = _shingle_sets(words, (np.cumsum(counts) - counts)[owner] + place // _PLACES, place % _PLACES)
-            yield pd.DataFrame({"doc_id": part.doc_id.to_numpy()[owner], "place": place, "shingles": np.split(values.view(np.int64), np.cumsum(sizes)[:-1])})
+            found = _paragraphs(part.text.tolist())[0]
+            wanted = np.unique(np.concatenate([np.asarray(x, np.int64) for x in part.contents]))
+            found = found[found.content.isin(wanted)].drop_duplicates("content")
+            yield pd.DataFrame({"doc_id": found.content, "text": found.text})
 
 
 def _marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -49,3 +49,13 @@ def test_passages_of_short_lines_are_found(spark):
         expected.add((2 * p + 1, 2 * p))
     found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
     assert {(r.doc_id, r.kept_doc_id) for r in found} == expected
+
+
+def test_copies_are_found_among_lines_of_common_boilerplate(spark):
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(33)]
+    lines = [" ".join(common + [f"u{rng.randrange(10**6)}" for _ in range(7)]) for _ in range(150)]
+    edited = [line.rsplit(" ", 1)[0] + " changed" for line in lines]
+    df = spark.createDataFrame(list(enumerate(lines + lines + edited)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept_doc_id for r in repeated_passages(df).collect() if r.n_words == 40}
+    assert kept == {i + n: i for i in range(150) for n in (150, 300)}
