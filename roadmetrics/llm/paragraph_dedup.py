@@ -2,7 +2,8 @@
 
 Equal runs may start and end anywhere. Of every ``RUN`` neighbouring runs of
 ``RUN`` words, the one of the smallest hash is a mark, wherever lines end. Two
-copies of a passage of ``2 * RUN - 1`` words or more have a mark in common.
+copies of a passage of ``2 * RUN - 1`` words or more have a mark in common; from
+there the passage is followed word by word to both sides.
 
 Paragraphs with small changes need not have a long run in common. They are
 compared as wholes: all distinct ones that share a MinHash band with another go
@@ -78,7 +79,7 @@ def _similar_paragraphs(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _equal_runs(docs: DataFrame) -> DataFrame:
-    """Runs of words that equal those at the first place of one of their marks."""
+    """Runs of words that equal those at the first place of one of their marks, as long as they go on."""
     marks = stored(docs.mapInPandas(_marks, "mark bigint, doc_id bigint, word bigint"), "marks")
     place = F.struct("doc_id", "word")
     first = marks.groupBy("mark").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").drop("last")
@@ -89,9 +90,17 @@ def _equal_runs(docs: DataFrame) -> DataFrame:
     starts = F.coalesce(F.col("word") - F.lag("word").over(same) > RUN, F.lit(True)).cast("int")
     runs = met.withColumn("starts", starts).withColumn("run", F.sum("starts").over(same)).groupBy("doc_id", "kept_doc_id", "shift", "run").agg(
         F.min("word").alias("word"), (F.max("word") - F.min("word") + RUN).alias("n"))
-    runs = runs.select("doc_id", "word", "n", "kept_doc_id", (F.col("word") - F.col("shift")).alias("kept_word"))
+    runs = stored(runs.select("doc_id", "word", "n", "kept_doc_id", (F.col("word") - F.col("shift")).alias("kept_word")), "runs")
 
-    return runs.select("doc_id", F.col("word").alias("first_word"), F.col("n").alias("n_words"), "kept_doc_id", "kept_word")
+    ends = runs.select("doc_id", "word", "n").unionByName(runs.select(F.col("kept_doc_id").alias("doc_id"), F.col("kept_word").alias("word"), "n")).distinct()
+    listed = ends.groupBy("doc_id").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("ns"))
+    around = stored(docs.join(listed, "doc_id").mapInPandas(
+        _around, "doc_id bigint, word bigint, n bigint, left array<bigint>, right array<bigint>").dropDuplicates(["doc_id", "word", "n"]), "around")
+    both = runs.join(around, ["doc_id", "word", "n"]).join(around.toDF("kept_doc_id", "kept_word", "n", "kept_left", "kept_right"), ["kept_doc_id", "kept_word", "n"])
+    more = lambda side: F.expr(f"array_position(concat(zip_with({side}, kept_{side}, (x, y) -> coalesce(x = y, false)), array(false)), false) - 1")
+    both = both.withColumn("earlier", more("left")).withColumn("later", more("right"))
+    return both.select("doc_id", F.expr("word - earlier").alias("first_word"), F.expr("n + earlier + later").alias("n_words"),
+                       "kept_doc_id", F.expr("kept_word - earlier").alias("kept_word"))
 
 
 def _paragraphs(texts: list) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -164,3 +173,16 @@ def _marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = np.unique(np.r_[least[left >= RUN], whole] & _PLACE).astype(np.int64)
             text = np.searchsorted(begins, at, side="right") - 1
             yield pd.DataFrame({"mark": runs[at].view(np.int64), "doc_id": ids[i:j][long][text], "word": at - begins[text]})
+
+
+def _around(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Up to ``RUN`` words on either side of the listed runs, the nearest first."""
+    for frame in frames:
+        for i, j in slices(frame.text.tolist()):
+            part = frame.iloc[i:j]
+            words, counts = word_hashes(part.text.tolist(), SPACED)
+            words, rows = words.view(np.int64), []
+            for doc_id, begin, count, places, sizes in zip(part.doc_id, np.cumsum(counts) - counts, counts, part.words, part.ns):
+                own = words[begin : begin + count]
+                rows += [(doc_id, a, n, own[max(0, a - RUN) : a][::-1], own[a + n : a + n + RUN]) for a, n in zip(places, sizes) if a + n <= count]
+            yield pd.DataFrame(rows, columns=["doc_id", "word", "n", "left", "right"])

@@ -38,7 +38,7 @@ def test_edited_paragraphs_and_empty_tables(spark):
     assert repeated_passages(df.limit(0)).collect() == []
 
 
-def test_passages_of_short_lines_are_found(spark):
+def test_passages_of_short_lines_are_found_whole(spark):
     rng = random.Random(3)
     own = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
     wrapped = lambda words, n: "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))
@@ -46,9 +46,9 @@ def test_passages_of_short_lines_are_found(spark):
     for p in range(60):
         passage, before, after = own(50 + p % 10), own(40 + p), own(30)
         docs += [(2 * p, wrapped(own(35) + passage + own(45), 12)), (2 * p + 1, wrapped(before + passage + after, 7 + p % 9))]
-        expected.add((2 * p + 1, 2 * p))
+        expected.add((2 * p + 1, len(before), len(passage), 2 * p, 35))
     found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
-    assert {(r.doc_id, r.kept_doc_id) for r in found} == expected
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
 def test_copies_are_found_among_lines_of_common_boilerplate(spark):
