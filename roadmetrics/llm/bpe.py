@@ -147,7 +147,7 @@ class Tokenizer:
         kind = spec.get("pre_tokenizer") or {}
         if spec["model"]["type"] != "BPE" or kind.get("type") != "ByteLevel" or kind.get("add_prefix_space") or spec.get("normalizer"):
             raise ValueError("only byte-level BPE files without a normalizer or prefix space are read")
-        chars = _byte_characters()
+        chars = byte_characters()
         vocabulary = {bytes(chars[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
         labels, self.ids = list(vocabulary), list(vocabulary.values())
         number = {label: i for i, label in enumerate(labels)}
@@ -197,7 +197,7 @@ class KnownWords(dict):
         return ids
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files.
 
     Printable Latin-1 bytes stand for themselves; the others, in order, take

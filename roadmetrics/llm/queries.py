@@ -15,11 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadmetrics.llm.alignment import align_tokens
 from roadmetrics.llm.bpe import decode_ids, encode_texts
 from roadmetrics.llm.decontaminate import contamination
+from roadmetrics.llm.filter_audit import audit_orders, failures
 from roadmetrics.llm.jaccard_join import linked_documents
 from roadmetrics.llm.paragraph_dedup import repeated_passages
 from roadmetrics.llm.pii import find_spans
+from roadmetrics.llm.secrets import find_secrets
 from roadmetrics.llm.token_files import read_token_files, write_token_files
 from roadmetrics.llm.topk import top_k
 from roadmetrics.llm.toxicity import fit, score_toxicity
@@ -33,9 +36,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_file(folder: str | None = None) -> str:
-    """The byte-level BPE file in a folder of tokenizers, by default TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A file in a folder of tokenizers: by default the byte-level BPE file in TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +106,24 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
         return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
 
     return read_token_files(spark, path).select("doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), checksum("token_ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokens(table(spark, folder, "documents"), vocabulary_file(), vocabulary_file(name="piece_bpe_32k.model")).drop("groups")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_orders(failures(table(spark, folder, "documents"), table(spark, folder, "labels"), "source"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of credentials in every document. A document stands for a repository, its source for the owner."""
+    found = find_secrets(table(spark, folder, "documents"), "doc_id", "source")
+    places = lambda spans: f"array_join(transform({spans}, x -> concat(x.kind, ':', x.start, ':', x.end)), ',')"
+    base = ("assign", "access", "hex")
+    counts = [F.expr(f"cast(size(filter(spans, x -> x.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id", *counts, F.expr(f"sha2({places(f'filter(spans, x -> x.kind in {base})')}, 256)").alias("base_sha256"),
+        F.expr(places("spans")).alias("spans"), F.expr("cast(size(filter(spans, x -> x.live)) as bigint)").alias("n_live"))
