@@ -11,15 +11,20 @@ threshold or more:
    Documents half alike form a family, which has its smallest member as root.
 4. Pairs of different families that share a signature are compared directly:
    few, as these documents differ much.
-5. Inside a family, documents are compared through their differences to the
-   root. Two documents are similar if they share most of their differences, so
-   a join on the rarest of these finds them, where a join on content would
-   pair all members. Two documents without enough differences to need a shared
-   one are both linked with the root itself.
-6. Verified links make the components.
-
-No step lists the pairs of a group of copies or near copies, and no candidate
-is dropped.
+5. Inside a family, documents meet through their differences to the root. Two
+   documents are similar if they share most of their differences, so a join on
+   the rarest of these finds them, where a join on content would pair all
+   members. Two documents without enough differences to need a shared one are
+   both linked with the root itself.
+6. Documents that links join already need no comparison. So those that share a
+   difference are first compared with a few of the largest component among them,
+   again and again while that joins most of the others, and only what is left
+   then is compared pair by pair.
+7. Verified links make the components.
+
+Wherever documents meet by a shared key, those of the key's largest family or
+component don't meet each other. So no step lists the pairs of a group of copies
+or near copies, and no candidate is dropped.
 """
 
 from __future__ import annotations
@@ -42,6 +47,9 @@ FAMILY_PERCENT = 50
 _STEP = 1.2
 """Ratio of the bounds of a band of difference counts."""
 
+_STARS = 8
+"""Documents of a component with which others are compared before all pairs are listed."""
+
 
 def linked_documents(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> DataFrame:
     """Shingle count and link component of every document.
@@ -83,15 +91,13 @@ def linked_documents(docs: DataFrame, percent: int = 80, width: int = WIDTH) ->
     similar = F.expr(f"common * 100 >= (size_a + size_b - common) * {percent}")
     family = stored(components(near.select("a", "b")), "families")
     grouped = groups.join(family, F.col("doc_id") == F.col("node"), "left").select(
-        "signature", "doc_id", F.coalesce("component", "doc_id").alias("family"))
-    mixed = grouped.groupBy("signature").agg(F.min("family").alias("f"), F.max("family").alias("l")).where("f < l")
-    grouped = grouped.join(mixed.select("signature"), "signature", "left_semi")
-    left, right = (grouped.toDF("signature", side, f"family_{side}") for side in "ab")
-    across = left.join(right, "signature").where("a < b and family_a <> family_b").select("a", "b").distinct()
-
-    inside, rooted = _family_pairs(family, texts, percent, width)
-    found = _compare(across.unionByName(inside).distinct(), texts, percent, width)
-    links = near.where(similar).select("a", "b").unionByName(rooted).unionByName(found.select("a", "b"))
+        "signature", "doc_id", F.coalesce("component", "doc_id").alias("side"))
+    found = _compare(_pairs_apart(_mixed(grouped, ["signature"]), ["signature"]), texts, percent, width)
+
+    apart = stored(_differences(family, texts, percent, width), "differences")
+    links = near.where(similar).select("a", "b").unionByName(apart.where("linked").select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
+    linked = stored(components(links.unionByName(found.select("a", "b"))), "linked")
+    links = _family_links(apart, linked, texts, percent, width)
     joined = components(links.unionByName(copies.toDF("a", "b")))
     return sets.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -150,45 +156,86 @@ def _compare(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Da
     return rows.select("a", "b", "text_a", "text_b").mapInPandas(run, "a bigint, b bigint, size_a bigint, size_b bigint, common bigint")
 
 
-def _family_pairs(family: DataFrame, texts: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs inside families that may be similar, and links with the families' roots."""
+def _mixed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose group by the keys has several sides, with its largest side as ``main``."""
+    sides = rows.groupBy(*keys, "side").count()
+    largest = sides.groupBy(*keys).agg(F.max(F.struct("count", "side")).alias("largest"), F.count("*").alias("sides")).where("sides > 1")
+    return rows.join(largest.select(*keys, F.col("largest.side").alias("main")), keys)
+
+
+def _pairs_apart(mixed: DataFrame, keys: list[str], possible: str = "true") -> DataFrame:
+    """Pairs (a, b) of documents that share the keys but not their side, where ``possible`` holds for rows a and b.
+
+    In each group, the rows of the main side meet all others but not each other,
+    so a group costs its size times the number of rows beside its main side.
+    """
+    a, b = mixed.alias("a"), mixed.where("side <> main").alias("b")
+    shared = " and ".join(f"a.`{key}` = b.`{key}`" for key in keys)
+    once = "a.side <> b.side and (a.side = a.main or a.doc_id < b.doc_id)"
+    return _ordered(a.join(b, F.expr(f"{shared} and {once} and {possible}")), "a.doc_id", "b.doc_id")
+
+
+def _ordered(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _differences(family: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Shingles that lie in only one of a document and its family's root, and whether the two are linked."""
     def differ(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for i, j in slices((frame.text_a + frame.text_b).tolist()):
                 part = frame.iloc[i:j]
                 n = len(part)
                 values, sizes = shingle_sets([*part.text_a, *part.text_b], width)
-                ends = np.cumsum(sizes)
-                sets = np.split(values, ends[:-1])
+                sets = np.split(values, np.cumsum(sizes)[:-1])
                 apart = [np.setxor1d(sets[k], sets[n + k], assume_unique=True) for k in range(n)]
                 count = np.array([len(x) for x in apart])
                 yield pd.DataFrame({"root": part.a, "doc_id": part.b, "size": sizes[n:], "linked": count * (100 + percent) <= (sizes[:n] + sizes[n:]) * (100 - percent), "apart": [x.view(np.int64) for x in apart]})
 
     members = family.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
     rows = members.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    apart = stored(rows.select("a", "b", "text_a", "text_b").mapInPandas(
-        differ, "root bigint, doc_id bigint, size bigint, linked boolean, apart array<bigint>"), "differences")
-    open_ = apart.groupBy("root").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 and not all")
-    each = apart.join(open_.select("root"), "root", "left_semi").select("root", "doc_id", "size", "linked", F.explode("apart").alias("shingle"))
+    return rows.select("a", "b", "text_a", "text_b").mapInPandas(differ, "root bigint, doc_id bigint, size bigint, linked boolean, apart array<bigint>")
+
+
+def _family_links(apart: DataFrame, linked: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """The links that ``linked`` holds as (node, component), and all others that join members of one family."""
+    def sided(rows: DataFrame) -> DataFrame:
+        return rows.join(linked, F.col("doc_id") == F.col("node"), "left").withColumn("side", F.coalesce("component", "doc_id")).drop("node", "component")
+
+    # Two documents can be similar if what follows a shared difference is enough for the rest.
+    possible = f"""2 * (1 + least(a.after, b.after)) >= a.differences + b.differences
+        - (a.size + b.size) * {100 - percent} div {100 + percent}"""
+    keys = ["key", "root"]
+    mixed = stored(_mixed(_difference_keys(sided(apart), percent), keys), "mixed")
+    others, before = mixed.where("side <> main").count(), None
+    while others and (before is None or others * 2 < before):
+        some = [F.max(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id", "size", "differences", "after")) for i in range(_STARS)]
+        some = mixed.where("side = main").groupBy(*keys).agg(F.array_distinct(F.array(*some)).alias("some"))
+        stars = mixed.where("side <> main").alias("a").join(some, keys).select("a.doc_id", F.explode(F.expr(f"filter(some, b -> {possible})")).alias("b"))
+        found = _compare(_ordered(stars, "doc_id", "b.doc_id"), texts, percent, width).select("a", "b")
+        linked = stored(components(linked.toDF("a", "b").unionByName(found)), "linked")
+        mixed = stored(_mixed(sided(mixed.drop("side", "main")), keys), "mixed")
+        others, before = mixed.where("side <> main").count(), others
+    return linked.toDF("a", "b").unionByName(_compare(_pairs_apart(mixed, keys, possible), texts, percent, width).select("a", "b"))
+
+
+def _difference_keys(sided: DataFrame, percent: int) -> DataFrame:
+    """Join keys of all members of families that have several sides, from their rarest differences to the root."""
+    mixed = sided.groupBy("root").agg(F.min("side").alias("least"), F.max("side").alias("most")).where("least < most").select("root")
+    each = sided.join(mixed, "root", "left_semi").select("root", "doc_id", "size", "side", F.explode("apart").alias("shingle"))
     common = each.groupBy("root", "shingle").count()
-    ranked = each.join(common, ["root", "shingle"]).groupBy("root", "doc_id", "size", "linked").agg(
+    ranked = each.join(common, ["root", "shingle"]).groupBy("root", "doc_id", "size", "side").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("count", "shingle"))), lambda x: x["shingle"]).alias("apart"))
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = [_prefix_keys(size, apart, percent) for size, apart in zip(frame["size"], frame.apart)]
             n = [len(x) for x, _ in out]
+            rows = frame[["root", "doc_id", "size", "side"]].assign(differences=[len(x) for x in frame.apart])
             flat = lambda i: np.concatenate([np.empty(0, np.int64), *(x[i].view(np.int64) for x in out)])
-            yield pd.DataFrame({"key": flat(0), "root": frame.root.repeat(n), "doc": pd.Series([
-                {"doc_id": d, "size": s, "linked": l, "apart": len(a)} for d, s, l, a in zip(frame.doc_id, frame["size"], frame.linked, frame.apart)], dtype=object).repeat(n).to_numpy(), "after": flat(1)})
+            yield rows.loc[rows.index.repeat(n)].assign(key=flat(0), after=flat(1))
 
-    keyed = ranked.mapInPandas(keys, "key bigint, root bigint, doc struct<doc_id: bigint, size: bigint, linked: boolean, apart: bigint>, after bigint")
-    # Both linked with the root: nothing to find. Else what follows the shared difference must be enough for the rest.
-    enough = f"""not (a.linked and b.linked) and 2 * (1 + least(after_a, after_b)) >= a.apart + b.apart
-        - (a.size + b.size) * {100 - percent} div {100 + percent}"""
-    pairs = keyed.toDF("key", "root", "a", "after_a").join(keyed.toDF("key", "root", "b", "after_b"), ["key", "root"]).where(
-        f"a.doc_id < b.doc_id and {enough}").select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    return pairs, apart.where("linked").select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
+    return ranked.mapInPandas(keys, "root bigint, doc_id bigint, size bigint, side bigint, differences bigint, key bigint, after bigint")
 
 
 def _prefix_keys(size: int, apart: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:

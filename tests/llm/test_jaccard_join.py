@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from roadmetrics.llm import jaccard_join
 from roadmetrics.llm.jaccard_join import linked_documents
 
 
@@ -64,3 +65,17 @@ def test_no_rows_repeated_ids_and_null_ids(spark):
     rows = [(2, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (5, "a b c d e f")]
     got = linked_documents(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (2, 2), (2, 2), (5, 2)]
+
+
+@pytest.mark.parametrize("odd", [-1, 1000])
+def test_near_copies_of_another_text_than_their_root_list_few_pairs(spark, monkeypatch, odd):
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(4000)]
+    base = rng.choices(vocabulary, k=200)
+    rows = [(i, " ".join(edited(base, rng.choice([0, 1, 2, 3, 4]), rng, vocabulary))) for i in range(300)]
+    rows.append((odd, " ".join(base[:130] + rng.choices(vocabulary, k=70))))  # about half like all others
+    listed, compare = [], jaccard_join._compare
+    monkeypatch.setattr(jaccard_join, "_compare", lambda pairs, *rest: listed.append(pairs.count()) or compare(pairs, *rest))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in linked_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
+    assert sum(listed) < 12 * len(rows)
