@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.bpe import encode_texts
@@ -21,10 +21,18 @@ from roadmetrics.llm.tables import stored
 from roadmetrics.llm.toxicity import fit, score_toxicity
 
 
+def _carried(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id and text for an operator, with the whole row as ``document``, which no added column can change."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"), *more)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are less likely toxic than not."""
+    """Keep documents that are less likely toxic than not.
+
+    Null and empty texts score as examples without telling words do. Without labels, all stay.
+    """
     model = fit(docs, table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return score_toxicity(_carried(docs), model).where("score < 0.5").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,30 +40,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Every row counts by itself, as doc_id may repeat or be null; rows without one come last.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    linked = linked_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    placed = rows.select("_row", "doc_id").join(linked, "_row")
-    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
-    copies = placed.join(first, "component_id").where("_row <> first._row").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    linked = linked_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    placed = rows.select("row", "document.doc_id").join(linked, "row")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents of which benchmark passages are less than a twentieth."""
-    found = contamination(docs, table(spark, folder, "benchmark"))
-    return found.where("n_hit = 0 or 20 * n_hit < n_words").select(docs.columns)
+    """Keep documents of which benchmark passages are less than a twentieth; null and empty texts stay."""
+    found = contamination(_carried(docs), table(spark, folder, "benchmark"))
+    return found.where("n_hit = 0 or 20 * n_hit < n_words").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the kind of personal data in its place; n_chars follows the new text."""
-    masked = mask_spans(find_spans(docs))
+    """Put the kind of personal data in its place; n_chars follows the new text. Null texts stay null."""
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return masked.select(docs.columns)
+        new["n_chars"] = F.when(F.size("spans") > 0, F.length("text").cast("bigint")).otherwise(F.col("document.n_chars"))
+    return mask_spans(find_spans(_carried(docs))).select(*(new.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every text, in its place."""
+    """Token ids of every text, in its place, and their number. These names replace earlier columns; null texts have no ids."""
     return encode_texts(docs, vocabulary_file()).drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
