@@ -8,18 +8,23 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame, SparkSession
 
 from roadmetrics import DEFAULT_YEARS
+from roadmetrics.plans import cube as C
 from roadmetrics.plans import derived as D
+from roadmetrics.plans import forecast as FC
 from roadmetrics.plans import measures as M
 from roadmetrics.plans import model as ML
 from roadmetrics.plans import quality as Q
 from roadmetrics.plans import report as R
+from roadmetrics.plans import revisions as RV
 from roadmetrics.plans import stored as SQ
 from roadmetrics.session import job_dir, run_dir
 from roadmetrics.sources import loads as L
+from roadmetrics.sources import release as RL
 from roadmetrics.sources import sinks
 from roadmetrics.sources.warehouse import RAW_SCHEMAS, load_warehouse, read_raw
 from roadmetrics.streaming import streams as S
@@ -449,6 +454,44 @@ def alcohol_involvement_model(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{base}/scores").select("crash_pk", "score")
 
 
+def warehouse_release(spark: SparkSession, source: str) -> DataFrame:
+    """Publishes crashes, persons and arrests as one release; returns its rows by table and reason."""
+    raw = [read_raw(spark, source, name) for name in ("fact_crash", "fact_person", "fact_dwi_arrest", "ref_parish")]
+    target = job_dir(spark, "warehouse_release", source)
+    RL.publish_release(spark, *raw, target)
+    return RL.release_counts(spark, RL.current_release(spark, target))
+
+
+# ---------------------------------------------------------------- counts over load time
+
+AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
+"""The past time with which today's counts are compared."""
+
+
+def report_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """The report's counts as of a past time beside today's."""
+    raw = [read_raw(spark, source, name) for name in ("fact_crash", "fact_person", "fact_dwi_arrest", "ref_parish")]
+    return RV.revisions(*raw, YEARS, AS_OF)
+
+
+def report_fault_effects(spark: SparkSession, source: str) -> DataFrame:
+    """The report's counts beside those without repeated records and mistyped parishes."""
+    raw = [read_raw(spark, source, name) for name in ("fact_crash", "fact_person", "fact_dwi_arrest", "ref_parish")]
+    return RV.fault_effects(*raw, YEARS)
+
+
+def late_crash_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Crashes per month as loaded by a past time and as expected once all have arrived."""
+    return FC.expected_crashes(read_raw(spark, source, "fact_crash"), AS_OF)
+
+
+def casualty_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Writes crashes, casualties and vehicles of every period, area and class; returns what was written."""
+    out = f"{run_dir(spark, 'casualty_cube')}/cube"
+    L.write_table(C.casualty_cube(*(read_raw(spark, source, name) for name in ("fact_crash", "fact_person", "ref_parish"))), out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- report outputs
 
 

@@ -28,10 +28,10 @@ def _years(years: Sequence[int]) -> tuple[int, int]:
 
 
 def _by_area(w: Warehouse, years: Sequence[int], measure, value_cols: Sequence[str],
-             extra_keys: Sequence[str] = ()) -> DataFrame:
+             extra_keys: Sequence[str] = (), parishes: str = M.PARISH) -> DataFrame:
     """A measure at both levels keyed by (level, area, year, extra keys):
     parishes by the name the measure carries, the state as 'state'."""
-    parish = measure(w, years, M.PARISH).select(
+    parish = measure(w, years, parishes).select(
         F.lit(M.PARISH).alias("level"), F.col("parish_name").alias("area"), "year", *extra_keys, *value_cols
     )
     state = measure(w, years, M.STATE).select(
@@ -45,12 +45,10 @@ def crash_counts_gap_filled(w: Warehouse, years: Sequence[int]) -> DataFrame:
 
     Counts of a year without a row are 0 (a NULL young count in an existing
     row stays NULL); the share stays as given, NULL without a row. Parish
-    rows attach by exact name; two rows for one name, year and class fail."""
+    rows attach by exact name, added up over the codes beside it."""
     first, last = _years(years)
-    values = _by_area(w, years, M.crashes, ["crashes", "young_crashes", "young_pct"], ["crash_type"])
-    values = single_match(values, ["level", "area", "year", "crash_type"], "crash counts").withColumn(
-        "_present", F.lit(True)
-    )
+    values = _by_area(w, years, M.crashes, ["crashes", "young_crashes", "young_pct"], ["crash_type"], M.NAME)
+    values = values.withColumn("_present", F.lit(True))
     spine = area_roster(w, years).select("*", X.each_year(first, last)).select(
         "*", X.each_of(X.CRASH_CLASSES, "crash_type")
     )

@@ -114,11 +114,11 @@ def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH,
     Persons are matched to their crash (orphans drop out), but the person's
     own year selects and groups. Every non-fatal row opens an 'Injuries'
     group, so that group can count 0."""
-    _check_level(level)
+    _check_level(level, NAME)
     mi = inputs_for(w, years, inputs)
     pc = mi.casualty_counts
     status = F.when(F.col("injury_code") == X.KILLED, F.lit("Fatalities")).otherwise(F.lit("Injuries"))
-    head = ["parish_code", "parish_name"] if level == PARISH else []
+    head = _AREA_KEYS[level]
     agg = pc.withColumn("injury_status", status).groupBy("person_year", *head, "injury_status").agg(
         _sum_rows(_in("injury_code", (X.KILLED, *X.INJURED))).alias("persons")
     )
@@ -127,20 +127,17 @@ def casualties(w: Warehouse, years: Sequence[int], level: str = PARISH,
 
 def casualty_rates(w: Warehouse, years: Sequence[int], level: str = PARISH,
                    inputs: MeasureInputs | None = None) -> DataFrame:
-    """Casualties per 100,000 licensed drivers; NULL without a driver count."""
+    """Casualties per 100,000 licensed drivers; NULL without a driver count.
+
+    The drivers of a name are those of its roster code, whatever codes stand
+    beside the name on crashes."""
     _check_level(level, NAME)
-    names, level = level == NAME, PARISH if level == NAME else level
     mi = inputs_for(w, years, inputs)
     cas = casualties(w, years, level, mi)
-    drv = licensed_drivers(w, years, level, mi)
-    keys = ["year", "parish_code"] if level == PARISH else ["year"]
-    out = cas.join(drv.select(*keys, "drivers"), keys, "left")
+    drv = licensed_drivers(w, years, PARISH if level == NAME else level, mi)
+    keys = ["year", *{PARISH: ["parish_code"], NAME: ["parish_name"], STATE: []}[level]]
+    out = cas.join(drv.groupBy(*keys).agg(F.sum("drivers").cast("long").alias("drivers")), keys, "left")
     head = ["year", *_AREA_KEYS[level]]
-    if names:
-        head = ["year", *_AREA_KEYS[NAME]]
-        out = out.groupBy(*head, "injury_status").agg(
-            F.sum("persons").cast("long").alias("persons"), F.sum("drivers").cast("long").alias("drivers")
-        )
     return out.select(*head, "injury_status", "persons", "drivers", X.rate("persons", "drivers").alias("per_100k"))
 
 
@@ -366,29 +363,26 @@ def cmv_crashes(w: Warehouse, years: Sequence[int], level: str = PARISH,
     The number is ``sum(crash_count)`` for Fatal and a row count otherwise;
     the share always uses ``sum(crash_count)``. The parish level matches the
     denominator on year, code and class (any name); the state on year and
-    class. Without a denominator a Fatal row stays with a NULL share, while
+    class. A name has the crashes of its roster code and those stored under the
+    name with another code. Without a denominator a Fatal row stays with a NULL share, while
     Injury and PDO rows are dropped."""
     _check_level(level, NAME)
     cube = inputs_for(w, years, inputs).crash_cube
-    if level != STATE:
-        num_keys, den_keys = ["crash_year", "parish_code", "parish_name"], ["crash_year", "parish_code"]
-    else:
-        num_keys, den_keys = ["crash_year"], ["crash_year"]
+    head = _AREA_KEYS[level]
     num = cube.withColumn("crash_type", X.crash_class("cmv_severity_code")).filter(
         F.col("crash_type").isNotNull()
-    ).groupBy(*num_keys, "crash_type").agg(
+    ).groupBy("crash_year", *head, "crash_type").agg(
         F.sum("weight").cast("long").alias("weight"), F.sum("rows").cast("long").alias("n")
     )
-    den = cube.withColumn("crash_type", X.crash_class("severity_code")).filter(
-        F.col("crash_type").isNotNull()
-    ).groupBy(*den_keys, "crash_type").agg(F.sum("rows").cast("long").alias("denominator"))
+    den = cube.withColumn("crash_type", X.crash_class("severity_code")).filter(F.col("crash_type").isNotNull())
+    den_keys = ["crash_year", *head[:1]]
+    if level == NAME:
+        named = with_roster(den.withColumnRenamed("parish_name", "stored_name"), w.parish, "left")
+        names = F.array_distinct(F.array_compact(F.array("parish_name", "stored_name")))
+        den = named.select("crash_year", "crash_type", "rows", F.explode(names).alias("parish_name"))
+    den = den.groupBy(*den_keys, "crash_type").agg(F.sum("rows").cast("long").alias("denominator"))
     out = num.join(den, [*den_keys, "crash_type"], "left")
     out = out.filter((F.col("crash_type") == "Fatal") | F.col("denominator").isNotNull())
-    head = _AREA_KEYS[level]
-    if level == NAME:
-        out = out.groupBy("crash_year", *head, "crash_type").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ("weight", "n", "denominator")]
-        )
     number = F.when(F.col("crash_type") == "Fatal", F.col("weight")).otherwise(F.col("n"))
     return out.select(
         F.col("crash_year").alias("year"), *head, "crash_type", number.cast("long").alias("cmv_crashes"),

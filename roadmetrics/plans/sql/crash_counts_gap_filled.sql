@@ -8,7 +8,7 @@ WITH c AS (
   SELECT 'parish' AS level, parish AS area, year, crash_type, COUNT(*) AS n,
          SUM(CASE WHEN young_driver THEN 1 WHEN NOT young_driver THEN 0 END) AS y
   FROM c WHERE crash_type IS NOT NULL AND NOT (crash_type = 'PDO' AND (parish_code IS NULL OR parish_code = -1))
-  GROUP BY parish_code, parish, year, crash_type
+  GROUP BY parish, year, crash_type
 ), state AS (
   SELECT 'state' AS level, 'state' AS area, year, crash_type, COUNT(*) AS n,
          SUM(CASE WHEN young_driver THEN 1 WHEN NOT young_driver THEN 0 END) AS y

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from builders import warehouse
+from roadmetrics.plans import measures as M
 from roadmetrics.plans import report as R
 from roadmetrics.plans.inputs import MeasureInputs
 from roadmetrics.sources.warehouse import load_warehouse
@@ -95,6 +96,20 @@ def test_name_under_two_codes_is_added_up(spark):
     assert got[52] == "2"
 
 
+def test_a_crash_under_a_strange_code_keeps_the_denominators_of_its_name(spark):
+    parishes = [dict(parish_code=1, parish_name="Alpha"), dict(parish_code=2, parish_name="Beta")]
+    drivers = [dict(year=2023, parish_code=1, licensed_drivers=1000), dict(year=2023, parish_code=2, licensed_drivers=1_000_000)]
+    fatal = dict(crash_year=2023, severity_code="100")
+    crash = [dict(crash_id=1, cmv_severity_code="100", **fatal), dict(crash_id=2, parish_code=2, cmv_severity_code="100", **fatal)]
+    crash += [dict(crash_id=i, parish_code=2, parish_name="Beta", **fatal) for i in range(3, 101)]
+    person = [dict(person_id=i, crash_id=c, person_year=2023, injury_code="100") for i, c in enumerate((1, 1, 2))]
+    w = warehouse(spark, crash=crash, person=person, parish=parishes, drivers=drivers, unit_cost=[dict(year=2023)])
+    rate = {r.parish_name: r.per_100k for r in M.casualty_rates(w, (2023, 2023), M.NAME).collect()}
+    share = {r.parish_name: (r.cmv_crashes, float(r.cmv_pct)) for r in M.cmv_crashes(w, (2023, 2023), M.NAME).collect()}
+    assert rate == {"Alpha": 300.0}
+    assert share == {"Alpha": (2, 100.0)}
+
+
 def test_section_of_one_person_aggregate_filters_its_scan(spark, sf0001):
     inputs = MeasureInputs(load_warehouse(spark, sf0001), YEARS)
     assert set(inputs.materialized(["drivers", "killed"])._frames) == {"drivers", "killed"}
