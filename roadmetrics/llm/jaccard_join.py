@@ -17,9 +17,9 @@ threshold or more:
    members. Two documents without enough differences to need a shared one are
    both linked with the root itself.
 6. Documents that links join already need no comparison. So those that share a
-   difference are first compared with a few of the largest component among them,
-   again and again while that joins most of the others, and only what is left
-   then is compared pair by pair.
+   difference are compared pair by pair only if each meets few. Else they are
+   first compared with a few of the largest component among them, again and again
+   while that joins most of the others.
 7. Verified links make the components.
 
 Wherever documents meet by a shared key, those of the key's largest family or
@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmetrics.llm.components import components
@@ -50,6 +50,9 @@ _STEP = 1.2
 _STARS = 8
 """Documents of a component with which others are compared before all pairs are listed."""
 
+_DIRECT = 32
+"""Documents that each of the others meets on average, up to which all pairs are listed at once."""
+
 
 def linked_documents(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> DataFrame:
     """Shingle count and link component of every document.
@@ -92,7 +95,7 @@ def linked_documents(docs: DataFrame, percent: int = 80, width: int = WIDTH) ->
     family = stored(components(near.select("a", "b")), "families")
     grouped = groups.join(family, F.col("doc_id") == F.col("node"), "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("side"))
-    found = _compare(_pairs_apart(_mixed(grouped, ["signature"]), ["signature"]), texts, percent, width)
+    found = _compare(_pairs_apart(grouped, _others(grouped, ["signature"]), ["signature"]), texts, percent, width)
 
     apart = stored(_differences(family, texts, percent, width), "differences")
     links = near.where(similar).select("a", "b").unionByName(apart.where("linked").select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
@@ -156,23 +159,28 @@ def _compare(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Da
     return rows.select("a", "b", "text_a", "text_b").mapInPandas(run, "a bigint, b bigint, size_a bigint, size_b bigint, common bigint")
 
 
-def _mixed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose group by the keys has several sides, with its largest side as ``main``."""
-    sides = rows.groupBy(*keys, "side").count()
-    largest = sides.groupBy(*keys).agg(F.max(F.struct("count", "side")).alias("largest"), F.count("*").alias("sides")).where("sides > 1")
-    return rows.join(largest.select(*keys, F.col("largest.side").alias("main")), keys)
+def _others(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Rows beside the largest side of their group by the keys, with that side as ``main`` and the group's size as ``met``.
+
+    ``more`` are aggregates over the rows of the largest side.
+    """
+    sides = rows.groupBy(*keys, "side").agg(F.count("*").alias("n"), *more)
+    added = sides.columns[len(keys) + 2 :]
+    largest = sides.groupBy(*keys).agg(F.max(F.struct("n", "side", *added)).alias("largest"), F.count("*").alias("sides"), F.sum("n").alias("met")).where("sides > 1")
+    largest = largest.select(*keys, "met", F.col("largest.side").alias("main"), *(F.col("largest")[name].alias(name) for name in added)).alias("l")
+    shared = " and ".join(f"r.`{key}` = l.`{key}`" for key in keys)
+    return rows.alias("r").join(largest, F.expr(f"{shared} and r.side <> l.main")).select("r.*", "l.main", "l.met", *(f"l.{name}" for name in added))
 
 
-def _pairs_apart(mixed: DataFrame, keys: list[str], possible: str = "true") -> DataFrame:
+def _pairs_apart(rows: DataFrame, others: DataFrame, keys: list[str], possible: str = "true") -> DataFrame:
     """Pairs (a, b) of documents that share the keys but not their side, where ``possible`` holds for rows a and b.
 
-    In each group, the rows of the main side meet all others but not each other,
-    so a group costs its size times the number of rows beside its main side.
+    In each group, the rows of the largest side meet all others but not each
+    other, so a group costs its size times the number of rows beside that side.
     """
-    a, b = mixed.alias("a"), mixed.where("side <> main").alias("b")
     shared = " and ".join(f"a.`{key}` = b.`{key}`" for key in keys)
-    once = "a.side <> b.side and (a.side = a.main or a.doc_id < b.doc_id)"
-    return _ordered(a.join(b, F.expr(f"{shared} and {once} and {possible}")), "a.doc_id", "b.doc_id")
+    once = "a.side <> b.side and (a.side = b.main or a.doc_id < b.doc_id)"
+    return _ordered(rows.alias("a").join(others.alias("b"), F.expr(f"{shared} and {once} and {possible}")), "a.doc_id", "b.doc_id")
 
 
 def _ordered(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -206,36 +214,39 @@ def _family_links(apart: DataFrame, linked: DataFrame, texts: DataFrame, percent
     possible = f"""2 * (1 + least(a.after, b.after)) >= a.differences + b.differences
         - (a.size + b.size) * {100 - percent} div {100 + percent}"""
     keys = ["key", "root"]
-    mixed = stored(_mixed(_difference_keys(sided(apart), percent), keys), "mixed")
-    others, before = mixed.where("side <> main").count(), None
-    while others and (before is None or others * 2 < before):
-        some = [F.max(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id", "size", "differences", "after")) for i in range(_STARS)]
-        some = mixed.where("side = main").groupBy(*keys).agg(F.array_distinct(F.array(*some)).alias("some"))
-        stars = mixed.where("side <> main").alias("a").join(some, keys).select("a.doc_id", F.explode(F.expr(f"filter(some, b -> {possible})")).alias("b"))
+    keyed = stored(_difference_keys(sided(apart), percent), "keyed")
+    some = F.array_distinct(F.array(*(F.max(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id", "size", "differences", "after")) for i in range(_STARS)))).alias("some")
+    before = None
+    while True:
+        others = stored(_others(sided(keyed), keys), "others")
+        left, pairs = others.agg(F.count("*"), F.coalesce(F.sum("met"), F.lit(0))).first()
+        if pairs <= _DIRECT * left or before is not None and left * 2 > before:
+            break
+        stars = _others(sided(keyed), keys, some).alias("a").select("a.doc_id", F.explode(F.expr(f"filter(some, b -> {possible})")).alias("b"))
         found = _compare(_ordered(stars, "doc_id", "b.doc_id"), texts, percent, width).select("a", "b")
         linked = stored(components(linked.toDF("a", "b").unionByName(found)), "linked")
-        mixed = stored(_mixed(sided(mixed.drop("side", "main")), keys), "mixed")
-        others, before = mixed.where("side <> main").count(), others
-    return linked.toDF("a", "b").unionByName(_compare(_pairs_apart(mixed, keys, possible), texts, percent, width).select("a", "b"))
+        before = left
+    pairs = _pairs_apart(sided(keyed), others, keys, possible)
+    return linked.toDF("a", "b").unionByName(_compare(pairs, texts, percent, width).select("a", "b"))
 
 
 def _difference_keys(sided: DataFrame, percent: int) -> DataFrame:
     """Join keys of all members of families that have several sides, from their rarest differences to the root."""
     mixed = sided.groupBy("root").agg(F.min("side").alias("least"), F.max("side").alias("most")).where("least < most").select("root")
-    each = sided.join(mixed, "root", "left_semi").select("root", "doc_id", "size", "side", F.explode("apart").alias("shingle"))
+    each = sided.join(mixed, "root", "left_semi").select("root", "doc_id", "size", F.explode("apart").alias("shingle"))
     common = each.groupBy("root", "shingle").count()
-    ranked = each.join(common, ["root", "shingle"]).groupBy("root", "doc_id", "size", "side").agg(
+    ranked = each.join(common, ["root", "shingle"]).groupBy("root", "doc_id", "size").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("count", "shingle"))), lambda x: x["shingle"]).alias("apart"))
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = [_prefix_keys(size, apart, percent) for size, apart in zip(frame["size"], frame.apart)]
             n = [len(x) for x, _ in out]
-            rows = frame[["root", "doc_id", "size", "side"]].assign(differences=[len(x) for x in frame.apart])
+            rows = frame[["root", "doc_id", "size"]].assign(differences=[len(x) for x in frame.apart])
             flat = lambda i: np.concatenate([np.empty(0, np.int64), *(x[i].view(np.int64) for x in out)])
             yield rows.loc[rows.index.repeat(n)].assign(key=flat(0), after=flat(1))
 
-    return ranked.mapInPandas(keys, "root bigint, doc_id bigint, size bigint, side bigint, differences bigint, key bigint, after bigint")
+    return ranked.mapInPandas(keys, "root bigint, doc_id bigint, size bigint, differences bigint, key bigint, after bigint")
 
 
 def _prefix_keys(size: int, apart: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -245,12 +256,15 @@ def _prefix_keys(size: int, apart: np.ndarray, percent: int) -> tuple[np.ndarray
     other when c are common, so at most k of these means c >= (x + y - k) / 2.
     Two lists in one order that share c entries share one among all but the
     last c - 1 of each. Partners are taken by bands of y, as the bound needs it.
+    Where x + y is so small that both are linked with the root, none are needed.
     """
     n, shingles = len(apart), np.asarray(apart, np.int64).view(np.uint64)
     most = (size + size * 100 // percent) * (100 - percent) // (100 + percent)
     band = lambda x: int(np.log(max(x, 1)) / np.log(_STEP))
     out, after = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for other in range(band(n - most), band(n + most) + 1):
+        if n + int(np.ceil(_STEP ** (other + 1))) <= size * (100 - percent) // 100:
+            continue
         least = int(np.ceil(_STEP**other - 1e-9))
         shared = max(1, -(-(n + least - most) // 2))
         pair = min(band(n), other) * 1000 + max(band(n), other)
