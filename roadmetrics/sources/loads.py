@@ -228,7 +228,7 @@ def merge_crash_batches(
     consecutive months in one step gives the same table as applying them one
     by one; ``months_per_step`` bounds the step size (default: all pending).
     A later run starts with the last month applied, as that may have got more
-    rows since.
+    rows since; if it has not and no month follows, nothing is written.
     """
     done = applied_batches(spark, target)
     last_done = done[-1][0] if done else None
@@ -247,6 +247,8 @@ def merge_crash_batches(
         months = pending[i:i + step]
         batch = with_month.filter(F.col("_month").isin(*months)).drop("_month")
         base = read_table(spark, current, schema) if current else None
+        if months == [last_done] and latest_per_key(batch, "crash_pk", "etl_load_ts").exceptAll(base).isEmpty():
+            continue  # the last month has nothing that the table lacks
         rows = batch if base is None else base.unionByName(batch)
         snapshot = f"{target}/snapshot/through={months[-1]}/attempt={uuid.uuid4().hex}"
         latest_per_key(rows, "crash_pk", "etl_load_ts").write.mode("errorifexists").parquet(snapshot)

@@ -104,6 +104,9 @@ def test_incremental_merge_takes_later_rows_of_the_last_month(spark, scratch):
     current = L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5), row(2, 20)]), target)
     assert {r.crash_pk for r in L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).collect()} == {1, 2}
     assert L.applied_batches(spark, target)[-1] == ("2020-01", current)
+    steps = L.applied_batches(spark, target)
+    assert L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5), row(2, 20), row(2, 19)]), target) == current
+    assert L.applied_batches(spark, target) == steps  # nothing new, nothing written
 
 
 def test_incremental_merge_matches_latest_row_per_key(spark, sf001, scratch):
