@@ -96,11 +96,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 counts = np.concatenate([np.asarray(c, np.int64) for c in part.counts])
                 sizes = np.array([len(c) for c in part.counts])
                 limits = np.cumsum(counts)
-                first = np.cumsum(sizes) - sizes
-                base = np.r_[0, limits][first]
+                before_run = np.r_[0, limits][np.cumsum(sizes) - sizes]
                 yield pd.DataFrame({
-                    "part": part.part.repeat(sizes), "run": part.run.repeat(sizes), "doc_id": pd.array([i for own in part.doc_ids for i in own], "Int64"),
-                    "at": limits - counts - np.repeat(base, sizes), "token_ids": np.split(np.concatenate(ids or [np.empty(0, np.int64)]).astype(np.int32), limits[:-1])})
+                    "doc_id": pd.array([i for own in part.doc_ids for i in own], "Int64"),
+                    "start": limits - counts + np.repeat(part.run_start.to_numpy(np.int64) - before_run, sizes),
+                    "token_ids": np.split(np.concatenate(ids or [np.empty(0, np.int64)]).astype(np.int32), limits[:-1])})
 
-    docs = files.mapInPandas(read, "part int, run bigint, doc_id bigint, at bigint, token_ids array<int>")
-    return docs.join(starts, ["part", "run"]).select("doc_id", (F.col("run_start") + F.col("at")).alias("start"), "token_ids")
+    # The starts meet the compressed runs, which are far smaller than their ids.
+    return files.join(starts, ["part", "run"]).mapInPandas(read, "doc_id bigint, start bigint, token_ids array<int>")
