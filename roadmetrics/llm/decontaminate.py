@@ -9,14 +9,15 @@ place in the text, and then all words are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmetrics.llm.tables import in_small_batches
+from roadmetrics.llm.tables import in_small_batches, stored
 from roadmetrics.llm.words import ALPHANUMERIC, Lookup, mix, slices, word_hashes
 
 WINDOW = 13
@@ -25,7 +26,10 @@ WINDOW = 13
 SLICE_BYTES = 50_000_000
 """Benchmark text that one pass over the documents compares; a larger benchmark takes more passes."""
 
-_FOUND = "struct<n_words: bigint, n_hit: bigint, hits: array<struct<start: bigint, end: bigint>>, items: array<string>>"
+ADDED = ("n_words", "n_hit", "hits", "items")
+
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_FOUND = f"struct<n_words: bigint, n_hit: bigint, hits: {_SPANS}, items: array<string>>"
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -40,19 +44,42 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     Null and empty texts have no words and no hits; a document equal to
     another one has the same result. Items without words never occur; items
-    without an item_id give hits, but are not listed. Memory is bounded: the
-    benchmark is read in slices of SLICE_BYTES (or one item, if that is
-    longer), each compared with all documents.
+    without an item_id give hits, but are not listed. Memory is bounded: items
+    are dealt by hash to slices of about SLICE_BYTES (a longer item is one of
+    its own size), and the hits of a slice are written before the next is read.
     """
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
-    before = Window.orderBy("size", "text", "item_id").rowsBetween(Window.unboundedPreceding, -1)
-    sized = benchmark.withColumn("size", F.octet_length("text"))
-    total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     if total <= SLICE_BYTES:
-        return _marked(docs, [_windows(sized.collect(), window)])
-    sized = sized.withColumn("slice", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / SLICE_BYTES))
-    numbers = [r[0] for r in sized.select("slice").distinct().orderBy("slice").collect()]
-    return _marked(docs, (_windows(sized.where(F.col("slice") == n).collect(), window) for n in numbers))
+        return _marked(docs, _windows(benchmark.collect(), window))[0]
+    number = -(-total // SLICE_BYTES)
+    docs = docs.drop(*ADDED)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("document")), "documents")
+    counted, hits = None, None
+    for n in range(number):
+        windows = _windows(benchmark.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(number)) == n).collect(), window)
+        found, shared = _marked(rows.select("row", "text"), windows)
+        # Every row is in the first slice's table, for its number of words; later ones hold only rows with hits.
+        found = stored(found.drop("text").where(F.lit(n == 0) | (F.col("n_hit") > 0)), f"hits-{n}")
+        shared.destroy()
+        counted = counted or found.select("row", "n_words")
+        found = found.where("n_hit > 0").select("row", "hits", "items")
+        hits = hits.union(found) if hits else found
+    return rows.join(counted, "row").join(_merged(hits), "row", "left").select(
+        "document.*", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+        F.coalesce("hits", F.array().cast(_SPANS)).alias("hits"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def _merged(hits: DataFrame) -> DataFrame:
+    """One row for each row with hits in any slice: spans that overlap or touch become one, items are listed once."""
+    earlier = Window.partitionBy("row").orderBy("start", "end")
+    spans = hits.select("row", F.inline("hits")).distinct()
+    spans = spans.withColumn("reach", F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    spans = spans.withColumn("place", F.count(F.when(F.col("reach").isNull() | (F.col("start") > F.col("reach")), 1)).over(earlier))
+    spans = spans.groupBy("row", "place").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    spans = spans.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"), F.array_sort(F.collect_list(F.struct("start", "end"))).alias("hits"))
+    items = hits.select("row", F.explode("items").alias("item")).groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return spans.join(items, "row", "left")
 
 
 class _Windows:
@@ -135,13 +162,12 @@ def _windows(rows: list, window: int) -> _Windows:
     return _Windows([r.item_id for r in rows], words, counts, window)
 
 
-def _marked(docs: DataFrame, parts: Iterable[_Windows]) -> DataFrame:
-    """Hits of the windows of all parts, merged by word place when there are several."""
-    found = in_small_batches(docs).drop("n_words", "n_hit", "hits", "items").withColumn("_found", F.lit(None).cast(_FOUND))
-    for windows in parts:
-        windows.anchor(_frequency(docs, windows))
-        found = found.withColumn("_found", _match(docs, windows)(F.col("text").cast("string"), "_found"))
-    return found.select("*", "_found.*").drop("_found")
+def _marked(docs: DataFrame, windows: _Windows) -> tuple[DataFrame, Broadcast]:
+    """Documents with the hits of some windows, and the broadcast that their plan reads."""
+    windows.anchor(_frequency(docs, windows))
+    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    found = in_small_batches(docs).drop(*ADDED).withColumn("_found", _match(shared)(F.col("text").cast("string")))
+    return found.select("*", "_found.*").drop("_found"), shared
 
 
 def _frequency(docs: DataFrame, windows: _Windows) -> np.ndarray:
@@ -163,21 +189,16 @@ def _frequency(docs: DataFrame, windows: _Windows) -> np.ndarray:
     return out
 
 
-def _match(docs: DataFrame, windows: _Windows):
-    """A function that adds the hits and items of one slice of the benchmark to those found before."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
-
+def _match(shared: Broadcast):
+    """A function from texts to their hits and items."""
     @F.pandas_udf(_FOUND)
-    def match(parts: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    def match(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        for texts, before in parts:
+        for texts in parts:
             texts, out = texts.tolist(), []
             for i, j in slices(texts):
                 hashes, counts = word_hashes(texts[i:j], ALPHANUMERIC)
                 rows = [{"n_words": n, "n_hit": 0, "hits": [], "items": []} for n in counts.tolist()]
-                for k, (hits, items) in enumerate(zip(before.hits[i:j], before["items"][i:j])):
-                    if hits is not None and len(hits):
-                        rows[k] |= {"hits": list(hits), "items": list(items), "n_hit": int(before.n_hit.iloc[i + k])}
                 start, window = known.matches(hashes, counts)
                 change = np.zeros(len(hashes) + 1, np.int64)
                 np.add.at(change, start, 1)
@@ -186,12 +207,10 @@ def _match(docs: DataFrame, windows: _Windows):
                 text = np.searchsorted(limit, start, side="right")
                 for k in np.unique(text):
                     inside = marked[limit[k] - counts[k] : limit[k]]
-                    for h in rows[k]["hits"]:
-                        inside[h["start"] : h["end"]] = True
                     turns = np.flatnonzero(np.diff(inside, prepend=False, append=False)).tolist()
                     listed = {known.items[x] for x in known.item[np.unique(window[text == k])]} - {None}
                     rows[k] |= {"n_hit": int(inside.sum()), "hits": [{"start": a, "end": b} for a, b in zip(turns[::2], turns[1::2])],
-                                "items": sorted(listed | set(rows[k]["items"]))}
+                                "items": sorted(listed)}
                 out += rows
             yield pd.DataFrame(out, columns=["n_words", "n_hit", "hits", "items"])
 
