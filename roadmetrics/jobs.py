@@ -440,8 +440,7 @@ def parish_name_repair(spark: SparkSession, source: str) -> DataFrame:
 def crash_incremental_merge(spark: SparkSession, source: str) -> DataFrame:
     """Upserts crashes month by month of load time into a crash table; returns the table."""
     target = job_dir(spark, "crash_incremental_merge", source)
-    current = L.merge_crash_batches(spark, read_raw(spark, source, "fact_crash"), target)
-    return L.read_table(spark, current, RAW_SCHEMAS["fact_crash"])
+    return L.merge_crash_batches(spark, read_raw(spark, source, "fact_crash"), target)
 
 
 def alcohol_involvement_model(spark: SparkSession, source: str) -> DataFrame:

@@ -9,10 +9,11 @@ check leaves no output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,20 +183,31 @@ def _try_read(spark: SparkSession, path: str, schema: T.StructType | None = None
         raise
 
 
+KEYS_PER_PART = 1_000_000
+"""Width of the ranges of crash keys in which a merged table is stored."""
+
 PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch", T.StringType()),
-    T.StructField("snapshot", T.StringType()),
     T.StructField("step", T.LongType()),
+    T.StructField("batches", T.ArrayType(T.StringType())),
+    T.StructField("folder", T.StringType()),
+    T.StructField("width", T.LongType()),
+    T.StructField("parts", T.ArrayType(T.LongType())),
 ])
 
 
-def applied_batches(spark: SparkSession, target: str) -> list[tuple[str, str]]:
-    """The (month, snapshot folder) pairs already applied to ``target``, in the
-    order of their steps; a month can occur in several."""
-    progress = _try_read(spark, f"{target}/_progress", PROGRESS_SCHEMA)
-    if progress is None:
-        return []
-    return [(r["batch"], r["snapshot"]) for r in sorted(progress.collect(), key=lambda r: (r["step"], r["batch"]))]
+def merge_steps(spark: SparkSession, target: str) -> list[Row]:
+    """The recorded steps of a merged table in order: the load months each
+    applied, and the folder, width and numbers of the key ranges it wrote."""
+    progress = _try_read(spark, f"{target}/_steps", PROGRESS_SCHEMA)
+    return sorted(progress.collect(), key=lambda r: r["step"]) if progress is not None else []
+
+
+def read_merged(spark: SparkSession, steps: Sequence[Row], schema: T.StructType, parts: Sequence[int] | None = None) -> DataFrame:
+    """The merged table after ``steps``, or only some of its key ranges: each
+    range comes from the last step that wrote it."""
+    latest = {part: f"{s['folder']}/key_range={part}" for s in steps for part in s["parts"]}
+    paths = [path for part, path in latest.items() if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -213,48 +225,59 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 
 def merge_crash_batches(
-    spark: SparkSession, crash_raw: DataFrame, target: str, months_per_step: int | None = None
-) -> str:
+    spark: SparkSession, crash_raw: DataFrame, target: str, months_per_step: int | None = None,
+    keys_per_part: int = KEYS_PER_PART,
+) -> DataFrame:
     """Upserts crash rows into the crash table at ``target``, one load month
-    after another, and returns the folder of the current table.
-
-    Batches are the UTC calendar months of ``etl_load_ts``. Each step merges
-    the pending months into the last snapshot by ``crash_pk`` (newer load
-    time wins), writes a new snapshot folder and then records the months in
-    ``_progress``. Every attempt writes its own folder, so nothing is ever
-    overwritten or deleted. A stop before the record leaves the old snapshot
-    current, and a rerun recomputes the step; because the merge keeps the latest row
-    per key, re-applying a month changes nothing. Applying several
-    consecutive months in one step gives the same table as applying them one
-    by one; ``months_per_step`` bounds the step size (default: all pending).
-    A later run starts with the last month applied, as that may have got more
-    rows since; if it has not and no month follows, nothing is written.
+    after another, and returns the current table.
+
+    Batches are the UTC calendar months of ``etl_load_ts``; a newer load time
+    wins for each ``crash_pk``. The table is stored in ranges of
+    ``keys_per_part`` keys (a table keeps the width it began with). A step
+    reads and rewrites only the ranges in which its months change a row, so
+    its cost follows the load as far as new crashes have neighbouring keys.
+
+    Every attempt writes its own folder, and one record in ``_steps`` then makes
+    its ranges current: nothing is overwritten or deleted, and a stop before
+    the record leaves the old table. A rerun repeats the step; as the merge
+    keeps the latest row per key, applying a month again changes nothing.
+    Several months in one step give the same table as one by one;
+    ``months_per_step`` bounds the step (default: all pending). A later run
+    starts with the last month applied, as that may have got more rows since;
+    if it has not and no month follows, nothing is written.
     """
-    done = applied_batches(spark, target)
-    last_done = done[-1][0] if done else None
-    current = done[-1][1] if done else None
-    if last_done is not None:  # bounds on the stored column reach the scan
-        crash_raw = crash_raw.filter(F.col("etl_load_ts") >= F.lit(datetime.fromisoformat(f"{last_done}-01T00:00:00+00:00")))
+    steps = merge_steps(spark, target)
+    done = {m for s in steps for m in s["batches"]}
+    width = steps[-1]["width"] if steps else keys_per_part
+    schema, key_range = crash_raw.schema, F.expr(f"coalesce(crash_pk div {width}, -1)")
+    if done:  # bounds on the stored column reach the scan
+        crash_raw = crash_raw.filter(F.col("etl_load_ts") >= F.lit(datetime.fromisoformat(f"{max(done)}-01T00:00:00+00:00")))
     with_month = crash_raw.withColumn("_month", load_month())
-    pending_q = with_month.select("_month").distinct()
-    if last_done is not None:
-        pending_q = pending_q.filter(F.col("_month") >= F.lit(last_done))
     # The distinct load months: one value per calendar month, a bounded list.
-    pending = sorted(r[0] for r in pending_q.collect() if r[0] is not None)
-    step = months_per_step or len(pending) or 1
-    schema = crash_raw.schema
-    for number, i in enumerate(range(0, len(pending), step), start=len(done)):
-        months = pending[i:i + step]
-        batch = with_month.filter(F.col("_month").isin(*months)).drop("_month")
-        base = read_table(spark, current, schema) if current else None
-        if months == [last_done] and latest_per_key(batch, "crash_pk", "etl_load_ts").exceptAll(base).isEmpty():
-            continue  # the last month has nothing that the table lacks
-        rows = batch if base is None else base.unionByName(batch)
-        snapshot = f"{target}/snapshot/through={months[-1]}/attempt={uuid.uuid4().hex}"
-        latest_per_key(rows, "crash_pk", "etl_load_ts").write.mode("errorifexists").parquet(snapshot)
-        record = spark.createDataFrame([(m, snapshot, number) for m in months], PROGRESS_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{target}/_progress")
-        current = snapshot
-    if current is None:
+    pending = sorted(r[0] for r in with_month.select("_month").distinct().collect() if r[0] is not None)
+    size = months_per_step or len(pending) or 1
+    for i in range(0, len(pending), size):
+        months = pending[i:i + size]
+        batch = latest_per_key(with_month.filter(F.col("_month").isin(*months)).drop("_month"), "crash_pk", "etl_load_ts")
+
+        def ranges(rows: DataFrame) -> list[int]:
+            return sorted(r[0] for r in rows.select(key_range).distinct().collect())
+
+        touched = ranges(batch)
+        if steps:
+            touched = ranges(batch.exceptAll(read_merged(spark, steps, schema, touched)))
+        if not touched and done.issuperset(months):
+            continue
+        folder = f"{target}/parts/attempt={uuid.uuid4().hex}"
+        if touched:
+            rows = read_merged(spark, steps, schema, touched).unionByName(batch.filter(key_range.isin(*touched)))
+            merged = latest_per_key(rows, "crash_pk", "etl_load_ts").withColumn("key_range", key_range)
+            # Keys are unique by now, so a range is a file of at most ``width`` rows.
+            write_table(merged.repartition("key_range"), folder, "key_range")
+        record = spark.createDataFrame([(len(steps), months, folder, width, touched)], PROGRESS_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{target}/_steps")
+        steps.append(record.first())
+        done.update(months)
+    if not steps:
         raise DataCheckError("no crash rows to load")
-    return current
+    return read_merged(spark, steps, schema)

@@ -77,19 +77,60 @@ def test_incremental_merge_upserts_resumes_and_replays(spark, scratch):
     jan = [row(1, "104", "2020-01-05T00:00:00"), row(2, "101", "2020-01-20T00:00:00")]
     feb = [row(1, "100", "2020-02-02T00:00:00"), row(3, "102", "2020-02-10T00:00:00")]
     target = f"{scratch}/crash"
-    first = L.merge_crash_batches(spark, _crash_rows(spark, jan), target)
-    assert L.applied_batches(spark, target)[-1][0] == "2020-01"
+    L.merge_crash_batches(spark, _crash_rows(spark, jan), target)
+    assert L.merge_steps(spark, target)[-1]["batches"] == ["2020-01"]
     # A restart sees January done and applies only February.
     current = L.merge_crash_batches(spark, _crash_rows(spark, jan + feb), target)
-    assert current != first
-    table = {r.crash_pk: r.crash_severity_code for r in L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).collect()}
+    assert len(L.merge_steps(spark, target)) == 2
+    table = {r.crash_pk: r.crash_severity_code for r in current.collect()}
     assert table == {1: "100", 2: "101", 3: "102"}
     # Replaying everything again leaves the same table.
-    again = L.latest_per_key(
-        L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).unionByName(_crash_rows(spark, jan + feb)),
-        "crash_pk", "etl_load_ts",
-    )
-    assert sorted(again.collect()) == sorted(L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).collect())
+    again = L.latest_per_key(current.unionByName(_crash_rows(spark, jan + feb)), "crash_pk", "etl_load_ts")
+    assert sorted(again.collect()) == sorted(current.collect())
+
+
+def test_incremental_merge_rewrites_only_ranges_that_change(spark, scratch):
+    from datetime import date, datetime, timezone
+
+    def row(pk, sev, month):
+        return (pk, 2020, date(2020, 1, 1), 1, "A", sev, None, None, None, None, 1, None,
+                datetime(2020, month, 3, tzinfo=timezone.utc))
+
+    target = f"{scratch}/crash"
+    jan = [row(pk, "104", 1) for pk in (1, 9, 10, 25, -4, None)]
+    feb = [row(12, "101", 2), row(10, "100", 2), row(31, "102", 2)]
+    L.merge_crash_batches(spark, _crash_rows(spark, jan), target, keys_per_part=10)
+    # The width of a table stays, whatever a later run asks for.
+    current = L.merge_crash_batches(spark, _crash_rows(spark, jan + feb), target, keys_per_part=7)
+    steps = L.merge_steps(spark, target)
+    assert [sorted(s["parts"]) for s in steps] == [[-1, 0, 1, 2], [1, 3]]
+    expected = {1: "104", 9: "104", 10: "100", 12: "101", 25: "104", 31: "102", -4: "104", None: "104"}
+    assert {r.crash_pk: r.crash_severity_code for r in current.collect()} == expected
+    assert current.count() == len(expected)
+
+
+def test_incremental_merge_stopped_before_its_record_keeps_the_old_table(spark, scratch, monkeypatch):
+    from datetime import date, datetime, timezone
+
+    def row(pk, month):
+        return (pk, 2020, date(2020, 1, 1), 1, "A", "104", None, None, None, None, 1, None,
+                datetime(2020, month, 3, tzinfo=timezone.utc))
+
+    target, schema = f"{scratch}/crash", RAW_SCHEMAS["fact_crash"]
+    both = _crash_rows(spark, [row(1, 1), row(2, 2)])
+    L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 1)]), target)
+    write = L.write_table
+
+    def stop(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(L, "write_table", stop)
+    with pytest.raises(KeyboardInterrupt):
+        L.merge_crash_batches(spark, both, target)
+    monkeypatch.undo()
+    assert [r.crash_pk for r in L.read_merged(spark, L.merge_steps(spark, target), schema).collect()] == [1]
+    assert sorted(r.crash_pk for r in L.merge_crash_batches(spark, both, target).collect()) == [1, 2]
 
 
 def test_incremental_merge_takes_later_rows_of_the_last_month(spark, scratch):
@@ -102,16 +143,16 @@ def test_incremental_merge_takes_later_rows_of_the_last_month(spark, scratch):
     target = f"{scratch}/crash"
     L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5)]), target)
     current = L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5), row(2, 20)]), target)
-    assert {r.crash_pk for r in L.read_table(spark, current, RAW_SCHEMAS["fact_crash"]).collect()} == {1, 2}
-    assert L.applied_batches(spark, target)[-1] == ("2020-01", current)
-    steps = L.applied_batches(spark, target)
-    assert L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5), row(2, 20), row(2, 19)]), target) == current
-    assert L.applied_batches(spark, target) == steps  # nothing new, nothing written
+    assert {r.crash_pk for r in current.collect()} == {1, 2}
+    steps = L.merge_steps(spark, target)
+    assert [s["batches"] for s in steps] == [["2020-01"], ["2020-01"]]
+    again = L.merge_crash_batches(spark, _crash_rows(spark, [row(1, 5), row(2, 20), row(2, 19)]), target)
+    assert sorted(again.collect()) == sorted(current.collect())
+    assert L.merge_steps(spark, target) == steps  # nothing new, nothing written
 
 
 def test_incremental_merge_matches_latest_row_per_key(spark, sf001, scratch):
     raw = read_raw(spark, sf001, "fact_crash")
-    current = L.merge_crash_batches(spark, raw, f"{scratch}/crash", months_per_step=40)
-    merged = L.read_table(spark, current, RAW_SCHEMAS["fact_crash"])
+    merged = L.merge_crash_batches(spark, raw, f"{scratch}/crash", months_per_step=40, keys_per_part=10_000)
     assert merged.count() == raw.select("crash_pk").distinct().count()
     assert merged.exceptAll(raw).count() == 0
