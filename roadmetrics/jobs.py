@@ -21,6 +21,7 @@ from roadmetrics.plans import model as ML
 from roadmetrics.plans import quality as Q
 from roadmetrics.plans import report as R
 from roadmetrics.plans import revisions as RV
+from roadmetrics.plans import sketches as SK
 from roadmetrics.plans import stored as SQ
 from roadmetrics.session import job_dir, run_dir
 from roadmetrics.sources import loads as L
@@ -484,6 +485,15 @@ def late_crash_forecast(spark: SparkSession, source: str) -> DataFrame:
     return FC.expected_crashes(read_raw(spark, source, "fact_crash"), AS_OF)
 
 
+def rolling_year_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct vehicles and casualties of every twelve months, merged from stored monthly sketches."""
+    path = run_dir(spark, "monthly-sketches")
+    sketches = SK.monthly_sketches(read_raw(spark, source, "fact_crash"), read_raw(spark, source, "fact_person"))
+    L.write_table(sketches, path)
+    stored = spark.read.schema(sketches.schema).parquet(path)
+    return SK.rolling_estimates(stored, read_raw(spark, source, "ref_parish"))
+
+
 def casualty_cube(spark: SparkSession, source: str) -> DataFrame:
     """Writes crashes, casualties and vehicles of every period, area and class; returns what was written."""
     out = f"{run_dir(spark, 'casualty_cube')}/cube"
