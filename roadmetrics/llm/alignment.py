@@ -10,7 +10,9 @@ together, a group ends: the shortest stretches that both sides cut out alike.
 Which tokens mean the same is a question for the whole corpus: a pair of ids
 counts in how many documents it shares a group. Documents are taken in blocks. A
 block lists its distinct pairs once, so what is shuffled to count them, and to
-bring the counts back, grows with blocks and not with tokens.
+bring the counts back, grows with blocks and not with tokens. A document is a
+row of its own all the way, and a block's counts come as rows before those of its
+documents: no step holds more than a batch of rows and the counts of one block.
 """
 
 from __future__ import annotations
@@ -38,8 +40,9 @@ BLOCK_TOKENS = 1_500_000
 _EXPANDED = 2_000_000
 """Pairs of groups are listed in steps of about this many."""
 
-_BLOCKS = """block string, doc_id array<string>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>,
-    groups_sha256 array<string>, groups array<string>, pair array<bigint>, documents array<int>, held array<int>, place array<int>, times array<bigint>"""
+_BLOCKS = """block string, doc_id string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, groups string,
+    place array<int>, times array<bigint>, pair array<bigint>, documents array<int>"""
+_COLUMNS = [c.split()[0] for c in _BLOCKS.split(",")]
 
 _SCORED = """doc_id string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string, groups string"""
 
@@ -98,13 +101,14 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, groups: bool = F
     """
     texts = in_small_batches(docs).select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = stored(texts.mapInPandas(_blocks(vocabulary, pieces, groups, block_tokens), _BLOCKS), "aligned")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("pair", "documents"))).select("block", "pos", "col.pair", "col.documents")
+    entries = blocks.where("pair is not null").select("block", F.posexplode(F.arrays_zip("pair", "documents"))).select("block", "pos", "col.pair", "col.documents")
     counts = entries.groupBy("pair").agg(F.sum("documents").alias("n"))
     partners = Window.partitionBy(F.shiftright("pair", 32))  # at most one row for each id of the other side
-    counts = counts.withColumn("best", F.col("n") == F.max("n").over(partners))
-    back = entries.join(counts, "pair").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pos", "n", "best"))).alias("known"))
-    rows = blocks.drop("pair", "documents").join(back.select("block", F.col("known.n").alias("n"), F.col("known.best").alias("best")), "block", "left")
-    return rows.mapInPandas(_scores, _SCORED).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    counts = counts.withColumn("best", (F.col("n") == F.max("n").over(partners)).cast("int"))
+    known = entries.join(counts, "pair").select("block", "pos", "n", "best")
+    rows = blocks.where("pair is null").drop("pair", "documents").unionByName(known, allowMissingColumns=True)
+    ordered = rows.repartition("block").sortWithinPartitions("block", F.col("pos").asc_nulls_last())
+    return ordered.mapInPandas(_scores, _SCORED).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def _blocks(vocabulary: str, pieces: str, groups: bool, block_tokens: int):
@@ -119,21 +123,24 @@ def _blocks(vocabulary: str, pieces: str, groups: bool, block_tokens: int):
                 links.append(own)
                 size += int(documents.n_a.sum())
                 if size >= block_tokens:
-                    yield _block(rows, links)
+                    yield from _block(rows, links)
                     rows, links, size = [], [], 0
         if rows:
-            yield _block(rows, links)
+            yield from _block(rows, links)
     return run
 
 
-def _block(rows: list[pd.DataFrame], links: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    """One row for a block: its documents, its distinct pairs, and each document's pairs by their place among these."""
-    documents = pd.concat(rows)
+def _block(rows: list[pd.DataFrame], links: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """A row for the distinct pairs of a block, and one for each document with its pairs by their place among these."""
     pair, place, used = np.unique(np.concatenate([p for p, _ in links]), return_inverse=True, return_counts=True)
-    columns = {name: [documents[name].tolist()] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "groups", "held")}
-    return pd.DataFrame(columns | {
-        "block": uuid.uuid4().hex, "pair": [pair], "documents": [used.astype(np.int32)],
-        "place": [place.astype(np.int32)], "times": [np.concatenate([t for _, t in links])]})[[c.split()[0] for c in _BLOCKS.split(",")]]
+    block, none = uuid.uuid4().hex, dict.fromkeys(_COLUMNS)
+    yield pd.DataFrame([none | {"block": block, "pair": pair, "documents": used.astype(np.int32)}])
+    start = 0
+    for documents, (_, times) in zip(rows, links):
+        limits = np.cumsum(documents.held)[:-1]
+        own = place[start : start + len(times)].astype(np.int32)
+        yield documents.assign(block=block, place=np.split(own, limits), times=np.split(times, limits), pair=None, documents=None)[_COLUMNS]
+        start += len(times)
 
 
 def _aligned(texts: list, a: Side, b: Side, groups: bool) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray]]:
@@ -219,17 +226,20 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents of each block with the corpus-wide counts of their links."""
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "groups"]
+    """Documents with the corpus-wide counts of their links; the counts of a block come before its documents."""
+    names, block, known = ["n_a", "n_b", "n_groups", "n_links"], None, []
     for frame in frames:
-        for block in frame.itertuples():
-            out = pd.DataFrame({name: getattr(block, name) for name in names})
-            out["n_best"] = out["count_sum"] = 0
-            if len(block.times):
-                doc = np.repeat(np.arange(len(out)), block.held)
-                n, best = np.asarray(block.n), np.asarray(block.best, bool)
-                for name, value in (("n_best", best), ("count_sum", n)):
-                    total = np.zeros(len(out), np.int64)
-                    np.add.at(total, doc, value[block.place] * block.times)
-                    out[name] = total
-            yield out[[c.split()[0] for c in _SCORED.split(",")]]
+        for name, rows in frame.groupby("block", sort=False):
+            if name != block:
+                block, known = name, []
+            count = rows.pos.notna()
+            known.append(rows.loc[count, ["n", "best"]].to_numpy(np.int64))
+            if count.all():
+                continue
+            known = [np.concatenate(known)]
+            out = rows.loc[~count, ["doc_id", *names, "groups_sha256", "groups"]].astype(dict.fromkeys(names, np.int64))
+            place, times = rows.place[~count], np.concatenate(rows.times[~count].tolist())
+            doc = np.repeat(np.arange(len(out)), place.map(len))
+            totals = np.zeros((len(out), 2), np.int64)
+            np.add.at(totals, doc, known[0][np.concatenate(place.tolist())] * times[:, None])
+            yield out.assign(count_sum=totals[:, 0], n_best=totals[:, 1])[[c.split()[0] for c in _SCORED.split(",")]]

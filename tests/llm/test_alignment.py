@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from roadmetrics.llm import alignment
 from roadmetrics.llm.alignment import align_tokens
 from roadmetrics.llm.bpe import byte_characters
+from roadmetrics.llm.tables import stored
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +88,14 @@ def test_null_and_repeated_ids_and_empty_tables(spark, files):
     got = sorted((r.doc_id or 0, r.n_links, r.count_sum) for r in align_tokens(rows, *files).collect())
     assert got == [(0, 2, 6), (4, 2, 6), (4, 2, 6), (5, 0, 0)]
     assert align_tokens(rows.limit(0), *files).collect() == []
+
+
+def test_no_row_holds_more_than_a_document_or_the_pairs_of_a_block(spark, files, monkeypatch):
+    kept = []
+    monkeypatch.setattr(alignment, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    texts = [t for t in odd_texts() if t]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    links = {r.doc_id: r.n_links for r in align_tokens(rows, *files).collect()}
+    documents = kept[0].where("pair is null").selectExpr("bigint(doc_id) as doc_id", "aggregate(times, 0L, (x, y) -> x + y) as links").collect()
+    assert {r.doc_id: r.links for r in documents} == links and len(documents) == len(texts)
+    assert kept[0].where("pair is not null").count() == 1
