@@ -4,10 +4,11 @@ that jobs write to."""
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "roadmetrics", cores: str = "*", partitions: int = 8) -> SparkSession:
@@ -27,6 +28,25 @@ def local_session(app_name: str = "roadmetrics", cores: str = "*", partitions: i
     )
 
 
+TASK_BYTES = 16 << 20
+"""Shuffled bytes in a task, about."""
+
+
+def in_small_tasks(df: DataFrame) -> DataFrame:
+    """Have the session join shuffled partitions into tasks of at most ``TASK_BYTES``.
+
+    The warehouse's rows are keys and codes, which compress to some 15 bytes in
+    a shuffle and take 15 times as much in a sort or a hash table. By default
+    tasks grow with the tables up to 64 MB of shuffled rows, more than a GB in
+    memory for each core. A session that asks for smaller tasks keeps them.
+    """
+    spark, setting = df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    number, unit = re.fullmatch(r"(\d+)([a-z]?)b?", spark.conf.get(setting).strip().lower()).groups()
+    if int(number) << 10 * "bkmgtp".index(unit or "b") > TASK_BYTES:
+        spark.conf.set(setting, str(TASK_BYTES))
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 

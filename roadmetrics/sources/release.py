@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadmetrics.session import in_small_tasks
 from roadmetrics.sources.loads import DataCheckError, quarantine_reason
 from roadmetrics.sources.warehouse import RAW_SCHEMAS
 
@@ -66,7 +67,7 @@ def publish_release(spark: SparkSession, crash: DataFrame, person: DataFrame, ar
     # The crash table just written decides, so persons and crashes of a release always agree.
     crashes = release_table(spark, folder, "fact_crash").select(F.col("crash_pk").alias("_crash"), F.lit(True).alias("_kept")).unionByName(
         release_table(spark, folder, "fact_crash", rejected=True).select(F.col("crash_pk").alias("_crash"), F.lit(False).alias("_kept")))
-    alone = person.repartition("crash_sk").groupBy(*person.columns).agg(F.count("*").alias("copies"))
+    alone = in_small_tasks(person).repartition("crash_sk").groupBy(*person.columns).agg(F.count("*").alias("copies"))
     linked = alone.join(crashes, F.col("crash_sk") == F.col("_crash"), "left")
     reason = F.when(F.col("_kept").isNull(), F.lit("orphan")).when(~F.col("_kept"), F.lit("rejected crash"))
     _write(_one_of_each(linked.withColumn("reason", reason)), folder, "fact_person")
