@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadmetrics.functions import expr as X
 from roadmetrics.plans.measures import PARISH, STATE
+from roadmetrics.session import in_small_tasks
 
 COUNTS = ("crashes", "killed", "injured", "vehicles")
 
@@ -38,7 +39,7 @@ def casualty_cube(crash: DataFrame, person: DataFrame, parish: DataFrame) -> Dat
     cells = crash.select(F.col("crash_pk").alias("crash_sk"), cell.alias("cell"))
     status = F.col("injury_status_code")
     people = F.when(status == X.KILLED, F.lit("killed")).when(status.isin(*X.INJURED), F.lit("injured"))
-    found = person.select("crash_sk", F.filter(F.array(
+    found = in_small_tasks(person).select("crash_sk", F.filter(F.array(
         F.struct(people.alias("kind"), F.col("person_pk").alias("id")), F.struct(F.lit("vehicles").alias("kind"), F.col("vehicle_sk").alias("id"))),
         lambda x: x["kind"].isNotNull() & x["id"].isNotNull()).alias("found"))
     found = found.where(F.size("found") > 0).join(cells, "crash_sk").select("cell", F.inline("found"))

@@ -17,6 +17,7 @@ def asked(spark):
 
 @pytest.mark.parametrize("name", [
     "warehouse_release",
+    "casualty_cube",
 ])
 def test_jobs_over_persons_run_in_small_tasks(spark, sf0001, asked, name):
     asked("64MB")
