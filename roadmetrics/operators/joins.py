@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmetrics.session import in_small_tasks
+
 
 def crash_persons(
     person: DataFrame,
@@ -29,7 +31,7 @@ def crash_persons(
     Both sides are pruned to the named columns and filtered before the join,
     so the shuffle carries only what the measure needs. Persons with no crash
     and crashes with no person drop out."""
-    p = person
+    p = in_small_tasks(person)
     if person_filter is not None:
         p = p.filter(person_filter)
     p = p.select("crash_id", *[c for c in person_cols if c != "crash_id"])

@@ -18,6 +18,7 @@ def asked(spark):
 @pytest.mark.parametrize("name", [
     "warehouse_release",
     "casualty_cube",
+    "section_costs",
 ])
 def test_jobs_over_persons_run_in_small_tasks(spark, sf0001, asked, name):
     asked("64MB")
