@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from roadmetrics.operators.joins import unique_unit_costs
+from roadmetrics.session import in_small_tasks
 from roadmetrics.sources.sql import run_sql
 from roadmetrics.sources.warehouse import Warehouse
 
@@ -55,5 +56,5 @@ def alcohol_crash_costs(w: Warehouse, years: Sequence[int]) -> DataFrame:
     Costs follow ``measures.costs``; a vehicle counts once in each area and year.
     A year given twice in the unit costs fails the query."""
     first, last = (int(y) for y in years)
-    checked = replace(w, unit_cost=unique_unit_costs(w.unit_cost))
+    checked = replace(w, person=in_small_tasks(w.person), unit_cost=unique_unit_costs(w.unit_cost))
     return run_sql(checked, ALCOHOL_CRASH_COSTS, first_year=first, last_year=last)

@@ -19,6 +19,7 @@ def asked(spark):
     "warehouse_release",
     "casualty_cube",
     "section_costs",
+    "alcohol_crash_costs",
 ])
 def test_jobs_over_persons_run_in_small_tasks(spark, sf0001, asked, name):
     asked("64MB")
