@@ -8,10 +8,7 @@ texts and token lists.
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,12 +97,8 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document in token files written for the folder."""
     path = run_dir(spark, "corpus/token_files")
     write_token_files(table(spark, folder, "documents"), vocabulary_file(), path)
-
-    @F.pandas_udf("bigint")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
-
-    return read_token_files(spark, path).select("doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), checksum("token_ids").alias("ids_crc32"))
+    return read_token_files(spark, path, packed=True).select(
+        "doc_id", "start", F.expr("cast(octet_length(token_ids) / 4 as bigint)").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:

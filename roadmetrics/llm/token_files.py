@@ -79,8 +79,12 @@ def _runs(docs: list[tuple], number: int) -> pd.DataFrame:
     return pd.DataFrame([[*row, [next(coded) for _ in own]] for row, own in zip(rows, blocks)], columns=["part", "run", "doc_ids", "counts", "blocks"])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of token files: doc_id, start (ids of all documents before it) and token_ids."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Documents of token files: doc_id, start (ids of all documents before it) and token_ids.
+
+    ``token_ids`` is an array of int or, if ``packed``, a binary of 4 bytes for
+    each id, lowest first. Spark can hash and measure that without Python.
+    """
     files = spark.read.schema(FILES).parquet(path)
     sizes = files.select("part", "run", F.expr("aggregate(counts, 0L, (n, c) -> n + c)").alias("n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -97,10 +101,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 sizes = np.array([len(c) for c in part.counts])
                 limits = np.cumsum(counts)
                 before_run = np.r_[0, limits][np.cumsum(sizes) - sizes]
+                own = np.split(np.concatenate(ids or [np.empty(0, np.int64)]).astype("<i4"), limits[:-1])
                 yield pd.DataFrame({
                     "doc_id": pd.array([i for own in part.doc_ids for i in own], "Int64"),
                     "start": limits - counts + np.repeat(part.run_start.to_numpy(np.int64) - before_run, sizes),
-                    "token_ids": np.split(np.concatenate(ids or [np.empty(0, np.int64)]).astype(np.int32), limits[:-1])})
+                    "token_ids": [x.tobytes() for x in own] if packed else own})
 
     # The starts meet the compressed runs, which are far smaller than their ids.
-    return files.join(starts, ["part", "run"]).mapInPandas(read, "doc_id bigint, start bigint, token_ids array<int>")
+    return files.join(starts, ["part", "run"]).mapInPandas(read, f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}")

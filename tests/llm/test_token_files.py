@@ -41,3 +41,12 @@ def test_files_hold_all_documents_in_order(spark, scratch, monkeypatch):
         start += len(ids)
     write_token_files(df.limit(0), path, f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").collect() == []
+
+
+def test_packed_ids_are_the_same_ids(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(1, "made up words"), (2, ""), (3, None), (4, "more of them " * 50)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, f"{scratch}/files")
+    plain = {r.doc_id: list(r.token_ids) for r in read_token_files(spark, f"{scratch}/files").collect()}
+    packed = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in read_token_files(spark, f"{scratch}/files", packed=True).collect()}
+    assert packed == plain and len(plain[4]) > 50
