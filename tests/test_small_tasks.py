@@ -20,6 +20,7 @@ def asked(spark):
     "casualty_cube",
     "section_costs",
     "alcohol_crash_costs",
+    "report_backfill_windows",
 ])
 def test_jobs_over_persons_run_in_small_tasks(spark, sf0001, asked, name):
     asked("64MB")
