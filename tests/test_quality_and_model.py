@@ -76,10 +76,6 @@ def test_reference_sql_on_odd_rows(spark, data_root, name):
     odd = data_root / "odd"
     if not odd.exists():
         pytest.skip("no table copy with odd rows next to the scale folders")
-    if name == "crash_counts_gap_filled":
-        with pytest.raises(Exception, match="several rows for one key"):
-            getattr(jobs, name)(spark, str(odd)).collect()
-        return
     assert_same(getattr(jobs, name)(spark, str(odd)), reference_sql(name), str(odd))
 
 
