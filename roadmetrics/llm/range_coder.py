@@ -6,132 +6,139 @@ Within a block three models predict the next id: its frequency so far (order
 followed the two before (order 2). Their mixture, weighted by how often each
 was right lately, is the distribution that the range coder narrows by.
 
-All blocks of a call advance together, one id at a step: every line below works
-on one array element for each block.
+All blocks of a call advance together, one id at a step: the lines of each loop
+work on one array element for each block. Only what a step needs from the one
+before stands in a loop; the encoder knows all ids, so it computes the rest for
+many steps at once.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 BLOCK = 4096
 """Ids in a block, at most."""
 
-_SCALE = 20  # bits of the order-0 frequencies
+_SCALE = 14  # bits of the order-0 frequencies
 _WEIGHTS = 8  # bits of the mixture's weights
 _REFRESH = 512  # steps between updates of the order-0 frequencies
 _CONTEXTS = 4096  # order-2 contexts, by hash
+_RIGHT = 64000  # how often a guess is right: always
 _U = np.uint64
-_TOP, _BOTTOM, _WORD = _U(48), _U(1 << 40), _U(16)
+_SHARES, _WORD, _FULL = _U(_SCALE + _WEIGHTS), _U(32), _U(1 << 32)
 
 
 class _Mixture:
-    """The models of many blocks; ids are places in each block's own sorted alphabet."""
+    """The models of many blocks.
+
+    An id is a place in ``below``, which holds the sorted alphabets of all
+    blocks end to end, each with one more place for its end. Pairs of rows are
+    the models of order 1 and 2.
+    """
 
     def __init__(self, sizes: np.ndarray):
-        n, self.sizes, self.widest = len(sizes), sizes, int(sizes.max(initial=1))
-        self.counts = (np.arange(self.widest) < sizes[:, None]).astype(np.int64)
-        self.lane = np.arange(n)
-        self.next1 = np.zeros((n, self.widest), np.int32)
-        self.next2 = np.zeros((n, _CONTEXTS), np.int32)
-        self.right1, self.right2 = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.last, self.context = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.refresh(n)
-
-    def refresh(self, live: int) -> None:
+        if sizes.max(initial=0) >= 1 << _SCALE - 1:
+            raise ValueError("a block has too many different ids")
+        lanes = np.arange(len(sizes))
+        self.ends = np.cumsum(sizes + 1)
+        self.first = self.ends - sizes - 1
+        self.lane = np.repeat(lanes, sizes + 1)
+        self.rank = np.arange(len(self.lane)) - self.first[self.lane]
+        self.room = ((1 << _SCALE) - sizes)[self.lane]
+        self.counts = (self.rank < sizes[self.lane]).astype(np.int64)
+        self.marks = (self.rank * 2654435761 >> 8) % _CONTEXTS
+        # The id that followed last: each id of order 1, then each context of order 2.
+        self.next = np.concatenate([self.first[self.lane], np.repeat(self.first, _CONTEXTS)])
+        self.contexts = lanes * _CONTEXTS + len(self.lane)
+        self.right = np.zeros((2, len(sizes)), np.int64)
+        self.refresh()
+
+    def count(self, ids: np.ndarray) -> None:
+        self.counts += 16 * np.bincount(ids.ravel(), minlength=len(self.counts))
+
+    def refresh(self) -> None:
         """Frequencies from the counts so far: each id of the alphabet keeps one unit or more."""
-        sums = np.cumsum(self.counts[:live], axis=1)
-        room = (1 << _SCALE) - self.sizes[:live, None]
-        total = np.maximum(sums[:, -1:], 1)
-        self.below = np.zeros((live, self.widest + 1), np.int64)
-        self.below[:, 1:] = sums * room // total + np.minimum(np.arange(1, self.widest + 1), self.sizes[:live, None])
-        self.offset = self.lane[:live] << _SCALE + 1
-        self.flat = (self.below + self.offset[:, None]).ravel()
-
-    def predict(self, live: int) -> None:
-        lane = self.lane[:live]
-        self.guess1, self.guess2 = self.next1[lane, self.last[:live]], self.next2[lane, self.context[:live]]
-        self.weight1, self.weight2 = 1 + (self.right1[:live] * 126 >> 16), 1 + (self.right2[:live] * 126 >> 16)
-        self.weight0 = (1 << _WEIGHTS) - self.weight1 - self.weight2
-
-    def under(self, ids: np.ndarray) -> np.ndarray:
-        """Share of the distribution below each id, in 2 ** 28 parts."""
-        own = self.below[self.lane[: len(ids)], ids] * self.weight0
-        return own + (((self.guess1 < ids) * self.weight1 + (self.guess2 < ids) * self.weight2) << _SCALE)
-
-    def find(self, part: np.ndarray) -> np.ndarray:
-        """The ids whose shares hold these points of the distribution."""
-        under1, under2 = self.under(self.guess1), self.under(self.guess2)
-        mass1, mass2 = self.weight1 << _SCALE, self.weight2 << _SCALE
-        own = part - np.where(under1 <= part, mass1, 0) - np.where((under2 <= part), mass2, 0)
-        order0 = np.searchsorted(self.flat, np.maximum(own, 0) // self.weight0 + self.offset[: len(part)], side="right") - 1
-        ids = order0 - self.lane[: len(part)] * (self.widest + 1)
-        for guess, under in ((self.guess1, under1), (self.guess2, under2)):
-            ids = np.where((under <= part) & (part < self.under(guess + 1)), guess, ids)
-        return ids
-
-    def learn(self, ids: np.ndarray) -> None:
-        live = len(ids)
-        lane = self.lane[:live]
-        self.right1[:live] += ((self.guess1 == ids) * 65535 - self.right1[:live]) >> 5
-        self.right2[:live] += ((self.guess2 == ids) * 65535 - self.right2[:live]) >> 5
-        self.next1[lane, self.last[:live]] = ids
-        self.next2[lane, self.context[:live]] = ids
-        self.counts[lane, ids] += 16
-        self.context[:live] = (self.last[:live] * 40503 + ids * 2654435761 >> 8) % _CONTEXTS
-        self.last[:live] = ids
-
-
-def _narrowed(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose next 16 bits are settled; a narrow range across a border is cut there."""
-    settled = (low ^ (low + width)) >> _TOP == 0
-    across = ~settled & (width < _BOTTOM)
-    width[across] = -low[across] & (_BOTTOM - _U(1))
-    return np.flatnonzero(settled | across)
+        sums = np.cumsum(self.counts) - self.counts
+        total = np.maximum(sums[self.ends - 1] - sums[self.first], 1)
+        self.below = (sums - sums[self.first][self.lane]) * self.room // total[self.lane] + self.rank
+        self.units = np.diff(self.below, append=0)
+        self.units[self.ends - 1] = 0
+
+    def shares(self, ids: np.ndarray, guesses: np.ndarray, hits: np.ndarray, weight0: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of each id starts in the distribution of 2 ** 22 parts, and its size."""
+        under, own = (guesses < ids) * masses, hits * masses
+        return self.below.take(ids) * weight0 + under[0] + under[1], self.units.take(ids) * weight0 + own[0] + own[1]
+
+
+def _weights(right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of order 0, and the parts of the distribution that both guesses get."""
+    weights = (right >> 9) + 1
+    return (1 << _WEIGHTS) - weights[0] - weights[1], weights << _SCALE
+
+
+def _stretches(lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Steps from and to which the same blocks, the longest, go on, and their number."""
+    cuts = np.unique(np.r_[0, np.arange(0, lengths.max(initial=0), _REFRESH), lengths])
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        yield a, b, int(np.count_nonzero(lengths > a))
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """Code each block of non-negative ids below 2**31 by itself."""
     order = np.argsort([-len(b) for b in blocks], kind="stable")
-    alphabets = [np.unique(blocks[i]) for i in order]
     lengths = np.array([len(blocks[i]) for i in order], np.int64)
-    places = np.zeros((int(lengths.max(initial=0)), len(blocks)), np.int64)
-    for lane, i in enumerate(order):
-        places[: lengths[lane], lane] = np.searchsorted(alphabets[lane], blocks[i])
-    model = _Mixture(np.array([len(a) for a in alphabets], np.int64))
-    low, width = np.zeros(len(blocks), _U), np.full(len(blocks), ~_U(0))
-    lanes, words = [np.empty(0, np.int64)], [np.empty(0, np.uint16)]
-    for step in range(len(places)):
-        live = int(np.searchsorted(-lengths, -step, side="left"))
-        if step and step % _REFRESH == 0:
-            model.refresh(live)
-        ids, l, w = places[step, :live], low[:live], width[:live]
-        model.predict(live)
-        start = model.under(ids)
-        size = model.under(ids + 1) - start
-        w >>= _U(_SCALE + _WEIGHTS)
-        l += w * start.astype(_U)
-        w *= size.astype(_U)
-        model.learn(ids)
-        while len(out := _narrowed(l, w)):
-            lanes.append(out)
-            words.append((l[out] >> _TOP).astype(np.uint16))
-            l[out] <<= _WORD
-            w[out] <<= _WORD
-    for _ in range(4):
-        lanes.append(np.arange(len(blocks)))
-        words.append((low >> _TOP).astype(np.uint16))
-        low <<= _WORD
-    lane, word = np.concatenate(lanes), np.concatenate(words)
-    word = word[np.argsort(lane, kind="stable")].astype("<u2")
-    ends = np.cumsum(np.bincount(lane, minlength=len(blocks)))
+    found = [np.unique(blocks[i], return_inverse=True) for i in order]
+    model = _Mixture(np.array([len(alphabet) for alphabet, _ in found], np.int64))
+    # Two steps before the first stand for the ids before a block.
+    places = np.tile(model.first, (int(lengths.max(initial=0)) + 2, 1))
+    for lane, (_, own) in enumerate(found):
+        places[2 : 2 + lengths[lane], lane] += own
+    width, at = np.full(len(blocks), ~_U(0)), np.zeros(len(blocks), np.int64)
+    room = len(places) + 2
+    words = np.zeros(len(blocks) * room, _U)
+    seen = 0
+    for a, b, live in _stretches(lengths):
+        if a and a % _REFRESH == 0:
+            model.refresh()
+        ids, marks = places[a + 2 : b + 2, :live], model.marks.take(places[a : b + 1, :live])
+        known = np.stack([places[a + 1 : b + 1, :live], (marks[:-1] >> 1 ^ marks[1:]) + model.contexts[:live]], 1)
+        guesses = np.empty_like(known)
+        for own, k, guess in zip(ids, known, guesses):
+            model.next.take(k, out=guess, mode="clip")
+            model.next[k] = own
+        hits = guesses == ids[:, None]
+        right, now = hits * _RIGHT, model.right[:, :live]
+        for r in right:
+            change = (r - now) >> 5
+            r[:] = now
+            now += change
+        guesses, hits, right = (x.swapaxes(0, 1) for x in (guesses, hits, right))
+        start, size = model.shares(ids, guesses, hits, *_weights(right))
+        unit, full, w = np.empty(size.shape, _U), np.empty(size.shape, bool), width[:live]
+        for s, u, f in zip(size.astype(_U), unit, full):
+            np.right_shift(w, _SHARES, out=u)
+            np.multiply(u, s, out=w)
+            np.less(w, _FULL, out=f)
+            w <<= f * _WORD
+        # Each step adds to the two words that are open at its time.
+        unit *= start.astype(_U)
+        passed = np.cumsum(full, axis=0)
+        open_word = (passed - full + at[:live] + np.arange(live) * room).ravel()
+        np.add.at(words, open_word, (unit >> _WORD).ravel())
+        np.add.at(words, open_word + 1, (unit & (_FULL - _U(1))).ravel())
+        at[:live] += passed[-1]
+        model.count(ids)
+    while (over := words >> _WORD).any():
+        words &= _FULL - _U(1)
+        words[:-1] += over[1:]
     out = [b""] * len(blocks)
-    for k, i in enumerate(order):
-        alphabet = zlib.compress(np.diff(alphabets[k], prepend=0).astype("<u4").tobytes(), 1)
+    for lane, i in enumerate(order):
+        alphabet = zlib.compress(np.diff(found[lane][0], prepend=0).astype("<u4").tobytes(), 1)
         head = np.array([len(blocks[i]), zlib.crc32(blocks[i].astype("<u4").tobytes()), len(alphabet)], "<u4").tobytes()
-        out[i] = head + alphabet + word[ends[k - 1] if k else 0 : ends[k]].tobytes()
+        out[i] = head + alphabet + words[lane * room : lane * room + at[lane] + 2].astype("<u4").tobytes()
     return out
 
 
@@ -141,38 +148,48 @@ def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
     order = np.argsort(-heads[:, 0], kind="stable")
     lengths = heads[order, 0]
     alphabets = [np.cumsum(np.frombuffer(zlib.decompress(coded[i][12 : 12 + heads[i, 2]]), "<u4").astype(np.int64)) for i in order]
-    data = [np.frombuffer(coded[i][12 + heads[i, 2] :], "<u2") for i in order]
+    data = [np.frombuffer(coded[i][12 + heads[i, 2] :], "<u4") for i in order]
+    words = np.concatenate([*data, np.zeros(1, "<u4")]).astype(_U)
     at = np.cumsum([0, *map(len, data)])[:-1].astype(np.int64)
-    words = np.concatenate([*data, np.zeros(4, "<u2")]).astype(_U)
     model = _Mixture(np.array([len(a) for a in alphabets], np.int64))
-    low, width, code = np.zeros(len(coded), _U), np.full(len(coded), ~_U(0)), np.zeros(len(coded), _U)
-    for _ in range(4):
-        code = code << _WORD | words[at]
-        at += 1
-    places = np.zeros((int(lengths.max(initial=0)), len(coded)), np.int64)
-    for step in range(len(places)):
-        live = int(np.searchsorted(-lengths, -step, side="left"))
-        if step and step % _REFRESH == 0:
-            model.refresh(live)
-        l, w, c = low[:live], width[:live], code[:live]
-        model.predict(live)
-        w >>= _U(_SCALE + _WEIGHTS)
-        part = np.minimum((c - l) // w, _U((1 << _SCALE + _WEIGHTS) - 1)).astype(np.int64)
-        ids = model.find(part)
-        start = model.under(ids)
-        size = model.under(ids + 1) - start
-        l += w * start.astype(_U)
-        w *= size.astype(_U)
-        model.learn(ids)
-        places[step, :live] = ids
-        while len(out := _narrowed(l, w)):
-            l[out] <<= _WORD
+    width, code = np.full(len(coded), ~_U(0)), words.take(at, mode="clip") << _WORD | words.take(at + 1, mode="clip")
+    at += 2
+    places = np.tile(model.first, (int(lengths.max(initial=0)) + 2, 1))
+    for a, b, live in _stretches(lengths):
+        if a % _REFRESH == 0:
+            if a:
+                model.refresh()
+            slots = np.repeat(np.arange(len(model.units), dtype=np.int32), model.units)
+        w, c, now, offset = width[:live], code[:live], model.right[:, :live], np.arange(live) << _SCALE
+        known, mark = np.empty((2, live), np.int64), model.marks.take(places[a, :live])
+        for step in range(a + 2, b + 2):
+            before, mark = mark, model.marks.take(places[step - 1, :live])
+            known[0] = places[step - 1, :live]
+            np.add(before >> 1 ^ mark, model.contexts[:live], out=known[1])
+            guesses = model.next.take(known)
+            weight0, masses = _weights(now)
+            w >>= _SHARES
+            part = np.minimum((c // w).view(np.int64), (1 << _SCALE + _WEIGHTS) - 1)
+            # Without the masses of both guesses, which lie where the shares of their ids start, order 0 is left.
+            at1, at2 = model.below.take(guesses) * weight0
+            at2 += (guesses[0] < guesses[1]) * masses[0]
+            part = np.maximum(np.minimum(part, at2), part - masses[1])
+            part = np.maximum(np.minimum(part, at1), part - masses[0])
+            ids = places[step, :live] = slots.take(part // weight0 + offset)
+            hits = guesses == ids
+            start, size = model.shares(ids, guesses, hits, weight0, masses)
+            c -= w * start.view(_U)
+            w *= size.view(_U)
+            model.next[known] = ids
+            now += (hits * _RIGHT - now) >> 5
+            out = np.flatnonzero(w < _FULL)
             w[out] <<= _WORD
-            c[out] = c[out] << _WORD | words[at[out]]
+            c[out] = c[out] << _WORD | words.take(at[out], mode="clip")
             at[out] += 1
+        model.count(places[a + 2 : b + 2, :live])
     result = [np.empty(0, np.int64)] * len(coded)
     for lane, i in enumerate(order):
-        ids = alphabets[lane][places[: lengths[lane], lane]] if lengths[lane] else np.empty(0, np.int64)
+        ids = alphabets[lane][places[2 : 2 + lengths[lane], lane] - model.first[lane]] if lengths[lane] else np.empty(0, np.int64)
         if zlib.crc32(ids.astype("<u4").tobytes()) != heads[i, 1]:
             raise ValueError("a block of token ids doesn't match its checksum")
         result[i] = ids

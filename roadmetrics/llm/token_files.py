@@ -17,7 +17,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadmetrics.llm.bpe import KnownWords, Tokenizer
+from roadmetrics.llm.bpe import KnownWords, Tokenizer, byte_characters
 from roadmetrics.llm.range_coder import BLOCK, decode_blocks, encode_blocks
 from roadmetrics.llm.tables import in_small_batches
 
@@ -32,11 +32,10 @@ FILES = "part int, run bigint, doc_ids array<bigint>, counts array<bigint>, bloc
 
 @lru_cache(maxsize=4)
 def _library(path: str) -> Tokenizer:
-    """A tokenizer whose words are encoded by the tokenizers library."""
-    library, own = tokenizers.Tokenizer.from_file(path), Tokenizer(path)
-    library.no_truncation()
-    library.no_padding()
-    own.known = KnownWords(lambda word: library.encode(word, add_special_tokens=False).ids)
+    """A tokenizer whose words are encoded by the model that the tokenizers library reads from the file."""
+    model, own = tokenizers.Tokenizer.from_file(path).model, Tokenizer(path)
+    letters = {byte: ord(c) for c, byte in byte_characters().items()}
+    own.known = KnownWords(lambda word: [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))])
     return own
 
 
