@@ -20,7 +20,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,18 +35,37 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# The same for texts of ASCII characters alone, which the simpler engine splits sooner.
-_ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
-# Bounds of what a Python worker remembers: about 40 MB of words and 25 MB of arcs.
-_CACHE_WORDS = 200_000
+
+def _simple_words(letters: str, numbers: str, spaces: str) -> re.Pattern:
+    """The same with classes spelled out, for the simpler engine, which splits sooner."""
+    return re.compile(
+        rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+        rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+def _ranges(kind: str) -> str:
+    """Characters below U+10000 of a kind, as ranges of a class."""
+    runs = regex.finditer(rf"\p{{{kind}}}+", "".join(map(chr, range(0x10000))))
+    return "".join(f"\\u{run.start():04x}-\\u{run.end() - 1:04x}" for run in runs)
+
+
+# For texts of ASCII characters alone, and of characters below U+10000.
+_ASCII_WORDS = _simple_words("A-Za-z", "0-9", r"\t-\r ")
+_SHORT_WORDS = _simple_words(*map(_ranges, ("L", "N", "White_Space")))
+
+# Bounds of what a Python worker remembers: about 80 MB of words and 25 MB of arcs.
+_CACHE_WORDS = 400_000
 _CACHE_LENGTH = 64
 _TABLE_ARCS = 200_000
 
 
 def split_words(text: str) -> list[str]:
     """Words of a text, end to end."""
-    return (_ASCII_WORDS if text.isascii() else WORDS).findall(text)
+    if text.isascii():
+        return _ASCII_WORDS.findall(text)
+    short = len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text)
+    return (_SHORT_WORDS if short else WORDS).findall(text)
 
 
 class MergeAutomaton:
@@ -149,15 +168,19 @@ class Tokenizer:
             raise ValueError("only byte-level BPE files without a normalizer or prefix space are read")
         chars = byte_characters()
         vocabulary = {bytes(chars[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
-        labels, self.ids = list(vocabulary), list(vocabulary.values())
-        number = {label: i for i, label in enumerate(labels)}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.automaton = MergeAutomaton(labels, [tuple(number[bytes(chars[c] for c in part)] for part in pair) for pair in pairs])
+        self.labels, self.ids, self.merges = list(vocabulary), list(vocabulary.values()), spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.bytes = {i: label for label, i in vocabulary.items()} | {i: s.encode() for s, i in self.special.items()}
         self.known = KnownWords(lambda word: [self.ids[t] for t in self.automaton.encode(word.encode("utf-8", "replace"))])
 
+    @cached_property
+    def automaton(self) -> MergeAutomaton:
+        """Built when the first word is encoded: decoding needs none."""
+        chars, number = byte_characters(), {label: i for i, label in enumerate(self.labels)}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in self.merges)
+        return MergeAutomaton(self.labels, [tuple(number[bytes(chars[c] for c in part)] for part in pair) for pair in pairs])
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; special strings in it become their ids."""
         if self.split and any(s in text for s in self.special):

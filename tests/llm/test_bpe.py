@@ -3,10 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer as Library
 
-from roadmetrics.llm.bpe import WORDS, MergeAutomaton, decode_ids, encode_texts, split_words, tokenizer
+from roadmetrics.llm.bpe import WORDS, MergeAutomaton, Tokenizer, decode_ids, encode_texts, split_words, tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,24 @@ def test_ascii_texts_split_alike():
         assert split_words(text) == WORDS.findall(text)
 
 
+def test_texts_of_other_scripts_split_alike():
+    rng = random.Random(4)
+    often = [32, 39, ord("é"), 0x3000, ord("Ⅷ"), ord("中")]
+    for i in range(20000):
+        end = (0x250, 0x3100, 0x10000, 0x110000)[i % 4]
+        codes = (rng.choice([rng.randrange(end), rng.randrange(end), *often]) for _ in range(rng.randrange(12)))
+        text = "".join(map(chr, codes))
+        assert split_words(text) == WORDS.findall(text)
+
+
+def test_decoding_builds_no_automaton(path):
+    own = Tokenizer(path)
+    ids = Library.from_file(path).encode("Ünmade words, twice", add_special_tokens=False).ids
+    assert own.decode(np.array(ids)) == "Ünmade words, twice"
+    assert "automaton" not in vars(own)
+    assert own.encode("Ünmade words, twice").tolist() == ids
+
+
 def test_small_automaton_merges_in_rank_order():
     labels = [b"a", b"b", b"c", b"ab", b"bc", b"aa", b"aab"]
     automaton = MergeAutomaton(labels, [(1, 2), (0, 1), (0, 0)])
