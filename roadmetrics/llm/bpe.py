@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -203,7 +203,7 @@ class KnownWords(dict):
     those met again come back and the others go at the next turn.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
         super().__init__()
         self.encode = encode
         self.older: dict[str, bytes] = {}

@@ -22,10 +22,10 @@ import numpy as np
 BLOCK = 4096
 """Ids in a block, at most."""
 
-_SCALE = 14  # bits of the order-0 frequencies
+_SCALE = 13  # bits of the order-0 frequencies
 _WEIGHTS = 8  # bits of the mixture's weights
 _REFRESH = 512  # steps between updates of the order-0 frequencies
-_CONTEXTS = 4096  # order-2 contexts, by hash
+_CONTEXTS = 2048  # order-2 contexts, by hash
 _RIGHT = 64000  # how often a guess is right: always
 _U = np.uint64
 _SHARES, _WORD, _FULL = _U(_SCALE + _WEIGHTS), _U(32), _U(1 << 32)
@@ -40,22 +40,26 @@ class _Mixture:
     """
 
     def __init__(self, sizes: np.ndarray):
-        if sizes.max(initial=0) >= 1 << _SCALE - 1:
+        if sizes.max(initial=0) > 1 << _SCALE - 1:
             raise ValueError("a block has too many different ids")
-        lanes = np.arange(len(sizes))
+        lanes = np.arange(len(sizes), dtype=np.int32)
         self.ends = np.cumsum(sizes + 1)
         self.first = self.ends - sizes - 1
         self.lane = np.repeat(lanes, sizes + 1)
-        self.rank = np.arange(len(self.lane)) - self.first[self.lane]
+        self.rank = (np.arange(len(self.lane)) - self.first[self.lane]).astype(np.int32)
         self.room = ((1 << _SCALE) - sizes)[self.lane]
         self.counts = (self.rank < sizes[self.lane]).astype(np.int64)
-        self.marks = (self.rank * 2654435761 >> 8) % _CONTEXTS
+        self.start = self.first.astype(np.int32)
         # The id that followed last: each id of order 1, then each context of order 2.
-        self.next = np.concatenate([self.first[self.lane], np.repeat(self.first, _CONTEXTS)])
+        self.next = np.concatenate([self.start[self.lane], np.repeat(self.start, _CONTEXTS)])
         self.contexts = lanes * _CONTEXTS + len(self.lane)
-        self.right = np.zeros((2, len(sizes)), np.int64)
+        self.right = np.zeros((2, len(sizes)), np.int32)
         self.refresh()
 
+    def marks(self, ids: np.ndarray) -> np.ndarray:
+        """A hash of each id; the last axis is the blocks."""
+        return (ids - self.start[: ids.shape[-1]]) * np.int32(40503) >> 4 & _CONTEXTS - 1
+
     def count(self, ids: np.ndarray) -> None:
         self.counts += 16 * np.bincount(ids.ravel(), minlength=len(self.counts))
 
@@ -63,14 +67,15 @@ class _Mixture:
         """Frequencies from the counts so far: each id of the alphabet keeps one unit or more."""
         sums = np.cumsum(self.counts) - self.counts
         total = np.maximum(sums[self.ends - 1] - sums[self.first], 1)
-        self.below = (sums - sums[self.first][self.lane]) * self.room // total[self.lane] + self.rank
-        self.units = np.diff(self.below, append=0)
-        self.units[self.ends - 1] = 0
+        self.below = ((sums - sums[self.first][self.lane]) * self.room // total[self.lane] + self.rank).astype(np.int32)
+        units = np.diff(self.below, append=np.int32(0))
+        units[self.ends - 1] = 0
+        self.spans = self.below << 15 | units  # both in one number, which takes one look-up
 
     def shares(self, ids: np.ndarray, guesses: np.ndarray, hits: np.ndarray, weight0: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of each id starts in the distribution of 2 ** 22 parts, and its size."""
-        under, own = (guesses < ids) * masses, hits * masses
-        return self.below.take(ids) * weight0 + under[0] + under[1], self.units.take(ids) * weight0 + own[0] + own[1]
+        under, own, spans = (guesses < ids) * masses, hits * masses, self.spans.take(ids)
+        return (spans >> 15) * weight0 + under[0] + under[1], (spans & 32767) * weight0 + own[0] + own[1]
 
 
 def _weights(right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,31 +91,45 @@ def _stretches(lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield a, b, int(np.count_nonzero(lengths > a))
 
 
+def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in order, and the place of each id among them."""
+    top = int(ids.max(initial=0))
+    if top >= 1 << 17:
+        return np.unique(ids, return_inverse=True)
+    used, place = np.zeros(top + 1, bool), np.empty(top + 1, np.int32)
+    used[ids] = True
+    alphabet = np.flatnonzero(used)
+    place[alphabet] = np.arange(len(alphabet))
+    return alphabet, place[ids]
+
+
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """Code each block of non-negative ids below 2**31 by itself."""
     order = np.argsort([-len(b) for b in blocks], kind="stable")
     lengths = np.array([len(blocks[i]) for i in order], np.int64)
-    found = [np.unique(blocks[i], return_inverse=True) for i in order]
+    found = [_alphabet(blocks[i]) for i in order]
     model = _Mixture(np.array([len(alphabet) for alphabet, _ in found], np.int64))
     # Two steps before the first stand for the ids before a block.
-    places = np.tile(model.first, (int(lengths.max(initial=0)) + 2, 1))
+    places = np.tile(model.start[:, None], int(lengths.max(initial=0)) + 2)
     for lane, (_, own) in enumerate(found):
-        places[2 : 2 + lengths[lane], lane] += own
+        places[lane, 2 : 2 + lengths[lane]] += own.astype(np.int32)
+    places = places.T.copy()
     width, at = np.full(len(blocks), ~_U(0)), np.zeros(len(blocks), np.int64)
-    room = len(places) + 2
+    room = len(places) * 3 // 4 + 4  # an id takes 22 bits at most
     words = np.zeros(len(blocks) * room, _U)
-    seen = 0
     for a, b, live in _stretches(lengths):
         if a and a % _REFRESH == 0:
             model.refresh()
-        ids, marks = places[a + 2 : b + 2, :live], model.marks.take(places[a : b + 1, :live])
+        ids, marks = places[a + 2 : b + 2, :live], model.marks(places[a : b + 1, :live])
         known = np.stack([places[a + 1 : b + 1, :live], (marks[:-1] >> 1 ^ marks[1:]) + model.contexts[:live]], 1)
-        guesses = np.empty_like(known)
-        for own, k, guess in zip(ids, known, guesses):
+        known = known.astype(np.int64)
+        guesses = np.empty(known.shape, np.int32)
+        for own, k, (k1, k2), guess in zip(ids, known, known, guesses):
             model.next.take(k, out=guess, mode="clip")
-            model.next[k] = own
+            model.next[k1] = own
+            model.next[k2] = own
         hits = guesses == ids[:, None]
-        right, now = hits * _RIGHT, model.right[:, :live]
+        right, now = hits * np.int32(_RIGHT), model.right[:, :live]
         for r in right:
             change = (r - now) >> 5
             r[:] = now
@@ -125,18 +144,25 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
             w <<= f * _WORD
         # Each step adds to the two words that are open at its time.
         unit *= start.astype(_U)
-        passed = np.cumsum(full, axis=0)
+        passed = np.cumsum(full, axis=0, dtype=np.int32)
         open_word = (passed - full + at[:live] + np.arange(live) * room).ravel()
         np.add.at(words, open_word, (unit >> _WORD).ravel())
         np.add.at(words, open_word + 1, (unit & (_FULL - _U(1))).ravel())
         at[:live] += passed[-1]
         model.count(ids)
-    while (over := words >> _WORD).any():
-        words &= _FULL - _U(1)
-        words[:-1] += over[1:]
+    over = words >> _WORD
+    words &= _FULL - _U(1)
+    words[:-1] += over[1:]
+    carry = np.flatnonzero(words >= _FULL)
+    while len(carry):
+        words[carry] -= _FULL
+        carry -= 1
+        words[carry] += _U(1)
+        carry = carry[words[carry] >= _FULL]
     out = [b""] * len(blocks)
     for lane, i in enumerate(order):
-        alphabet = zlib.compress(np.diff(found[lane][0], prepend=0).astype("<u4").tobytes(), 1)
+        steps = np.diff(found[lane][0], prepend=0).astype("<u4")
+        alphabet = zlib.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)  # lowest bytes first, as most others are 0
         head = np.array([len(blocks[i]), zlib.crc32(blocks[i].astype("<u4").tobytes()), len(alphabet)], "<u4").tobytes()
         out[i] = head + alphabet + words[lane * room : lane * room + at[lane] + 2].astype("<u4").tobytes()
     return out
@@ -147,49 +173,54 @@ def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
     heads = np.array([np.frombuffer(c[:12], "<u4") for c in coded], np.int64).reshape(-1, 3)
     order = np.argsort(-heads[:, 0], kind="stable")
     lengths = heads[order, 0]
-    alphabets = [np.cumsum(np.frombuffer(zlib.decompress(coded[i][12 : 12 + heads[i, 2]]), "<u4").astype(np.int64)) for i in order]
+    steps = [np.frombuffer(zlib.decompress(coded[i][12 : 12 + heads[i, 2]]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for i in order]
+    alphabets = [np.cumsum(x, dtype=np.int64) for x in steps]
     data = [np.frombuffer(coded[i][12 + heads[i, 2] :], "<u4") for i in order]
     words = np.concatenate([*data, np.zeros(1, "<u4")]).astype(_U)
     at = np.cumsum([0, *map(len, data)])[:-1].astype(np.int64)
     model = _Mixture(np.array([len(a) for a in alphabets], np.int64))
     width, code = np.full(len(coded), ~_U(0)), words.take(at, mode="clip") << _WORD | words.take(at + 1, mode="clip")
     at += 2
-    places = np.tile(model.first, (int(lengths.max(initial=0)) + 2, 1))
+    places = np.tile(model.start, (int(lengths.max(initial=0)) + 2, 1))
     for a, b, live in _stretches(lengths):
         if a % _REFRESH == 0:
             if a:
                 model.refresh()
-            slots = np.repeat(np.arange(len(model.units), dtype=np.int32), model.units)
-        w, c, now, offset = width[:live], code[:live], model.right[:, :live], np.arange(live) << _SCALE
-        known, mark = np.empty((2, live), np.int64), model.marks.take(places[a, :live])
-        for step in range(a + 2, b + 2):
-            before, mark = mark, model.marks.take(places[step - 1, :live])
-            known[0] = places[step - 1, :live]
-            np.add(before >> 1 ^ mark, model.contexts[:live], out=known[1])
+            slots = np.repeat(np.arange(model.ends[live - 1], dtype=np.int32), model.spans[: model.ends[live - 1]] & 32767)
+        w, c, now, offset = width[:live], code[:live], model.right[:, :live], np.arange(live, dtype=np.int32) << _SCALE
+        known, mark = np.empty((2, live), np.int64), model.marks(places[a, :live])
+        for before, ids in zip(places[a + 1 : b + 1, :live], places[a + 2 : b + 2, :live]):
+            last, mark = mark, model.marks(before)
+            known[0] = before
+            known[1] = (last >> 1 ^ mark) + model.contexts[:live]
             guesses = model.next.take(known)
             weight0, masses = _weights(now)
             w >>= _SHARES
-            part = np.minimum((c // w).view(np.int64), (1 << _SCALE + _WEIGHTS) - 1)
+            part = np.minimum(c // w, _U((1 << _SCALE + _WEIGHTS) - 1)).astype(np.int32)
             # Without the masses of both guesses, which lie where the shares of their ids start, order 0 is left.
             at1, at2 = model.below.take(guesses) * weight0
             at2 += (guesses[0] < guesses[1]) * masses[0]
             part = np.maximum(np.minimum(part, at2), part - masses[1])
             part = np.maximum(np.minimum(part, at1), part - masses[0])
-            ids = places[step, :live] = slots.take(part // weight0 + offset)
+            part //= weight0
+            part += offset
+            slots.take(part, out=ids, mode="clip")
             hits = guesses == ids
             start, size = model.shares(ids, guesses, hits, weight0, masses)
-            c -= w * start.view(_U)
-            w *= size.view(_U)
-            model.next[known] = ids
-            now += (hits * _RIGHT - now) >> 5
+            c -= w * start.astype(_U)
+            w *= size.astype(_U)
+            model.next[known[0]] = ids
+            model.next[known[1]] = ids
+            now += (hits * np.int32(_RIGHT) - now) >> 5
             out = np.flatnonzero(w < _FULL)
             w[out] <<= _WORD
             c[out] = c[out] << _WORD | words.take(at[out], mode="clip")
             at[out] += 1
         model.count(places[a + 2 : b + 2, :live])
     result = [np.empty(0, np.int64)] * len(coded)
+    places = places[2:].T - model.start[:, None]
     for lane, i in enumerate(order):
-        ids = alphabets[lane][places[2 : 2 + lengths[lane], lane] - model.first[lane]] if lengths[lane] else np.empty(0, np.int64)
+        ids = alphabets[lane][places[lane, : lengths[lane]]] if lengths[lane] else np.empty(0, np.int64)
         if zlib.crc32(ids.astype("<u4").tobytes()) != heads[i, 1]:
             raise ValueError("a block of token ids doesn't match its checksum")
         result[i] = ids

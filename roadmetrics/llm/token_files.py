@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,10 @@ RUN = 1 << 17
 """Token ids in a run, about; a longer document is a run of its own."""
 
 BATCH = 1 << 21
-"""Token ids that are coded together, about."""
+"""Token ids that are encoded together, about."""
+
+READ_BATCH = 1 << 22
+"""Token ids that are decoded together, about: each step of the decoder costs little more for more blocks."""
 
 FILES = "part int, run bigint, doc_ids array<bigint>, counts array<bigint>, blocks array<binary>"
 
@@ -35,7 +39,13 @@ def _library(path: str) -> Tokenizer:
     """A tokenizer whose words are encoded by the model that the tokenizers library reads from the file."""
     model, own = tokenizers.Tokenizer.from_file(path).model, Tokenizer(path)
     letters = {byte: ord(c) for c, byte in byte_characters().items()}
-    own.known = KnownWords(lambda word: [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))])
+    space, number = chr(letters[32]), attrgetter("id")
+
+    def encode(word: str) -> Iterator[int]:
+        plain = word.isascii() and word.isprintable()  # then only spaces have another letter
+        return map(number, model.tokenize(word.replace(" ", space) if plain else word.encode().decode("latin-1").translate(letters)))
+
+    own.known = KnownWords(encode)
     return own
 
 
@@ -93,8 +103,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for a in range(0, len(frame), BATCH // RUN):
-                part = frame.iloc[a : a + BATCH // RUN]
+            for a in range(0, len(frame), READ_BATCH // RUN):
+                part = frame.iloc[a : a + READ_BATCH // RUN]
                 ids = decode_blocks([b for own in part.blocks for b in own])
                 counts = np.concatenate([np.asarray(c, np.int64) for c in part.counts])
                 sizes = np.array([len(c) for c in part.counts])

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer as Library
 
 from roadmetrics.llm import token_files
-from roadmetrics.llm.range_coder import decode_blocks, encode_blocks
+from roadmetrics.llm.range_coder import BLOCK, decode_blocks, encode_blocks
 from roadmetrics.llm.token_files import read_token_files, write_token_files
 
 
@@ -25,6 +25,16 @@ def test_blocks_round_trip_and_detect_damage():
         decode_blocks([damaged])
 
 
+def test_full_block_of_different_ids_and_size_of_common_ones():
+    rng = np.random.default_rng(2)
+    different = rng.permutation(BLOCK) * 70_001
+    common = (rng.zipf(1.3, 20 * BLOCK) % 5_000).reshape(20, BLOCK)
+    blocks = [different, different[:1], *common]
+    coded = encode_blocks(blocks)
+    assert all(np.array_equal(a, b) for a, b in zip(blocks, decode_blocks(coded)))
+    assert sum(map(len, coded[2:])) < 80_000
+
+
 def test_files_hold_all_documents_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "RUN", 500)
     monkeypatch.setattr(token_files, "BATCH", 3000)
