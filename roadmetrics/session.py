@@ -31,22 +31,31 @@ def local_session(app_name: str = "roadmetrics", cores: str = "*", partitions: i
 TASK_BYTES = 16 << 20
 """Shuffled bytes in a task, about."""
 
+SCAN_BYTES = 8 << 20
+"""Bytes of table files in a task, about."""
+
 
 def in_small_tasks(df: DataFrame) -> DataFrame:
-    """Have the session join shuffled partitions into tasks of at most ``TASK_BYTES``.
+    """Have the session read files in tasks of ``SCAN_BYTES`` and join shuffled partitions into tasks of ``TASK_BYTES``, at most.
 
-    The warehouse's rows are keys and codes, which compress to some 15 bytes in
-    a shuffle and take 15 times as much in a sort or a hash table. By default
-    tasks grow with the tables up to 64 MB of shuffled rows, more than a GB in
+    The warehouse's rows are keys and codes, which compress to some 15 bytes and
+    take 15 times as much in a sort or a hash table. By default tasks grow with
+    the tables up to 64 MB of shuffled rows or, where a small table is broadcast
+    and rows are grouped as they are read, 128 MB of files: more than a GB in
     memory for each core. A session that asks for smaller tasks keeps them.
     """
-    spark, setting = df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    number, unit = re.fullmatch(r"(\d+)([a-z]?)b?", spark.conf.get(setting).strip().lower()).groups()
-    if int(number) << 10 * "bkmgtp".index(unit or "b") > TASK_BYTES:
-        spark.conf.set(setting, str(TASK_BYTES))
+    _at_most(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+    _at_most(df.sparkSession, "spark.sql.files.maxPartitionBytes", SCAN_BYTES)
     return df
 
 
+def _at_most(spark: SparkSession, setting: str, size: int) -> None:
+    """Lower a setting in bytes to ``size`` unless it is smaller."""
+    number, unit = re.fullmatch(r"(\d+)([a-z]?)b?", spark.conf.get(setting).strip().lower()).groups()
+    if int(number) << 10 * "bkmgtp".index(unit or "b") > size:
+        spark.conf.set(setting, str(size))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 

@@ -3,7 +3,7 @@
 import pytest
 
 from roadmetrics import jobs
-from roadmetrics.session import TASK_BYTES, in_small_tasks
+from roadmetrics.session import SCAN_BYTES, TASK_BYTES, in_small_tasks
 
 SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -33,3 +33,17 @@ def test_a_session_keeps_smaller_tasks(spark, asked, size, kept):
     asked(size)
     in_small_tasks(spark.range(1))
     assert spark.conf.get(SETTING) == (size if kept else str(TASK_BYTES))
+
+
+def test_table_files_are_read_in_small_tasks(spark, sf0001):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "128MB")
+        jobs.report_backfill_windows(spark, sf0001)
+        assert spark.conf.get(setting) == str(SCAN_BYTES)
+        spark.conf.set(setting, "1m")
+        in_small_tasks(spark.range(1))
+        assert spark.conf.get(setting) == "1m"
+    finally:
+        spark.conf.set(setting, before)
