@@ -34,7 +34,7 @@ _SHARES, _WORD, _FULL = _U(_SCALE + _WEIGHTS), _U(32), _U(1 << 32)
 class _Mixture:
     """The models of many blocks.
 
-    An id is a place in ``below``, which holds the sorted alphabets of all
+    An id is a place in ``spans``, which holds the sorted alphabets of all
     blocks end to end, each with one more place for its end. Pairs of rows are
     the models of order 1 and 2.
     """
@@ -58,7 +58,7 @@ class _Mixture:
 
     def marks(self, ids: np.ndarray) -> np.ndarray:
         """A hash of each id; the last axis is the blocks."""
-        return (ids - self.start[: ids.shape[-1]]) * np.int32(40503) >> 4 & _CONTEXTS - 1
+        return _marks(ids - self.start[: ids.shape[-1]])
 
     def count(self, ids: np.ndarray) -> None:
         self.counts += 16 * np.bincount(ids.ravel(), minlength=len(self.counts))
@@ -67,10 +67,10 @@ class _Mixture:
         """Frequencies from the counts so far: each id of the alphabet keeps one unit or more."""
         sums = np.cumsum(self.counts) - self.counts
         total = np.maximum(sums[self.ends - 1] - sums[self.first], 1)
-        self.below = ((sums - sums[self.first][self.lane]) * self.room // total[self.lane] + self.rank).astype(np.int32)
-        units = np.diff(self.below, append=np.int32(0))
+        below = ((sums - sums[self.first][self.lane]) * self.room // total[self.lane] + self.rank).astype(np.int32)
+        units = np.diff(below, append=np.int32(0))
         units[self.ends - 1] = 0
-        self.spans = self.below << 15 | units  # both in one number, which takes one look-up
+        self.spans = below << 15 | units  # both in one number, which takes one look-up
 
     def shares(self, ids: np.ndarray, guesses: np.ndarray, hits: np.ndarray, weight0: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of each id starts in the distribution of 2 ** 22 parts, and its size."""
@@ -78,6 +78,11 @@ class _Mixture:
         return (spans >> 15) * weight0 + under[0] + under[1], (spans & 32767) * weight0 + own[0] + own[1]
 
 
+def _marks(ranks: np.ndarray) -> np.ndarray:
+    """A hash of each place in an alphabet."""
+    return ranks * np.int32(40503) >> 4 & _CONTEXTS - 1
+
+
 def _weights(right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weight of order 0, and the parts of the distribution that both guesses get."""
     weights = (right >> 9) + 1
@@ -174,7 +179,7 @@ def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
     order = np.argsort(-heads[:, 0], kind="stable")
     lengths = heads[order, 0]
     steps = [np.frombuffer(zlib.decompress(coded[i][12 : 12 + heads[i, 2]]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for i in order]
-    alphabets = [np.cumsum(x, dtype=np.int64) for x in steps]
+    alphabets = [np.cumsum(x, dtype=np.int32) for x in steps]
     data = [np.frombuffer(coded[i][12 + heads[i, 2] :], "<u4") for i in order]
     words = np.concatenate([*data, np.zeros(1, "<u4")]).astype(_U)
     at = np.cumsum([0, *map(len, data)])[:-1].astype(np.int64)
@@ -182,29 +187,33 @@ def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
     width, code = np.full(len(coded), ~_U(0)), words.take(at, mode="clip") << _WORD | words.take(at + 1, mode="clip")
     at += 2
     places = np.tile(model.start, (int(lengths.max(initial=0)) + 2, 1))
+    ranks = model.rank.astype(np.uint16)  # small tables stay in the processor's caches
     for a, b, live in _stretches(lengths):
         if a % _REFRESH == 0:
             if a:
                 model.refresh()
-            slots = np.repeat(np.arange(model.ends[live - 1], dtype=np.int32), model.spans[: model.ends[live - 1]] & 32767)
+            slots = np.repeat(ranks[: model.ends[live - 1]], model.spans[: model.ends[live - 1]] & 32767)
         w, c, now, offset = width[:live], code[:live], model.right[:, :live], np.arange(live, dtype=np.int32) << _SCALE
-        known, mark = np.empty((2, live), np.int64), model.marks(places[a, :live])
+        known, first, contexts = np.empty((2, live), np.int64), model.start[:live], model.contexts[:live]
+        last, mark = model.marks(places[a : a + 2, :live])
         for before, ids in zip(places[a + 1 : b + 1, :live], places[a + 2 : b + 2, :live]):
-            last, mark = mark, model.marks(before)
             known[0] = before
-            known[1] = (last >> 1 ^ mark) + model.contexts[:live]
+            np.add(last >> 1 ^ mark, contexts, out=known[1])
             guesses = model.next.take(known)
             weight0, masses = _weights(now)
             w >>= _SHARES
             part = np.minimum(c // w, _U((1 << _SCALE + _WEIGHTS) - 1)).astype(np.int32)
             # Without the masses of both guesses, which lie where the shares of their ids start, order 0 is left.
-            at1, at2 = model.below.take(guesses) * weight0
+            at1, at2 = (model.spans.take(guesses) >> 15) * weight0
             at2 += (guesses[0] < guesses[1]) * masses[0]
             part = np.maximum(np.minimum(part, at2), part - masses[1])
             part = np.maximum(np.minimum(part, at1), part - masses[0])
             part //= weight0
+            np.minimum(part, (1 << _SCALE) - 1, out=part)  # damaged blocks stay within their own tables, too
             part += offset
-            slots.take(part, out=ids, mode="clip")
+            rank = slots.take(part).astype(np.int32)
+            np.add(rank, first, out=ids)
+            last, mark = mark, _marks(rank)
             hits = guesses == ids
             start, size = model.shares(ids, guesses, hits, weight0, masses)
             c -= w * start.astype(_U)
@@ -217,10 +226,10 @@ def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
             c[out] = c[out] << _WORD | words.take(at[out], mode="clip")
             at[out] += 1
         model.count(places[a + 2 : b + 2, :live])
-    result = [np.empty(0, np.int64)] * len(coded)
+    result = [np.empty(0, np.int32)] * len(coded)
     places = places[2:].T - model.start[:, None]
     for lane, i in enumerate(order):
-        ids = alphabets[lane][places[lane, : lengths[lane]]] if lengths[lane] else np.empty(0, np.int64)
+        ids = alphabets[lane][places[lane, : lengths[lane]]] if lengths[lane] else result[i]
         if zlib.crc32(ids.astype("<u4").tobytes()) != heads[i, 1]:
             raise ValueError("a block of token ids doesn't match its checksum")
         result[i] = ids

@@ -10,43 +10,49 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadmetrics.llm.bpe import KnownWords, Tokenizer, byte_characters
+from roadmetrics.llm.batch_encoder import BatchEncoder
 from roadmetrics.llm.range_coder import BLOCK, decode_blocks, encode_blocks
 from roadmetrics.llm.tables import in_small_batches
 
 RUN = 1 << 17
 """Token ids in a run, about; a longer document is a run of its own."""
 
+TEXT = 1 << 22
+"""Characters of text that are encoded together, about."""
+
 BATCH = 1 << 21
 """Token ids that are encoded together, about."""
 
-READ_BATCH = 1 << 22
+READ_BATCH = 1 << 23
 """Token ids that are decoded together, about: each step of the decoder costs little more for more blocks."""
 
 FILES = "part int, run bigint, doc_ids array<bigint>, counts array<bigint>, blocks array<binary>"
 
 
-@lru_cache(maxsize=4)
-def _library(path: str) -> Tokenizer:
-    """A tokenizer whose words are encoded by the model that the tokenizers library reads from the file."""
-    model, own = tokenizers.Tokenizer.from_file(path).model, Tokenizer(path)
-    letters = {byte: ord(c) for c, byte in byte_characters().items()}
-    space, number = chr(letters[32]), attrgetter("id")
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> BatchEncoder:
+    """The encoder of a file, built once in each Python process."""
+    return BatchEncoder(path)
 
-    def encode(word: str) -> Iterator[int]:
-        plain = word.isascii() and word.isprintable()  # then only spaces have another letter
-        return map(number, model.tokenize(word.replace(" ", space) if plain else word.encode().decode("latin-1").translate(letters)))
 
-    own.known = KnownWords(encode)
-    return own
+def _encoded(frames: Iterator[pd.DataFrame], encoder: BatchEncoder, end: int | None) -> Iterator[tuple]:
+    """Part, doc_id and token ids of each row; about ``TEXT`` characters are encoded together."""
+    rows, texts, size = [], [], 0
+    for frame in frames:
+        for part, doc_id, text in zip(frame.part, frame.doc_id.astype("Int64"), frame.text):
+            rows.append((part, doc_id))
+            texts.append(text or "")
+            size += len(texts[-1])
+            if size >= TEXT:
+                yield from ((*row, ids) for row, ids in zip(rows, encoder.encode(texts, end)))
+                rows, texts, size = [], [], 0
+    yield from ((*row, ids) for row, ids in zip(rows, encoder.encode(texts, end)))
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end: int | None = 0) -> None:
@@ -58,15 +64,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end: int | No
     ``path`` is an error.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, number, waiting, size = _library(vocabulary), 0, [], 0
-        for frame in frames:
-            for part, doc_id, text in zip(frame.part, frame.doc_id.astype("Int64"), frame.text):
-                ids = known.encode(text or "")
-                waiting.append((part, doc_id, ids if end is None else np.append(ids, np.int32(end))))
-                size += len(waiting[-1][2])
-                if size >= BATCH:
-                    yield _runs(waiting, number)
-                    number, waiting, size = number + len(waiting), [], 0
+        number, waiting, size = 0, [], 0
+        for doc in _encoded(frames, _encoder(vocabulary), end):
+            waiting.append(doc)
+            size += len(doc[2])
+            if size >= BATCH:
+                yield _runs(waiting, number)
+                number, waiting, size = number + len(waiting), [], 0
         if waiting:
             yield _runs(waiting, number)
 
