Token alignment: add up common pairs before documents are shuffled

Symptom: Token alignment shuffled more bytes than the documents it reads, because every document carried all its linked id pairs to the stage that knows their counts.
Evidence: On 0.10 GB of documents 116 MB were shuffled, 101 MB of it in the exchange that brings documents and pair counts together.
Fix: Counts of the most common pairs, at most 100,000 at any data size, go to every task, which adds them up where the document is read. Only the other pairs are shuffled with it.
Effect: at 0.6 GB of input CPU 1479 -> 1469 s, shuffle 0.59 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.91 GB, longest task 107 -> 107 s, peak JVM execution memory of a task 185 -> 75 MB; at 6 GB of input CPU 13119 -> 12144 s, shuffle 5.89 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 8.97 GB, longest task 270 -> 263 s, peak JVM execution memory of a task 252 -> 403 MB; with hot keys, at 0.6 GB of input CPU 720 -> 637 s, shuffle 0.34 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 105 -> 38 MB.

@@ -10,9 +10,13 @@ together, a group ends: the shortest stretches that both sides cut out alike.
 Which tokens mean the same is a question for the whole corpus: a pair of ids
 counts in how many documents it shares a group. Documents are taken in blocks. A
 block lists its distinct pairs once, so what is shuffled to count them, and to
-bring the counts back, grows with blocks and not with tokens. A document is a
-row of its own all the way, and a block's counts come as rows before those of its
-documents: no step holds more than a batch of rows and the counts of one block.
+bring the counts back, grows with blocks and not with tokens.
+
+Most links are between a few common pairs. Their counts fit a table of bounded
+size, which every task gets, so documents are shuffled to meet the counts of their
+other pairs only. A document is a row of its own all the way, and a block's counts
+come as rows before those of its documents: no step holds more than a batch of
+rows, the common pairs and the counts of one block.
 """
 
 from __future__ import annotations
@@ -37,13 +41,18 @@ from roadmetrics.llm.words import slices
 BLOCK_TOKENS = 1_500_000
 """A block of documents ends with the slice of texts that brings it to this many tokens."""
 
+COMMON_PAIRS = 100_000
+"""At most this many pairs are common: each has more than this share of all documents' distinct pairs."""
+
 _EXPANDED = 2_000_000
 """Pairs of groups are listed in steps of about this many."""
 
 _BLOCKS = """block string, doc_id string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, groups string,
-    place array<int>, times array<bigint>, pair array<bigint>, documents array<int>"""
+    own array<bigint>, times array<bigint>, pair array<bigint>, documents array<int>"""
 _COLUMNS = [c.split()[0] for c in _BLOCKS.split(",")]
 
+_STARTED = _BLOCKS.replace("pair array<bigint>, documents array<int>", "count_sum bigint, n_best bigint")
+
 _SCORED = """doc_id string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string, groups string"""
 
 
@@ -81,7 +90,7 @@ def sides(vocabulary: str, pieces: str) -> tuple[Side, Side]:
     )
 
 
-def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, groups: bool = False, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, groups: bool = False, block_tokens: int = BLOCK_TOKENS, common_pairs: int = COMMON_PAIRS) -> DataFrame:
     """How the tokens of both sides of every document correspond.
 
     ``docs`` has doc_id (bigint) and text; other columns are ignored.
@@ -101,13 +110,18 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, groups: bool = F
     """
     texts = in_small_batches(docs).select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = stored(texts.mapInPandas(_blocks(vocabulary, pieces, groups, block_tokens), _BLOCKS), "aligned")
-    entries = blocks.where("pair is not null").select("block", F.posexplode(F.arrays_zip("pair", "documents"))).select("block", "pos", "col.pair", "col.documents")
-    counts = entries.groupBy("pair").agg(F.sum("documents").alias("n"))
+    entries = blocks.where("pair is not null").select("block", F.inline(F.arrays_zip("pair", "documents")))
     partners = Window.partitionBy(F.shiftright("pair", 32))  # at most one row for each id of the other side
-    counts = counts.withColumn("best", (F.col("n") == F.max("n").over(partners)).cast("int"))
-    known = entries.join(counts, "pair").select("block", "pos", "n", "best")
-    rows = blocks.where("pair is null").drop("pair", "documents").unionByName(known, allowMissingColumns=True)
-    ordered = rows.repartition("block").sortWithinPartitions("block", F.col("pos").asc_nulls_last())
+    counts = entries.groupBy("pair").agg(F.sum("documents").alias("n"))
+    counts = stored(counts.withColumn("best", (F.col("n") == F.max("n").over(partners)).cast("bigint")), "pairs")
+    limit = (counts.agg(F.sum("n")).first()[0] or 0) // common_pairs
+    common = counts.where(F.col("n") > limit).toPandas().sort_values("pair")
+
+    started = blocks.where("pair is null").drop("pair", "documents").mapInPandas(_start(common), _STARTED)
+    known = entries.join(counts.where(F.col("n") <= limit), "pair").select(
+        "block", "pair", "n", "best", F.lit(0).cast("bigint").alias("count_sum"))  # a null would have pandas hold all sums as floats
+    rows = started.unionByName(known, allowMissingColumns=True)
+    ordered = rows.repartition("block").sortWithinPartitions("block", F.col("pair").asc_nulls_last())
     return ordered.mapInPandas(_scores, _SCORED).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
@@ -131,16 +145,13 @@ def _blocks(vocabulary: str, pieces: str, groups: bool, block_tokens: int):
 
 
 def _block(rows: list[pd.DataFrame], links: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """A row for the distinct pairs of a block, and one for each document with its pairs by their place among these."""
-    pair, place, used = np.unique(np.concatenate([p for p, _ in links]), return_inverse=True, return_counts=True)
+    """A row for the distinct pairs of a block, and one for each document with its own pairs."""
+    pair, used = np.unique(np.concatenate([p for p, _ in links]), return_counts=True)
     block, none = uuid.uuid4().hex, dict.fromkeys(_COLUMNS)
     yield pd.DataFrame([none | {"block": block, "pair": pair, "documents": used.astype(np.int32)}])
-    start = 0
-    for documents, (_, times) in zip(rows, links):
+    for documents, (own, times) in zip(rows, links):
         limits = np.cumsum(documents.held)[:-1]
-        own = place[start : start + len(times)].astype(np.int32)
-        yield documents.assign(block=block, place=np.split(own, limits), times=np.split(times, limits), pair=None, documents=None)[_COLUMNS]
-        start += len(times)
+        yield documents.assign(block=block, own=np.split(own, limits), times=np.split(times, limits), pair=None, documents=None)[_COLUMNS]
 
 
 def _aligned(texts: list, a: Side, b: Side, groups: bool) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray]]:
@@ -225,21 +236,43 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(values, starts) if len(starts) else values
 
 
+def _start(common: pd.DataFrame):
+    """Add up the counts of common pairs, and leave each document its other pairs."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                sums, others = _added(frame, common)
+                yield frame.assign(**sums, **others)
+    return run
+
+
+def _added(rows: pd.DataFrame, known: pd.DataFrame) -> tuple[dict, dict]:
+    """Sums over the links of each document whose pair is known (in ascending order), and the pairs that are not."""
+    own, times = (np.concatenate(rows[name].tolist()) for name in ("own", "times"))
+    doc = np.repeat(np.arange(len(rows)), rows.own.map(len))
+    pair = known.pair.to_numpy(np.int64)
+    place = np.searchsorted(pair, own)
+    found = np.append(pair, -1)[place] == own
+    sums = {}
+    for name, column in (("count_sum", "n"), ("n_best", "best")):
+        sums[name] = np.zeros(len(rows), np.int64)
+        np.add.at(sums[name], doc[found], known[column].to_numpy(np.int64)[place[found]] * times[found])
+    limits = np.cumsum(np.bincount(doc[~found], minlength=len(rows)))[:-1]
+    return sums, {"own": np.split(own[~found], limits), "times": np.split(times[~found], limits)}
+
+
 def _scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents with the corpus-wide counts of their links; the counts of a block come before its documents."""
-    names, block, known = ["n_a", "n_b", "n_groups", "n_links"], None, []
+    numbers, block, known = ["n_a", "n_b", "n_groups", "n_links", "count_sum", "n_best"], None, []
     for frame in frames:
         for name, rows in frame.groupby("block", sort=False):
             if name != block:
                 block, known = name, []
-            count = rows.pos.notna()
-            known.append(rows.loc[count, ["n", "best"]].to_numpy(np.int64))
+            count = rows.pair.notna()
+            known.append(rows.loc[count, ["pair", "n", "best"]])
             if count.all():
                 continue
-            known = [np.concatenate(known)]
-            out = rows.loc[~count, ["doc_id", *names, "groups_sha256", "groups"]].astype(dict.fromkeys(names, np.int64))
-            place, times = rows.place[~count], np.concatenate(rows.times[~count].tolist())
-            doc = np.repeat(np.arange(len(out)), place.map(len))
-            totals = np.zeros((len(out), 2), np.int64)
-            np.add.at(totals, doc, known[0][np.concatenate(place.tolist())] * times[:, None])
-            yield out.assign(count_sum=totals[:, 0], n_best=totals[:, 1])[[c.split()[0] for c in _SCORED.split(",")]]
+            known = [pd.concat(known)]
+            rows = rows[~count].astype(dict.fromkeys(numbers, np.int64))
+            sums, _ = _added(rows, known[0])
+            yield rows.assign(**{k: rows[k] + v for k, v in sums.items()})[[c.split()[0] for c in _SCORED.split(",")]]

@@ -68,8 +68,8 @@ def test_counts_and_groups_equal_a_plain_search(spark, files):
     texts = odd_texts()
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, pair string").repartition(5)
     names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "groups")
-    for size in (10, alignment.BLOCK_TOKENS):
-        got = {r.doc_id: tuple(r)[1:] for r in align_tokens(rows, *files, groups=True, block_tokens=size).select(*names).collect()}
+    for size, common in ((10, alignment.COMMON_PAIRS), (alignment.BLOCK_TOKENS, alignment.COMMON_PAIRS), (10, 50), (alignment.BLOCK_TOKENS, 1)):
+        got = {r.doc_id: tuple(r)[1:] for r in align_tokens(rows, *files, groups=True, block_tokens=size, common_pairs=common).select(*names).collect()}
         assert len(got) == len(texts)
         for i, row in enumerate(plain_alignment(texts, files)):
             assert got[i][:7] == row[:7] and (got[i][7] or None) == row[7], texts[i]
@@ -99,3 +99,15 @@ def test_no_row_holds_more_than_a_document_or_the_pairs_of_a_block(spark, files,
     documents = kept[0].where("pair is null").selectExpr("bigint(doc_id) as doc_id", "aggregate(times, 0L, (x, y) -> x + y) as links").collect()
     assert {r.doc_id: r.links for r in documents} == links and len(documents) == len(texts)
     assert kept[0].where("pair is not null").count() == 1
+
+
+def test_documents_are_shuffled_without_their_common_pairs(spark, files, monkeypatch):
+    def met(frames):
+        for frame in frames:
+            documents = frame[frame.pair.isna()]
+            yield documents.assign(n_best=0, count_sum=documents.own.map(len))[["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "groups"]]
+
+    monkeypatch.setattr(alignment, "_scores", met)
+    rows = spark.createDataFrame([(i, "one text" if i else "plain words") for i in range(40)], "doc_id long, text string")
+    left = {r.doc_id: r.count_sum for r in align_tokens(rows, *files, common_pairs=80).collect()}
+    assert len(left) == 40 and left.pop(0) > 0 and not any(left.values())
