Casualty cube: shuffle persons and vehicles by their id once

Symptom: The casualty cube shuffled 200 MB for 0.09 GB of tables, twice what it reads.
Evidence: Rows of person or vehicle, month, parish and class were shuffled once to drop repeats and again, 60 MB each time, to be gathered for each person or vehicle.
Fix: The months, parishes and classes of a person or vehicle are gathered as a set, which drops repeats before and after a single shuffle. Months are kept as dates until they are counted, and crashes join persons with their plain columns, never as a broadcast.
Effect: at 1 GB of input CPU 762 -> 637 s, shuffle 2.07 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 5 -> 16 s, peak JVM execution memory of a task 285 -> 151 MB; at 6 GB of input CPU 3152 -> 2008 s, shuffle 12.43 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 419 -> 185 MB; with hot keys, at 1 GB of input CPU 699 -> 618 s, shuffle 2.03 -> 1.22 GB, spill 0.05 -> 0.12 GB, read 0.38 -> 0.38 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 1883 -> 608 MB.

@@ -21,7 +21,7 @@ COUNTS = ("crashes", "killed", "injured", "vehicles")
 
 # All totals that a cell is part of: its own and every class, for the state and the parish, in four periods.
 _TOTALS = f"""flatten(transform(
-    array(c.month, concat(substring(c.month, 1, 4), '-Q', int((int(substring(c.month, 6, 2)) + 2) / 3)), substring(c.month, 1, 4), 'all'),
+    array(date_format(c.month, 'yyyy-MM'), concat(date_format(c.month, 'yyyy'), '-Q', quarter(c.month)), date_format(c.month, 'yyyy'), 'all'),
     p -> flatten(transform(array(c.crash_type, 'All'), t -> array(
         struct('{STATE}' as level, int(null) as parish_code, p as period, t as crash_type),
         struct('{PARISH}' as level, c.parish_code as parish_code, p as period, t as crash_type))))))"""
@@ -35,18 +35,19 @@ def casualty_cube(crash: DataFrame, person: DataFrame, parish: DataFrame) -> Dat
     other code, and 'All'. Distinct persons and vehicles are counted, so repeated
     rows change nothing.
     """
-    cell = F.struct(F.date_format("crash_date", "yyyy-MM").alias("month"), "parish_code", X.crash_class("crash_severity_code", "Other").alias("crash_type"))
-    cells = crash.select(F.col("crash_pk").alias("crash_sk"), cell.alias("cell"))
+    cell = F.struct(F.trunc("crash_date", "month").alias("month"), "parish_code", X.crash_class("crash_severity_code", "Other").alias("crash_type")).alias("cell")
+    crashes = crash.select(F.col("crash_pk").alias("crash_sk"), "crash_date", "parish_code", "crash_severity_code")
     status = F.col("injury_status_code")
-    people = F.when(status == X.KILLED, F.lit("killed")).when(status.isin(*X.INJURED), F.lit("injured"))
-    found = in_small_tasks(person).select("crash_sk", F.filter(F.array(
-        F.struct(people.alias("kind"), F.col("person_pk").alias("id")), F.struct(F.lit("vehicles").alias("kind"), F.col("vehicle_sk").alias("id"))),
-        lambda x: x["kind"].isNotNull() & x["id"].isNotNull()).alias("found"))
-    found = found.where(F.size("found") > 0).join(cells, "crash_sk").select("cell", F.inline("found"))
-    # Distinct first: what is gathered for one person or vehicle are different cells, not rows.
-    sets = found.distinct().groupBy("kind", "id").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    kind = F.when(status == X.KILLED, F.lit("killed")).when(status.isin(*X.INJURED), F.lit("injured"))
+    people = in_small_tasks(person).select("crash_sk", kind.alias("kind"), F.when(kind.isNotNull(), F.col("person_pk")).alias("person_pk"), "vehicle_sk")
+    # Few narrow columns look small enough to broadcast, but crashes grow with the data.
+    joined = people.where("person_pk is not null or vehicle_sk is not null").join(crashes.hint("merge"), "crash_sk")
+    found = joined.select(cell, F.inline(F.array(
+        F.struct("kind", F.col("person_pk").alias("id")), F.struct(F.lit("vehicles").alias("kind"), F.col("vehicle_sk").alias("id"))))).where("id is not null")
+    # As a set, what is gathered for one person or vehicle are different cells, not rows, even before the shuffle.
+    sets = found.groupBy("kind", "id").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     counted = sets.groupBy("kind", "cells").agg(F.count("*").alias("n")).unionByName(
-        cells.groupBy("cell").agg(F.count("*").alias("n")).select(F.lit("crashes").alias("kind"), F.array("cell").alias("cells"), "n"))
+        crash.groupBy(cell).agg(F.count("*").alias("n")).select(F.lit("crashes").alias("kind"), F.array("cell").alias("cells"), "n"))
 
     totals = counted.select("kind", "n", F.inline(F.expr(f"array_distinct(flatten(transform(cells, c -> {_TOTALS})))")))
     keys = ["level", "parish_code", "period", "crash_type"]

@@ -1,5 +1,6 @@
 """Counts that depend on load times: revisions, the forecast of late crashes and the log of changes."""
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -87,3 +88,18 @@ def test_a_person_in_two_crashes_counts_once_in_each_total(spark):
     assert got["parish", "2021-Q1", "All"] == got["parish", "all", "All"] == (2, 1, 0, 1)
     assert got["state", "2021", "All"] == (3, 1, 1, 1) and got["state", "2021-Q3", "Other"] == (1, 0, 1, 0)
     assert ("parish", "2021-07", "All") not in got and len(got) == len({k for k in got})
+
+
+def test_cube_of_rows_with_missing_values(spark):
+    day = datetime(2021, 1, 5).date()
+    crash = spark.createDataFrame([(1, day, None, "100"), (2, None, 1, "104")], "crash_pk long, crash_date date, parish_code int, crash_severity_code string")
+    rows = [(5, 1, None, "100"), (None, 1, 8, "100"), (None, 1, None, "101"), (6, 1, 8, None), (7, None, 9, "100"), (5, 2, 8, "100")]
+    person = spark.createDataFrame(rows, "person_pk long, crash_sk long, vehicle_sk long, injury_status_code string")
+    parish = spark.createDataFrame([(1, "Alpha")], "parish_code int, parish_description string")
+    cube = casualty_cube(crash, person, parish)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    got = {(r.level, r.period, r.crash_type): (r.crashes, r.killed, r.injured, r.vehicles) for r in cube.collect()}
+    assert got["state", "2021-01", "Fatal"] == got["state", "2021-Q1", "All"] == got["parish", "all", "PDO"] == got["state", None, "PDO"] == (1, 1, 0, 1)
+    assert got["state", "all", "All"] == (2, 1, 0, 1) and ("parish", "2021", "All") not in got
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bid#", plan)) == 1  # persons and vehicles are shuffled by their id once
+    assert "SortMergeJoin [crash_sk" in plan
