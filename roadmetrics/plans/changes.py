Report change log: carry the counts on from the log

Symptom: The report change log read 35.5 million rows for 0.09 GB of tables, reading every crash and person again for each of its two outputs.
Evidence: The changes of every load were worked out once to write the counts and once more to write the log, each time with three scans of crashes for each use and a join with persons.
Fix: The log is written first. It holds every change of a count, so the counts after each load are carried on from this small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 467 -> 289 s, shuffle 1.77 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 370 -> 279 MB; at 6 GB of input CPU 1331 -> 722 s, shuffle 10.53 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 10.83 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 370 -> 312 MB; with hot keys, at 1 GB of input CPU 515 -> 306 s, shuffle 1.76 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 404 -> 279 MB.

@@ -62,7 +62,8 @@ def apply_loads(spark: SparkSession, versions: DataFrame, person: DataFrame, yea
     """Apply all loads after the last one applied to the counts and the log under ``target``.
 
     Both are written to a folder of their own before one record adds them, so a
-    stop loses nothing, and a load that was applied before changes neither.
+    stop loses nothing, and a load that was applied before changes neither. The
+    counts are carried on from the small log, so changes are worked out once.
     """
     steps = applied_steps(spark, target)
     done = steps[-1] if steps else None
@@ -76,14 +77,18 @@ def apply_loads(spark: SparkSession, versions: DataFrame, person: DataFrame, yea
         before = spark.read.schema(_COUNTS).parquet(f"{done['folder']}/counts").where(F.col("load_month") == F.lit(done["through"]))
         changes = changes.unionByName(before.withColumnRenamed("count", "change"))
     order = Window.partitionBy(*_KEYS).orderBy("load_month")  # at most one row for each load
-    counted = changes.withColumn("new_count", F.sum("change").over(order)).withColumn("next", F.lead("load_month").over(order))
+    counted = changes.withColumn("new_count", F.sum("change").over(order))
 
     folder = f"{target}/step/{uuid.uuid4().hex}"
-    until = F.coalesce(F.add_months("next", -1), F.lit(through))
-    every = counted.select(F.explode(F.sequence("load_month", until, F.expr("interval 1 month"))).alias("load_month"), *_KEYS, F.col("new_count").alias("count"))
     new = F.col("load_month") > F.lit(done["through"]) if done else F.lit(True)
-    every.where(new & (F.col("count") != 0)).write.parquet(f"{folder}/counts")
     counted.where(new).select("load_month", *_KEYS, (F.col("new_count") - F.col("change")).alias("old_count"), "new_count").write.parquet(f"{folder}/log")
+
+    counts = spark.read.schema(_LOG).parquet(f"{folder}/log").select("load_month", *_KEYS, F.col("new_count").alias("count"))
+    if done:
+        counts = counts.unionByName(before)
+    until = F.coalesce(F.add_months(F.lead("load_month").over(order), -1), F.lit(through))
+    every = counts.withColumn("until", until).select(F.explode(F.sequence("load_month", "until", F.expr("interval 1 month"))).alias("load_month"), *_KEYS, "count")
+    every.where(new & (F.col("count") != 0)).write.parquet(f"{folder}/counts")
     record = spark.createDataFrame([(len(steps), through, folder)], _STEPS)
     record.coalesce(1).write.mode("append").parquet(f"{target}/steps")
 

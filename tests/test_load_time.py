@@ -78,6 +78,20 @@ def test_loads_one_by_one_and_twice_give_the_same_log(spark, history, scratch):
     assert logged(spark, scratch) == LOG
 
 
+def test_tables_are_read_for_the_newest_load_and_once_for_all_counts(spark, history, scratch):
+    seen = [spark.sparkContext.accumulator(0) for _ in history]
+
+    def counted(table, number):
+        def met(row):
+            number.add(1)
+            return row
+        return spark.createDataFrame(table.rdd.map(met), table.schema)
+
+    apply_loads(spark, *map(counted, history, seen), YEARS, scratch)
+    assert logged(spark, scratch) == LOG
+    assert [n.value // table.count() for n, table in zip(seen, history)] == [3, 2]  # crashes are counted themselves and met by persons
+
+
 def test_a_person_in_two_crashes_counts_once_in_each_total(spark):
     day = lambda month: datetime(2021, month, 5).date()
     crash = spark.createDataFrame([(1, day(1), 1, "100"), (2, day(2), 1, "101"), (3, day(7), 9, None)], "crash_pk long, crash_date date, parish_code int, crash_severity_code string")
