Report change log: go through crash versions once

Symptom: The report change log still read every crash twice to work out its counts, and shuffled them each time.
Evidence: Crashes were counted from one pass over their versions, and persons joined the versions from a second pass. These two shuffles were 81 of 90 MB on 0.09 GB of tables.
Fix: Persons of a crash with the same year, measure and load month are added up first. Each version then meets these few rows, and the crash itself is counted with the first of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 467 -> 289 s, shuffle 1.77 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 370 -> 279 MB; at 6 GB of input CPU 1331 -> 722 s, shuffle 10.53 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 10.83 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 370 -> 312 MB; with hot keys, at 1 GB of input CPU 515 -> 306 s, shuffle 1.76 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 404 -> 279 MB.

@@ -43,16 +43,21 @@ def signed_changes(versions: DataFrame, person: DataFrame, years: Sequence[int])
     held = held.where("not withdrawn and (end is null or begin < end)").select(
         F.col("crash_pk").alias("crash_sk"), "crash_year", "parish_code", "begin", "end", X.crash_class("crash_severity_code").alias("class"))
 
-    unknown = F.coalesce(F.col("parish_code") == -1, F.lit(True))
-    crashes = held.where(F.col("crash_year").between(first, last) & F.col("class").isNotNull() & ~((F.col("class") == "PDO") & unknown)).select(
-        F.col("crash_year").alias("year"), "parish_code", F.lower(F.concat("class", F.lit("_crashes"))).alias("measure"), "begin", "end")
     status = F.col("injury_status_code")
     measure = F.when(status == X.KILLED, F.lit("deaths")).when(status.isin(*X.INJURED), F.lit("injuries"))
-    persons = person.where(F.col("crash_year").between(first, last) & measure.isNotNull()).select(
-        "crash_sk", F.col("crash_year").alias("year"), measure.alias("measure"), load_date().alias("came"))
-    persons = persons.join(held.drop("crash_year", "class"), "crash_sk").withColumn("begin", F.greatest("begin", "came")).where("end is null or begin < end")
+    hurt = person.where(F.col("crash_year").between(first, last) & measure.isNotNull()).groupBy(
+        "crash_sk", F.col("crash_year").alias("year"), measure.alias("measure"), load_date().alias("came")).count()
+    hurt = hurt.withColumn("place", F.row_number().over(Window.partitionBy("crash_sk").orderBy("year", "measure", "came")))
 
-    spans = crashes.unionByName(persons.select(*_KEYS, "begin", "end")).groupBy(*_KEYS, "begin", "end").count()
+    # Each version meets all persons of its crash, and is counted itself with the first of them or without any.
+    joined = held.join(hurt, "crash_sk", "left")
+    unknown = F.coalesce(F.col("parish_code") == -1, F.lit(True))
+    counted = F.col("crash_year").between(first, last) & ~((F.col("class") == "PDO") & unknown) & F.coalesce(F.col("place") == 1, F.lit(True))
+    begin = F.greatest("begin", "came")
+    spans = joined.select("parish_code", "end", F.inline(F.array(
+        F.struct(F.col("crash_year").alias("year"), F.when(counted, F.lower(F.concat("class", F.lit("_crashes")))).alias("measure"), "begin", F.lit(1).cast("bigint").alias("count")),
+        F.struct("year", F.when(F.col("end").isNull() | (begin < F.col("end")), F.col("measure")).alias("measure"), begin.alias("begin"), "count"))))
+    spans = spans.where("measure is not null").groupBy(*_KEYS, "begin", "end").agg(F.sum("count").alias("count"))
     signed = spans.select(*_KEYS, F.inline(F.array(
         F.struct(F.col("begin").alias("load_month"), F.col("count").alias("change")), F.struct(F.col("end").alias("load_month"), (-F.col("count")).alias("change")))))
     return signed.where("load_month is not null").groupBy("load_month", *_KEYS).agg(F.sum("change").alias("change")).where("change <> 0")

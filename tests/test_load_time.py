@@ -78,6 +78,18 @@ def test_loads_one_by_one_and_twice_give_the_same_log(spark, history, scratch):
     assert logged(spark, scratch) == LOG
 
 
+def test_crashes_count_once_whatever_their_persons_and_without_a_key(spark, scratch):
+    when = at(2020, 1)
+    versions = spark.createDataFrame([(1, 2020, 4, "101", when, False), (None, 2020, 4, "100", when, False)],
+                                     "crash_pk long, crash_year int, parish_code int, crash_severity_code string, etl_load_ts timestamp, withdrawn boolean")
+    rows = [(1, 2020, "100", when), (1, 2020, "101", when), (1, 2020, "101", at(2020, 2)), (1, 2021, "103", when), (1, 2020, None, when), (None, 2020, "100", when)]
+    person = spark.createDataFrame(rows, "crash_sk long, crash_year int, injury_status_code string, etl_load_ts timestamp")
+    apply_loads(spark, versions, person, YEARS, scratch)
+    got = {(r.load_month.month, r.year, r.measure, r.old_count, r.new_count) for r in change_log(spark, scratch).collect()}
+    assert got == {(1, 2020, "fatal_crashes", 0, 1), (1, 2020, "injury_crashes", 0, 1), (1, 2020, "deaths", 0, 1), (1, 2020, "injuries", 0, 1),
+                   (2, 2020, "injuries", 1, 2), (1, 2021, "injuries", 0, 1)}
+
+
 def test_tables_are_read_for_the_newest_load_and_once_for_all_counts(spark, history, scratch):
     seen = [spark.sparkContext.accumulator(0) for _ in history]
 
@@ -89,7 +101,7 @@ def test_tables_are_read_for_the_newest_load_and_once_for_all_counts(spark, hist
 
     apply_loads(spark, *map(counted, history, seen), YEARS, scratch)
     assert logged(spark, scratch) == LOG
-    assert [n.value // table.count() for n, table in zip(seen, history)] == [3, 2]  # crashes are counted themselves and met by persons
+    assert [n.value // table.count() for n, table in zip(seen, history)] == [2, 2]
 
 
 def test_a_person_in_two_crashes_counts_once_in_each_total(spark):
